@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from healthsift.session import shared_dir
+
 
 def _cols(names) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
@@ -142,12 +144,18 @@ def enumerate_in_group(df: DataFrame, key: str, order_by: list[Column], name: st
     slice its starting offset within the group.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(key)] + order_by
-    ranged = df.repartitionByRange(n, *sort_cols).withColumn("__part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__part", key).orderBy(*order_by)))
-    counts = ranged.groupBy("__part", key).agg(F.count(F.lit(1)).alias("__cnt"))
+    slice_w = Window.partitionBy("__part", key)
+    # The slice assignment must be the same for the numbering and for the
+    # offsets, so the numbered slices are checkpointed before either is used.
+    local = (df.repartitionByRange(n, *sort_cols)
+             .withColumn("__part", F.spark_partition_id())
+             .withColumn("__local", F.row_number().over(slice_w.orderBy(*order_by)))
+             .withColumn("__cnt", F.count(F.lit(1)).over(slice_w))
+             .checkpoint())
+    counts = local.select("__part", key, "__cnt").distinct()
     before = Window.partitionBy(key).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__offset", F.coalesce(F.sum("__cnt").over(before), F.lit(0))).drop("__cnt")
     out = local.join(offsets, ["__part", key]).withColumn(

@@ -43,6 +43,37 @@ TRIAL_ROWS = 5000
 SAMPLE_RATE = 100
 
 
+# Plain SQL statements of a few queries, over tables registered under their
+# own names.  They state the same results in a second engine's dialect.
+REPORT_LINE_FIELDS_SQL = """
+SELECT CASE WHEN strpos(line, chr(9)) = 0 THEN nullif(line, '') ELSE nullif(split_part(line, chr(9), 1), '') END AS id,
+       CASE WHEN strpos(line, chr(9)) = 0 THEN NULL ELSE nullif(split_part(line, chr(9), 2), '') END AS val
+FROM report_lines
+"""
+
+NEWEST_CELL_PER_KEY_SQL = """
+SELECT row_key AS id, value AS val FROM (
+  SELECT row_key, value,
+         row_number() OVER (PARTITION BY row_key ORDER BY ts DESC, value DESC NULLS LAST) AS rn
+  FROM report_cells
+  WHERE "column" = 'data:json'
+    AND ts >= TIMESTAMPTZ '2014-01-01 00:00:00+00' AND ts < TIMESTAMPTZ '2014-01-15 00:00:00+00'
+) WHERE rn = 1
+"""
+
+NEWEST_EVENT_PER_USER_SQL = """
+SELECT user_id, ts, props FROM (
+  SELECT user_id, ts, props, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, event_id DESC) AS rn
+  FROM events
+  WHERE ts >= TIMESTAMP '2024-01-08 00:00:00' AND ts < TIMESTAMP '2024-01-15 00:00:00'
+) WHERE rn = 1
+"""
+
+DOCUMENT_TEXT_COUNTS_SQL = """
+SELECT text, count(*) AS n FROM documents GROUP BY text ORDER BY n DESC
+"""
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
