@@ -26,7 +26,7 @@ from healthsift.operators.extract import (
 )
 from healthsift.operators import extract
 from healthsift.operators.graph import connected_components
-from healthsift.plans import jobs
+from healthsift.plans import incremental, jobs
 from healthsift.schemas import APP_COLUMNS, CHAIN_COLUMNS, DEDUP_COLUMNS
 from healthsift.session import run_dir
 from healthsift.sources import cells as cell_source
@@ -622,3 +622,18 @@ def events_snapshot_scan(spark, tables_dir) -> DataFrame:
     in_range = events.where((F.col("ts") >= lo) & (F.col("ts") < hi))
     newest = in_range.groupBy("user_id").agg(F.max(F.struct("ts", "event_id", "props")).alias("n"))
     return newest.select("user_id", F.col("n.ts").alias("ts"), F.col("n.props").alias("props"))
+
+
+# ------------------------------------------------------- restartable runs
+
+def incremental_snapshot_export(spark, tables_dir) -> DataFrame:
+    """Day-by-day restartable export of the store, 2014-01-01 .. 2014-05-31."""
+    return incremental.incremental_snapshot_export(
+        cells(spark, tables_dir), "2014-01-01", "2014-05-31", run_dir(spark, "incremental_snapshot_export"))
+
+
+def latest_report_upsert(spark, tables_dir) -> DataFrame:
+    """Newest body per report id, merged window by window, 2014-01-01 .. 2014-05-31."""
+    return incremental.latest_report_upsert(
+        cells(spark, tables_dir), "2014-01-01", "2014-05-31", run_dir(spark, "latest_report_upsert"),
+        windows_per_merge=7)
