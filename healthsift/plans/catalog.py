@@ -75,7 +75,7 @@ SELECT text, count(*) AS n FROM documents GROUP BY text ORDER BY n DESC
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return files.read_table(spark, f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 # ------------------------------------------------------------ shared inputs
@@ -97,12 +97,19 @@ def flat_table(spark, tables_dir) -> DataFrame:
     return jobs.export_flat(cells(spark, tables_dir), *FLAT_SNAPSHOT, AS_OF)
 
 
+def stored_flat_table(spark, tables_dir) -> DataFrame:
+    """The flat table written once, for queries that read it more than once."""
+    return files.materialize(flat_table(spark, tables_dir), run_dir(spark, "flat"))
+
+
 def store_snapshot(spark, tables_dir) -> DataFrame:
     return cell_source.snapshot_scan(cells(spark, tables_dir), *STORE_SNAPSHOT)
 
 
 def chain_meta(spark, tables_dir) -> DataFrame:
-    return chain_metadata(pairs(spark, tables_dir), CHAIN_START, AS_OF)
+    """Chain metadata of the key/value export, stored once and read back."""
+    return files.materialize(chain_metadata(pairs(spark, tables_dir), CHAIN_START, AS_OF),
+                             run_dir(spark, "chain_meta"))
 
 
 def anchored_meta(spark, tables_dir) -> DataFrame:
@@ -114,7 +121,8 @@ def chain_heads_of(spark, tables_dir, n: int = 1) -> DataFrame:
 
 
 def hashes_of(spark, tables_dir) -> DataFrame:
-    return jobs.extract_hashes(pairs(spark, tables_dir))
+    """Day hashes of the key/value export, stored once and read back."""
+    return files.materialize(jobs.extract_hashes(pairs(spark, tables_dir)), run_dir(spark, "day_hashes"))
 
 
 def _text_result(spark, df: DataFrame, name: str, schema: str, compression: str | None = None) -> DataFrame:
@@ -175,8 +183,8 @@ def read_report_lines(spark, tables_dir) -> DataFrame:
 
 
 def _dedup(spark, raw: DataFrame, name: str) -> DataFrame:
-    survivors, sizes = jobs.remove_duplicates(raw, DEDUP_START, AS_OF)
     out = run_dir(spark, name)
+    survivors, sizes = jobs.remove_duplicates(raw, DEDUP_START, AS_OF, meta_path=f"{out}-meta")
     text.write_tsv(sizes, f"{out}-counts", compression="snappy")
     text.write_tsv(survivors, out, compression="snappy")
     return survivors.select(*DEDUP_COLUMNS)
@@ -494,7 +502,7 @@ def limit_rows(spark, tables_dir) -> DataFrame:
 
 def approx_top_addons(spark, tables_dir) -> DataFrame:
     """Add-ons making up at least one percent of all installs, with their counts."""
-    per_name = counts.addon_counts(flat_table(spark, tables_dir), ["name"])
+    per_name = counts.addon_counts(stored_flat_table(spark, tables_dir), ["name"])
     total = per_name.agg(F.sum("cnt")).first()[0] or 0
     return per_name.where(F.col("cnt") >= F.lit(0.01 * total)).select(
         "name", F.col("cnt").cast("double").alias("est_cnt"))

@@ -62,13 +62,16 @@ def add_platform_of_addon(addon_counts: DataFrame, flat: DataFrame) -> DataFrame
     ).select("app_version", "channel", "os", "xpcomabi", "name", "cnt")
 
 
-def remove_duplicates(raw: DataFrame, start_date, as_of, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+def remove_duplicates(raw: DataFrame, start_date, as_of, seed: int = 0,
+                      meta_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Exact dedup: one report per (this, last, checksum) group, and the group sizes.
 
-    The metadata is computed once and feeds both outputs; callers that run
-    both actions should persist it.
+    The metadata feeds both outputs; with ``meta_path`` it is stored there
+    once, so the payloads are parsed a single time for both.
     """
     meta = filters.filter_dedupable(dedup_metadata(raw, start_date, as_of))
+    if meta_path:
+        meta = files.materialize(meta, meta_path)
     survivors = selection.pick_one(meta, ["this", "last", "checksum"], seed=seed)
     sizes = counts.order_by_count(counts.duplicate_group_counts(meta), "count", ascending=False)
     return survivors, sizes
