@@ -65,25 +65,75 @@ def _number(s: Column) -> Column:
 
 def date_code_error(s: Column) -> Column:
     """True when a well-shaped string does not join into an integer."""
-    return F.coalesce(_well_shaped(s) & _number(s).isNull(), F.lit(False))
+    plain = F.coalesce(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.lit(False))
+    return ~plain & F.coalesce(_well_shaped(s) & _number(s).isNull(), F.lit(False))
 
 
-def date_code(s: Column, as_of: str | dt.date) -> Column:
-    """The date code of string column ``s`` (see the module docstring)."""
-    n = _number(s)
+def _classify(n: Column, real: Column, as_of) -> Column:
     lo, hi = _num(FIRST_VALID_DAY), last_valid_number(as_of)
-    real = F.try_to_date(n.cast("string"), "yyyyMMdd").isNotNull()
     return (
-        F.when(~F.coalesce(_well_shaped(s), F.lit(False)), F.lit(MALFORMED))
-        .when(n.isNull(), F.lit(None))
-        .when((n >= lo) & (n <= hi) & real, n.cast("int"))
+        F.when((n >= lo) & (n <= hi) & real, n.cast("int"))
         .when(n < lo, F.lit(TOO_OLD))
         .when(n > hi, F.lit(FUTURE))
         .otherwise(F.lit(None))
-        .cast("int")
     )
 
 
+_PLAIN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
+def key_parts(s: Column) -> dict[str, Column]:
+    """Pieces of a day string, each computed once when used as struct fields."""
+    return {
+        "plain": F.coalesce(s.rlike(_PLAIN), F.lit(False)),
+        "y": F.substring(s, 1, 4).try_cast("int"),
+        "m": F.substring(s, 6, 2).try_cast("int"),
+        "d": F.substring(s, 9, 2).try_cast("int"),
+    }
+
+
+def code_from_parts(x: Column, s: Column, as_of: str | dt.date) -> Column:
+    """Date code from a struct holding ``key_parts`` fields (inside array lambdas).
+
+    Fields are read, not recomputed, which matters because Spark evaluates
+    array lambdas without sharing common sub-expressions.
+    """
+    lo, hi = _num(FIRST_VALID_DAY), last_valid_number(as_of)
+    y, m, d = x["y"], x["m"], x["d"]
+    n = y * 10000 + m * 100 + d
+    real = F.when((m >= 1) & (m <= 12) & (d >= 1) & (n >= lo) & (n <= hi),
+                  d <= F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))).otherwise(F.lit(False))
+    return F.when(x["plain"], _classify(n, real, as_of)).otherwise(date_code(s, as_of)).cast("int")
+
+
+def key_error_from_parts(x: Column, s: Column) -> Column:
+    return ~x["plain"] & date_code_error(s)
+
+
+def date_code(s: Column, as_of: str | dt.date) -> Column:
+    """The date code of string column ``s`` (see the module docstring).
+
+    Plain ``dddd-dd-dd`` strings, nearly all day keys, take an arithmetic
+    path; anything else follows the general split-and-join rule.
+    """
+    lo, hi = _num(FIRST_VALID_DAY), last_valid_number(as_of)
+    y = F.substring(s, 1, 4).try_cast("int")
+    m = F.substring(s, 6, 2).try_cast("int")
+    d = F.substring(s, 9, 2).try_cast("int")
+    n_plain = y * 10000 + m * 100 + d
+    in_range = (n_plain >= lo) & (n_plain <= hi) & (m >= 1) & (m <= 12) & (d >= 1)
+    real_plain = F.when(in_range, d <= F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))).otherwise(F.lit(False))
+    n = _number(s)
+    real = F.try_to_date(n.cast("string"), "yyyyMMdd").isNotNull()
+    general = (
+        F.when(~F.coalesce(_well_shaped(s), F.lit(False)), F.lit(MALFORMED))
+        .when(n.isNull(), F.lit(None))
+        .otherwise(_classify(n, real, as_of))
+    )
+    plain = F.coalesce(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.lit(False))
+    return F.when(plain, _classify(n_plain, real_plain, as_of)).otherwise(general).cast("int")
+
+
 def date_class(s: Column, as_of: str | dt.date) -> Column:
     """Name of the class a date string falls into, for data-quality audits."""
     code = date_code(s, as_of)

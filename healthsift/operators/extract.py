@@ -66,37 +66,41 @@ def _ping(doc: Column, field: str, as_of) -> tuple[Column, Column]:
     return code, error
 
 
-def _day_entries(days: Column, as_of) -> Column:
-    """Per day key: its date code, whether the key is unusable, and its value."""
-    return F.transform(
-        F.map_entries(days),
-        lambda e: F.struct(
-            e["key"].alias("key"),
-            dates.date_code(e["key"], as_of).alias("code"),
-            dates.date_code_error(e["key"]).alias("bad_key"),
-            e["value"].alias("value"),
-        ),
-    )
+def _day_entries(days: Column, as_of, bound: int) -> Column:
+    """Every per-day fact the profiles need, in passes that compute each once.
+
+    ``code`` and ``bad_key`` describe the key; ``obj`` says whether the value
+    is an object; ``sess`` marks a window day (code at or above ``bound``)
+    whose previous-sessions object is true.  Spark evaluates array lambdas
+    without sharing repeated sub-expressions, so intermediate values are
+    carried as struct fields from one pass to the next.
+    """
+    parts = F.transform(F.map_entries(days), lambda e: F.struct(
+        e["key"].alias("key"), e["value"].alias("value"),
+        *[c.alias(n) for n, c in dates.key_parts(e["key"]).items()]))
+    coded = F.transform(parts, lambda x: F.struct(
+        x["key"].alias("key"), x["value"].alias("value"),
+        dates.code_from_parts(x, x["key"], as_of).alias("code"),
+        dates.key_error_from_parts(x, x["key"]).alias("bad_key")))
+    sessions = F.transform(coded, lambda x: F.struct(
+        x["key"].alias("key"), x["code"].alias("code"), x["bad_key"].alias("bad_key"),
+        is_object(x["value"]).alias("obj"),
+        F.when(F.coalesce(x["code"] >= F.lit(bound), F.lit(False)),
+               canonical_json(_previous(x["value"]))).alias("prev_json")))
+    return F.transform(sessions, lambda x: F.struct(
+        x["key"].alias("key"), x["code"].alias("code"), x["bad_key"].alias("bad_key"), x["obj"].alias("obj"),
+        (x["prev_json"].isNotNull() & ~falsy_json(x["prev_json"])).alias("sess")))
 
 
 def _previous(day_value: Column) -> Column:
     return get(day_value, "$" + key(PREVIOUS_SESSIONS_KEY))
 
 
-def _window_days(entries: Column, bound: int) -> Column:
-    """Days inside the look-back window whose previous-sessions object is true."""
-    return F.filter(
-        entries,
-        lambda x: F.coalesce(x["code"] >= F.lit(bound), F.lit(False))
-        & ~falsy_json(canonical_json(_previous(x["value"]))),
-    )
-
-
 def _day_errors(entries: Column) -> tuple[Column, Column]:
     bad_key = F.exists(entries, lambda x: x["bad_key"])
     bad_value = F.exists(
         entries,
-        lambda x: F.coalesce(x["code"] != F.lit(dates.MALFORMED), F.lit(True)) & ~is_object(x["value"]),
+        lambda x: F.coalesce(x["code"] != F.lit(dates.MALFORMED), F.lit(True)) & ~x["obj"],
     )
     return bad_key, bad_value
 
@@ -152,14 +156,14 @@ def _flat_stage(raw: DataFrame, as_of, id_col: str, payload_col: str) -> DataFra
         (cpus_err, "cpuCount is not a number"),
         (memory_err, "memoryMB is not a number"),
     )
-    return d.select(
+    return fence(d.select(
         "id", "payload", "version_seen",
         error.alias("error"),
         last_code.alias("last"), this_code.alias("this"),
         *[_app_text(get(gai, "$." + f)).alias(c) for f, c in zip(_APP_FIELDS, APP_COLUMNS)],
         addon_maps.alias("addons"),
         cpus.alias("cpus"), memory.alias("memory_in_mb"), arch.alias("arch"),
-    )
+    ))
 
 
 def flatten_reports(raw: DataFrame, as_of, id_col: str = "id", payload_col: str = "val") -> DataFrame:
@@ -199,11 +203,12 @@ def _dedup_stage(raw: DataFrame, start_date, as_of, id_col: str, payload_col: st
     last_code, last_err = _ping(doc, "lastPingDate", as_of)
     this_code, this_err = _ping(doc, "thisPingDate", as_of)
     d = d.withColumn("days", as_object(get(doc, "$.data.days")))
-    d = d.withColumn("entries", _day_entries(F.col("days"), as_of))
-    d = d.withColumn("window", _window_days(F.col("entries"), bound))
+    d = d.withColumn("entries", _day_entries(F.col("days"), as_of, bound))
+    d = d.withColumn("anchor", F.array_min(F.transform(
+        F.filter(F.col("entries"), lambda x: x["sess"]),
+        lambda x: F.struct(x["code"].alias("code"), x["key"].alias("key")))))
     bad_key, bad_value = _day_errors(F.col("entries"))
-    anchor = F.array_min(F.transform(F.col("window"), lambda x: F.struct(x["code"].alias("code"), x["key"].alias("key"))))
-    anchor_key = anchor["key"]
+    anchor_key = F.col("anchor")["key"]
     checksum = F.when(anchor_key.isNull(), F.lit("")).otherwise(
         F.sha1(F.concat(anchor_key, canonical_json(F.try_element_at(F.col("days"), anchor_key))))
     )
@@ -218,14 +223,14 @@ def _dedup_stage(raw: DataFrame, start_date, as_of, id_col: str, payload_col: st
         (v2 & bad_key, "a day key is not a usable date"),
         (v2 & bad_value, "a day value is not an object"),
     )
-    return d.select(
+    return fence(d.select(
         "id", "payload", "version_seen", error.alias("error"), v2.alias("is_v2"),
         last_code.alias("last"), this_code.alias("this"),
         *[_app_text(get(gai, "$." + f)).alias(c) for f, c in zip(_APP_FIELDS, APP_COLUMNS)],
         checksum.alias("checksum"),
         F.coalesce(anchor_key, F.lit("")).alias("chosen_date"),
         F.size(F.col("days")).alias("ndays"),
-    )
+    ))
 
 
 def dedup_metadata(raw: DataFrame, start_date, as_of, id_col: str = "id", payload_col: str = "val",
@@ -268,17 +273,22 @@ def _chain_stage(raw: DataFrame, start_date, as_of, id_col: str, payload_col: st
     last_code, last_err = _ping(doc, "lastPingDate", as_of)
     this_code, this_err = _ping(doc, "thisPingDate", as_of)
     d = d.withColumn("days", as_object(get(doc, "$.data.days")))
-    d = d.withColumn("entries", _day_entries(F.col("days"), as_of))
+    d = d.withColumn("entries", _day_entries(F.col("days"), as_of, bound))
     bad_key, bad_value = _day_errors(F.col("entries"))
+    # Entries and map values share their order, so window days pair with
+    # their values by position; sorting by (code, key) orders the history.
     window = F.array_sort(F.transform(
-        _window_days(F.col("entries"), bound),
-        lambda x: F.struct(x["code"].alias("code"), x["key"].alias("key"),
-                           canonical_json(x["value"]).alias("json")),
+        F.filter(F.arrays_zip(F.col("entries").alias("e"), F.map_values(F.col("days")).alias("v")),
+                 lambda z: z["e"]["sess"]),
+        lambda z: F.struct(z["e"]["code"].alias("code"), z["e"]["key"].alias("key"),
+                           canonical_json(z["v"]).alias("json")),
     ))
     d = d.withColumn("window", window)
     w = F.col("window")
+    d = d.withColumn("checksum", F.when(F.size(w) == 0, F.lit("")).otherwise(
+        F.sha1(F.concat(F.try_element_at(w, F.lit(1))["key"], F.try_element_at(w, F.lit(1))["json"]))))
     first = F.try_element_at(w, F.lit(1))
-    checksum = F.when(F.size(w) == 0, F.lit("")).otherwise(F.sha1(F.concat(first["key"], first["json"])))
+    checksum = F.col("checksum")
     tokens = F.transform(
         F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))),
         lambda x: F.concat(F.lit("0x"), F.lower(F.hex(F.crc32(F.concat(x["key"], x["json"])))), F.lit("L")),
@@ -295,7 +305,7 @@ def _chain_stage(raw: DataFrame, start_date, as_of, id_col: str, payload_col: st
         (v2 & last_err, "lastPingDate is not a usable date"),
         (v2 & this_err, "thisPingDate is not a usable date"),
     )
-    return d.select(
+    return fence(d.select(
         "id", "payload", "version_seen", error.alias("error"), v2.alias("is_v2"),
         last_code.alias("last"), this_code.alias("this"),
         *[_app_text(get(gai, "$." + f)).alias(c) for f, c in zip(_APP_FIELDS, APP_COLUMNS)],
@@ -305,7 +315,7 @@ def _chain_stage(raw: DataFrame, start_date, as_of, id_col: str, payload_col: st
         F.size(F.col("days")).alias("ndays"),
         F.size(w).alias("ndays_with_session_data"),
         get(doc, "$.geoCountry", "string").alias("country"),
-    )
+    ))
 
 
 def chain_metadata(raw: DataFrame, start_date, as_of, id_col: str = "id", payload_col: str = "val",
@@ -380,7 +390,7 @@ def _hash_stage(raw: DataFrame, id_col: str, payload_col: str) -> DataFrame:
         (v2 & has_session & ~current_false & ~is_object(current), "current session is not an object"),
         (v2 & has_session & any_session_error, "a current-session figure is not an integer"),
     )
-    return d.select(
+    return fence(d.select(
         "id", "payload", "version_seen", error.alias("error"), v2.alias("is_v2"),
         get(doc, "$.lastPingDate", "string").alias("lastping"),
         get(doc, "$.thisPingDate", "string").alias("thisping"),
@@ -391,7 +401,7 @@ def _hash_stage(raw: DataFrame, id_col: str, payload_col: str) -> DataFrame:
         F.size(F.col("fingerprints")).alias("ndays_with_session_data"),
         get(doc, "$.geoCountry", "string").alias("country"),
         *[v.cast("int").alias(c) for v, c in zip(session_values, SESSION_COLUMNS)],
-    )
+    ))
 
 
 def day_hashes(raw: DataFrame, id_col: str = "id", payload_col: str = "val") -> DataFrame:
