@@ -81,13 +81,17 @@ def scalar_text(v: Column) -> Column:
     Strings print raw, booleans as ``True``/``False``, null as ``None``,
     numbers as their digits and nested values as canonical JSON.
     """
-    j = canonical_json(v)
+    return text_from_json(canonical_json(v), get(v, "$", "string"))
+
+
+def text_from_json(j: Column, raw: Column) -> Column:
+    """``scalar_text`` from a value's canonical JSON ``j`` and string cast ``raw``."""
     return (
         F.when(j.isNull(), F.lit(None))
         .when(j == "null", F.lit("None"))
         .when(j == "true", F.lit("True"))
         .when(j == "false", F.lit("False"))
-        .when(j.startswith('"'), get(v, "$", "string"))
+        .when(j.startswith('"'), raw)
         .otherwise(j)
     )
 

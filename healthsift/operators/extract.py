@@ -24,7 +24,7 @@ from healthsift.functions import dates
 from healthsift.functions.payload import (
     ADDONS_KEY, APP_INFO_KEY, CURRENT_SESSION_KEY, PREVIOUS_SESSIONS_KEY, SYSINFO_KEY,
     as_object, canonical_json, falsy_json, fence, get, int_field, is_json_null, is_object,
-    is_string, key, parse_payload, scalar_text, session_int,
+    is_string, key, parse_payload, scalar_text, session_int, text_from_json,
 )
 from healthsift.schemas import (
     APP_COLUMNS, BUILD_COLUMNS, CHAIN_COLUMNS, DAY_HASH_COLUMNS, DEDUP_COLUMNS, FLAT_COLUMNS,
@@ -130,13 +130,20 @@ def _flat_stage(raw: DataFrame, as_of, id_col: str, payload_col: str) -> DataFra
     arch_v = get(sysinfo, "$.architecture")
     arch = F.when(falsy_json(canonical_json(arch_v)), F.lit("UA")).otherwise(scalar_text(arch_v))
 
-    d = d.withColumn("addon_entries", F.filter(F.map_entries(addons), lambda e: e["key"] != "_v"))
+    d = d.withColumn("addon_entries", F.transform(
+        F.filter(F.map_entries(addons), lambda e: e["key"] != "_v"),
+        lambda e: F.struct(e["key"].alias("key"), as_object(e["value"]).alias("fields"))))
     entries = F.col("addon_entries")
+    # Two passes over each add-on's fields, so that the JSON text of a value
+    # is computed once (array lambdas do not share repeated sub-expressions).
     addon_maps = F.transform(
         entries,
         lambda e: F.map_concat(
             F.map_filter(
-                F.transform_values(as_object(e["value"]), lambda k, v: scalar_text(v)),
+                F.transform_values(
+                    F.transform_values(e["fields"], lambda k, v: F.struct(
+                        canonical_json(v).alias("j"), get(v, "$", "string").alias("s"))),
+                    lambda k, t: text_from_json(t["j"], t["s"])),
                 lambda k, v: k != "name",
             ),
             F.create_map(F.lit("name"), e["key"]),
@@ -151,7 +158,7 @@ def _flat_stage(raw: DataFrame, as_of, id_col: str, payload_col: str) -> DataFra
         (this_err, "thisPingDate is not a usable date"),
         (~is_json_null(gai) & ~is_object(gai), "app info is not an object"),
         (addons.isNull(), "add-on section is missing"),
-        (F.exists(entries, lambda e: as_object(e["value"]).isNull()), "add-on entry is not an object"),
+        (F.exists(entries, lambda e: e["fields"].isNull()), "add-on entry is not an object"),
         (~sys_false & ~is_object(sysinfo), "hardware section is not an object"),
         (cpus_err, "cpuCount is not a number"),
         (memory_err, "memoryMB is not a number"),
