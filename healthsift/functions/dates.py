@@ -50,98 +50,94 @@ def window_bound(start_date: str | dt.date, as_of: str | dt.date, lookback_days:
     return code_of_day(_as_date(start_date) - dt.timedelta(days=lookback_days), as_of)
 
 
-def _well_shaped(s: Column) -> Column:
-    return (
-        s.isNotNull()
-        & (F.length(s) == 10)
-        & (F.substring(s, 5, 1) == "-")
-        & (F.substring(s, 8, 1) == "-")
-    )
+_PLAIN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def _number(s: Column) -> Column:
-    return F.concat_ws("", F.slice(F.split(s, "-"), 1, 3)).try_cast("bigint")
+def _classify_sql(n: str, real: str, as_of) -> str:
+    lo, hi = _num(FIRST_VALID_DAY), last_valid_number(as_of)
+    return (f"CASE WHEN {n} >= {lo} AND {n} <= {hi} AND {real} THEN CAST({n} AS INT) "
+            f"WHEN {n} < {lo} THEN {TOO_OLD} WHEN {n} > {hi} THEN {FUTURE} ELSE NULL END")
 
 
-def date_code_error(s: Column) -> Column:
-    """True when a well-shaped string does not join into an integer."""
-    plain = F.coalesce(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.lit(False))
-    return ~plain & F.coalesce(_well_shaped(s) & _number(s).isNull(), F.lit(False))
+def _parts_sql(ref: str) -> dict[str, str]:
+    return {
+        "plain": f"coalesce({ref} RLIKE '{_PLAIN}', false)",
+        "y": f"try_cast(substring({ref}, 1, 4) AS INT)",
+        "m": f"try_cast(substring({ref}, 6, 2) AS INT)",
+        "d": f"try_cast(substring({ref}, 9, 2) AS INT)",
+    }
 
 
-def _classify(n: Column, real: Column, as_of) -> Column:
-    lo, hi = _num(FIRST_VALID_DAY), last_valid_number(as_of)
-    return (
-        F.when((n >= lo) & (n <= hi) & real, n.cast("int"))
-        .when(n < lo, F.lit(TOO_OLD))
-        .when(n > hi, F.lit(FUTURE))
-        .otherwise(F.lit(None))
-    )
+def _shaped_sql(ref: str) -> str:
+    return (f"coalesce({ref} IS NOT NULL AND length({ref}) = 10 AND substring({ref}, 5, 1) = '-' "
+            f"AND substring({ref}, 8, 1) = '-', false)")
 
 
-_PLAIN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+def _number_sql(ref: str) -> str:
+    return f"try_cast(concat_ws('', slice(split({ref}, '-'), 1, 3)) AS BIGINT)"
 
 
-def key_parts(s: Column) -> dict[str, Column]:
-    """Pieces of a day string, each computed once when used as struct fields."""
-    return {
-        "plain": F.coalesce(s.rlike(_PLAIN), F.lit(False)),
-        "y": F.substring(s, 1, 4).try_cast("int"),
-        "m": F.substring(s, 6, 2).try_cast("int"),
-        "d": F.substring(s, 9, 2).try_cast("int"),
-    }
+def _general_sql(ref: str, as_of) -> str:
+    n = _number_sql(ref)
+    real = f"(try_to_date(CAST({n} AS STRING), 'yyyyMMdd') IS NOT NULL)"
+    return (f"CASE WHEN NOT {_shaped_sql(ref)} THEN {MALFORMED} WHEN {n} IS NULL THEN NULL "
+            f"ELSE {_classify_sql(n, real, as_of)} END")
+
 
+def parts_sql(ref: str) -> str:
+    """``named_struct`` fields (as SQL) of the pieces of day string ``ref``."""
+    return ", ".join(f"'{k}', {v}" for k, v in _parts_sql(ref).items())
 
-def code_from_parts(x: Column, s: Column, as_of: str | dt.date) -> Column:
-    """Date code from a struct holding ``key_parts`` fields (inside array lambdas).
 
-    Fields are read, not recomputed, which matters because Spark evaluates
-    array lambdas without sharing common sub-expressions.
+def code_from_parts_sql(x: str, ref: str, as_of) -> str:
+    """Date code from a struct ``x`` holding the ``parts_sql`` fields of ``ref``.
+
+    Inside array lambdas Spark does not share repeated sub-expressions, so
+    the pieces are computed once into fields and only read here.
     """
     lo, hi = _num(FIRST_VALID_DAY), last_valid_number(as_of)
-    y, m, d = x["y"], x["m"], x["d"]
-    n = y * 10000 + m * 100 + d
-    real = F.when((m >= 1) & (m <= 12) & (d >= 1) & (n >= lo) & (n <= hi),
-                  d <= F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))).otherwise(F.lit(False))
-    return F.when(x["plain"], _classify(n, real, as_of)).otherwise(date_code(s, as_of)).cast("int")
+    y, m, d = f"{x}.y", f"{x}.m", f"{x}.d"
+    n = f"({y} * 10000 + {m} * 100 + {d})"
+    real = (f"(CASE WHEN {m} >= 1 AND {m} <= 12 AND {d} >= 1 AND {n} >= {lo} AND {n} <= {hi} "
+            f"THEN {d} <= day(last_day(make_date({y}, {m}, 1))) ELSE false END)")
+    return f"CAST(CASE WHEN {x}.plain THEN {_classify_sql(n, real, as_of)} ELSE {_general_sql(ref, as_of)} END AS INT)"
+
+
+def date_code_sql(ref: str, as_of) -> str:
+    """SQL text of the date code of string expression ``ref``."""
+    p = _parts_sql(ref)
+    lo, hi = _num(FIRST_VALID_DAY), last_valid_number(as_of)
+    n = f"({p['y']} * 10000 + {p['m']} * 100 + {p['d']})"
+    real = (f"(CASE WHEN {p['m']} >= 1 AND {p['m']} <= 12 AND {p['d']} >= 1 AND {n} >= {lo} AND {n} <= {hi} "
+            f"THEN {p['d']} <= day(last_day(make_date({p['y']}, {p['m']}, 1))) ELSE false END)")
+    return (f"CAST(CASE WHEN {p['plain']} THEN {_classify_sql(n, real, as_of)} "
+            f"ELSE {_general_sql(ref, as_of)} END AS INT)")
 
 
-def key_error_from_parts(x: Column, s: Column) -> Column:
-    return ~x["plain"] & date_code_error(s)
+def date_code_error_sql(ref: str) -> str:
+    """SQL text: true when a well-shaped string does not join into an integer."""
+    return f"(NOT {_parts_sql(ref)['plain']} AND {_shaped_sql(ref)} AND {_number_sql(ref)} IS NULL)"
 
 
-def date_code(s: Column, as_of: str | dt.date) -> Column:
-    """The date code of string column ``s`` (see the module docstring).
+def _ref(name: str) -> str:
+    return ".".join(f"`{part}`" for part in name.split("."))
 
-    Plain ``dddd-dd-dd`` strings, nearly all day keys, take an arithmetic
-    path; anything else follows the general split-and-join rule.
-    """
-    lo, hi = _num(FIRST_VALID_DAY), last_valid_number(as_of)
-    y = F.substring(s, 1, 4).try_cast("int")
-    m = F.substring(s, 6, 2).try_cast("int")
-    d = F.substring(s, 9, 2).try_cast("int")
-    n_plain = y * 10000 + m * 100 + d
-    in_range = (n_plain >= lo) & (n_plain <= hi) & (m >= 1) & (m <= 12) & (d >= 1)
-    real_plain = F.when(in_range, d <= F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))).otherwise(F.lit(False))
-    n = _number(s)
-    real = F.try_to_date(n.cast("string"), "yyyyMMdd").isNotNull()
-    general = (
-        F.when(~F.coalesce(_well_shaped(s), F.lit(False)), F.lit(MALFORMED))
-        .when(n.isNull(), F.lit(None))
-        .otherwise(_classify(n, real, as_of))
-    )
-    plain = F.coalesce(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.lit(False))
-    return F.when(plain, _classify(n_plain, real_plain, as_of)).otherwise(general).cast("int")
-
-
-def date_class(s: Column, as_of: str | dt.date) -> Column:
+
+def date_code(name: str, as_of: str | dt.date) -> Column:
+    """The date code of string column ``name`` (see the module docstring)."""
+    return F.expr(date_code_sql(_ref(name), as_of))
+
+
+def date_code_error(name: str) -> Column:
+    """True when column ``name`` is well shaped but does not join into an integer."""
+    return F.expr(date_code_error_sql(_ref(name)))
+
+
+def date_class(name: str, as_of: str | dt.date) -> Column:
     """Name of the class a date string falls into, for data-quality audits."""
-    code = date_code(s, as_of)
-    return (
-        F.when(date_code_error(s), F.lit("not_numeric"))
-        .when(code == MALFORMED, F.lit("missing_or_malformed"))
-        .when(code == TOO_OLD, F.lit("too_old"))
-        .when(code == FUTURE, F.lit("future"))
-        .when(code.isNull(), F.lit("impossible_date"))
-        .otherwise(F.lit("ok"))
-    )
+    ref = _ref(name)
+    code = date_code_sql(ref, as_of)
+    return F.expr(
+        f"CASE WHEN {date_code_error_sql(ref)} THEN 'not_numeric' "
+        f"WHEN {code} = {MALFORMED} THEN 'missing_or_malformed' WHEN {code} = {TOO_OLD} THEN 'too_old' "
+        f"WHEN {code} = {FUTURE} THEN 'future' WHEN {code} IS NULL THEN 'impossible_date' ELSE 'ok' END")

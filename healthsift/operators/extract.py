@@ -56,40 +56,45 @@ def _app_text(v: Column) -> Column:
     return F.when(falsy_json(canonical_json(v)), F.lit("UA")).otherwise(scalar_text(v))
 
 
-def _ping(doc: Column, field: str, as_of) -> tuple[Column, Column]:
+def _with_ping_text(d: DataFrame, field: str) -> DataFrame:
+    """Add the raw value and string text of a ping date field as columns."""
+    d = d.withColumn(f"{field}_v", get(F.col("doc"), f"$.{field}"))
+    return d.withColumn(f"{field}_text", get(F.col(f"{field}_v"), "$", "string"))
+
+
+def _ping(field: str, as_of) -> tuple[Column, Column]:
     """Date code of a ping date field and whether it makes the report invalid."""
-    v = get(doc, f"$.{field}")
-    text = get(v, "$", "string")
+    v = F.col(f"{field}_v")
     missing = is_json_null(v)
-    code = F.when(missing, F.lit(dates.MALFORMED)).otherwise(dates.date_code(text, as_of))
-    error = ~missing & (~is_string(v) | dates.date_code_error(text))
+    code = F.when(missing, F.lit(dates.MALFORMED)).otherwise(dates.date_code(f"{field}_text", as_of))
+    error = ~missing & (~is_string(v) | dates.date_code_error(f"{field}_text"))
     return code, error
 
 
-def _day_entries(days: Column, as_of, bound: int) -> Column:
+def _day_entries(days: str, as_of, bound: int) -> Column:
     """Every per-day fact the profiles need, in passes that compute each once.
 
     ``code`` and ``bad_key`` describe the key; ``obj`` says whether the value
     is an object; ``sess`` marks a window day (code at or above ``bound``)
     whose previous-sessions object is true.  Spark evaluates array lambdas
     without sharing repeated sub-expressions, so intermediate values are
-    carried as struct fields from one pass to the next.
+    carried as struct fields from one pass to the next.  The passes are
+    written as one SQL expression, which the JVM parses in a single call.
     """
-    parts = F.transform(F.map_entries(days), lambda e: F.struct(
-        e["key"].alias("key"), e["value"].alias("value"),
-        *[c.alias(n) for n, c in dates.key_parts(e["key"]).items()]))
-    coded = F.transform(parts, lambda x: F.struct(
-        x["key"].alias("key"), x["value"].alias("value"),
-        dates.code_from_parts(x, x["key"], as_of).alias("code"),
-        dates.key_error_from_parts(x, x["key"]).alias("bad_key")))
-    sessions = F.transform(coded, lambda x: F.struct(
-        x["key"].alias("key"), x["code"].alias("code"), x["bad_key"].alias("bad_key"),
-        is_object(x["value"]).alias("obj"),
-        F.when(F.coalesce(x["code"] >= F.lit(bound), F.lit(False)),
-               canonical_json(_previous(x["value"]))).alias("prev_json")))
-    return F.transform(sessions, lambda x: F.struct(
-        x["key"].alias("key"), x["code"].alias("code"), x["bad_key"].alias("bad_key"), x["obj"].alias("obj"),
-        (x["prev_json"].isNotNull() & ~falsy_json(x["prev_json"])).alias("sess")))
+    prev_path = "$" + key(PREVIOUS_SESSIONS_KEY)
+    parts = (f"transform(map_entries(`{days}`), e -> named_struct('key', e.key, 'value', e.value, "
+             f"{dates.parts_sql('e.key')}))")
+    coded = (f"transform({parts}, x -> named_struct('key', x.key, 'value', x.value, "
+             f"'code', {dates.code_from_parts_sql('x', 'x.key', as_of)}, "
+             f"'bad_key', (NOT x.plain AND {dates.date_code_error_sql('x.key')})))")
+    sessions = (f"transform({coded}, x -> named_struct('key', x.key, 'code', x.code, 'bad_key', x.bad_key, "
+                f"'obj', try_variant_get(x.value, '$', 'map<string,variant>') IS NOT NULL, "
+                f"'prev_json', CASE WHEN coalesce(x.code >= {bound}, false) "
+                f"THEN to_json(try_variant_get(x.value, '{prev_path}', 'variant')) END))")
+    falsy = ("(x.prev_json IN ('null', 'false', '\"\"', '{}', '[]') "
+             "OR coalesce(try_cast(x.prev_json AS DOUBLE) = 0, false))")
+    return F.expr(f"transform({sessions}, x -> named_struct('key', x.key, 'code', x.code, "
+                  f"'bad_key', x.bad_key, 'obj', x.obj, 'sess', x.prev_json IS NOT NULL AND NOT {falsy}))")
 
 
 def _previous(day_value: Column) -> Column:
@@ -120,8 +125,9 @@ def _flat_stage(raw: DataFrame, as_of, id_col: str, payload_col: str) -> DataFra
         "gai", F.when(v2, get(doc, "$." + APP_INFO_KEY)).when(v3, get(F.col("section"), "$." + APP_INFO_KEY))
     )
     section, gai = F.col("section"), F.col("gai")
-    last_code, last_err = _ping(doc, "lastPingDate", as_of)
-    this_code, this_err = _ping(doc, "thisPingDate", as_of)
+    d = _with_ping_text(_with_ping_text(d, "lastPingDate"), "thisPingDate")
+    last_code, last_err = _ping("lastPingDate", as_of)
+    this_code, this_err = _ping("thisPingDate", as_of)
     addons = as_object(get(section, "$" + key(ADDONS_KEY)))
     sysinfo = get(section, "$" + key(SYSINFO_KEY))
     sys_false = falsy_json(canonical_json(sysinfo))
@@ -207,10 +213,11 @@ def _dedup_stage(raw: DataFrame, start_date, as_of, id_col: str, payload_col: st
     d = d.withColumn("version_seen", get(doc, "$.version", "int"))
     v2 = F.col("version_seen") == 2
     gai = get(doc, "$." + APP_INFO_KEY)
-    last_code, last_err = _ping(doc, "lastPingDate", as_of)
-    this_code, this_err = _ping(doc, "thisPingDate", as_of)
+    d = _with_ping_text(_with_ping_text(d, "lastPingDate"), "thisPingDate")
+    last_code, last_err = _ping("lastPingDate", as_of)
+    this_code, this_err = _ping("thisPingDate", as_of)
     d = d.withColumn("days", as_object(get(doc, "$.data.days")))
-    d = d.withColumn("entries", _day_entries(F.col("days"), as_of, bound))
+    d = d.withColumn("entries", _day_entries("days", as_of, bound))
     d = d.withColumn("anchor", F.array_min(F.transform(
         F.filter(F.col("entries"), lambda x: x["sess"]),
         lambda x: F.struct(x["code"].alias("code"), x["key"].alias("key")))))
@@ -277,10 +284,11 @@ def _chain_stage(raw: DataFrame, start_date, as_of, id_col: str, payload_col: st
     d = d.withColumn("version_seen", get(doc, "$.version", "int"))
     v2 = F.col("version_seen") == 2
     gai = get(doc, "$." + APP_INFO_KEY)
-    last_code, last_err = _ping(doc, "lastPingDate", as_of)
-    this_code, this_err = _ping(doc, "thisPingDate", as_of)
+    d = _with_ping_text(_with_ping_text(d, "lastPingDate"), "thisPingDate")
+    last_code, last_err = _ping("lastPingDate", as_of)
+    this_code, this_err = _ping("thisPingDate", as_of)
     d = d.withColumn("days", as_object(get(doc, "$.data.days")))
-    d = d.withColumn("entries", _day_entries(F.col("days"), as_of, bound))
+    d = d.withColumn("entries", _day_entries("days", as_of, bound))
     bad_key, bad_value = _day_errors(F.col("entries"))
     # Entries and map values share their order, so window days pair with
     # their values by position; sorting by (code, key) orders the history.

@@ -405,7 +405,7 @@ def daily_active_heads(spark, tables_dir) -> DataFrame:
     raw = pairs(spark, tables_dir).join(heads, "id", "left_semi")
     docs = raw.select("id", parse_payload(F.col("val")).alias("doc"))
     days = docs.select("id", F.explode(get(F.col("doc"), "$.data.days", "map<string,variant>")).alias("k", "v"))
-    code = dates.date_code(F.col("k"), AS_OF)
+    code = dates.date_code("k", AS_OF)
     active = days.where(
         (code >= dates.code_of_day(dates.FIRST_VALID_DAY, AS_OF)) & (code != dates.FUTURE)
         & ~falsy_json(canonical_json(get(F.col("v"), "$" + key(PREVIOUS_SESSIONS_KEY))))
@@ -551,7 +551,7 @@ def date_code_audit(spark, tables_dir) -> DataFrame:
                     lambda k: F.struct(F.lit("day_key").alias("field"), k.alias("s"))),
     )
     exploded = docs.select(F.explode(values).alias("x")).select("x.field", "x.s")
-    return exploded.groupBy("field", dates.date_class(F.col("s"), AS_OF).alias("class")).agg(
+    return exploded.groupBy("field", dates.date_class("s", AS_OF).alias("class")).agg(
         F.count(F.lit(1)).alias("n"))
 
 

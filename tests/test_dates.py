@@ -13,8 +13,8 @@ def test_date_codes(spark):
         ("2014-02-30", None, False), ("abcd-ef-gh", None, True),
     ]
     df = spark.createDataFrame([(c[0],) for c in cases], "s string")
-    got = df.select("s", dates.date_code(F.col("s"), AS_OF).alias("c"),
-                    dates.date_code_error(F.col("s")).alias("e")).collect()
+    got = df.select("s", dates.date_code("s", AS_OF).alias("c"),
+                    dates.date_code_error("s").alias("e")).collect()
     assert [(r["s"], r["c"], r["e"]) for r in got] == cases
 
 
@@ -26,5 +26,5 @@ def test_window_bound():
 
 def test_date_classes(spark):
     df = spark.createDataFrame([("2014-02-30",), ("abcd-ef-gh",), ("2014-01-02",), (None,)], "s string")
-    got = [r[0] for r in df.select(dates.date_class(F.col("s"), AS_OF)).collect()]
+    got = [r[0] for r in df.select(dates.date_class("s", AS_OF)).collect()]
     assert got == ["impossible_date", "not_numeric", "ok", "missing_or_malformed"]
