@@ -81,7 +81,9 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 # ------------------------------------------------------------ shared inputs
 
 def cells(spark, tables_dir) -> DataFrame:
-    return table(spark, tables_dir, "report_cells")
+    # Snapshots start with a shuffle on the row key, which spreads the work
+    # anyway, so the scan is not re-partitioned first.
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/report_cells.parquet")
 
 
 def pairs(spark, tables_dir) -> DataFrame:
@@ -415,8 +417,9 @@ def daily_active_heads(spark, tables_dir) -> DataFrame:
 
 def deorphan_method_agreement(spark, tables_dir) -> DataFrame:
     """How many anchored reports each de-orphaning method keeps or rejects."""
-    universe = anchored_meta(spark, tables_dir).select("id").distinct()
-    heads = chain_heads_of(spark, tables_dir).select("id").distinct().withColumn("h", F.lit(True))
+    meta = chain_meta(spark, tables_dir)
+    universe = filters.filter_anchored(meta).select("id").distinct()
+    heads = jobs.deorphan(meta, 1).select("id").distinct().withColumn("h", F.lit(True))
     orphan_ids = jobs.find_orphans(hashes_of(spark, tables_dir)).select("id").distinct() \
         .withColumn("o", F.lit(True))
     flags = universe.join(heads, "id", "left").join(orphan_ids, "id", "left").select(
@@ -531,7 +534,7 @@ def _json_ping_day(value) -> "F.Column":
 
 def upload_lag_distribution(spark, tables_dir) -> DataFrame:
     """Cells per whole days between a report's ping day and its write time."""
-    c = cells(spark, tables_dir).where(F.col("column") == cell_source.REPORT_COLUMN)
+    c = table(spark, tables_dir, "report_cells").where(F.col("column") == cell_source.REPORT_COLUMN)
     dated = c.select("ts", _json_ping_day(F.col("value")).alias("ping_day")).where(F.col("ping_day").isNotNull())
     micros = F.unix_micros("ts") - F.unix_micros(F.to_timestamp(F.col("ping_day")))
     lag = F.floor(micros / F.lit(86_400_000_000)).cast("int")
@@ -645,3 +648,22 @@ def latest_report_upsert(spark, tables_dir) -> DataFrame:
     return incremental.latest_report_upsert(
         cells(spark, tables_dir), "2014-01-01", "2014-05-31", run_dir(spark, "latest_report_upsert"),
         windows_per_merge=7)
+
+
+def method_disagreement_by_channel(spark, tables_dir) -> DataFrame:
+    """Per update channel, anchored reports on which the two de-orphaning methods disagree.
+
+    ``head_but_orphan`` counts chain heads that the all-days method orphans;
+    ``dropped_but_kept`` counts chain orphans that no fingerprint orphans.
+    """
+    meta = chain_meta(spark, tables_dir)
+    anchored = filters.filter_anchored(meta).select("id", "channel").distinct()
+    heads = jobs.deorphan(meta, 1).select("id").distinct().withColumn("h", F.lit(True))
+    orphan_ids = jobs.find_orphans(hashes_of(spark, tables_dir)).select("id").distinct() \
+        .withColumn("o", F.lit(True))
+    flags = anchored.join(heads, "id", "left").join(orphan_ids, "id", "left").select(
+        "channel", F.coalesce("h", F.lit(False)).alias("h"), F.coalesce("o", F.lit(False)).alias("o"))
+    return flags.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.sum((F.col("h") & F.col("o")).cast("long")).alias("head_but_orphan"),
+        F.sum((~F.col("h") & ~F.col("o")).cast("long")).alias("dropped_but_kept"))
