@@ -96,6 +96,11 @@ def text_from_json(j: Column, raw: Column) -> Column:
     )
 
 
+def app_field(v: Column) -> Column:
+    """An app-info field: false values (missing, null, empty) become 'UA'."""
+    return F.when(falsy_json(canonical_json(v)), F.lit("UA")).otherwise(scalar_text(v))
+
+
 _INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 

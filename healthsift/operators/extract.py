@@ -21,10 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from healthsift.functions import dates
+from healthsift.functions.history import (
+    anchor_checksum, anchor_day, current_session, day_errors, day_fingerprints, day_sessions, history_chain,
+    session_days, window_history,
+)
 from healthsift.functions.payload import (
-    ADDONS_KEY, APP_INFO_KEY, CURRENT_SESSION_KEY, PREVIOUS_SESSIONS_KEY, SYSINFO_KEY,
+    ADDONS_KEY, APP_INFO_KEY, CURRENT_SESSION_KEY, SYSINFO_KEY,
     as_object, canonical_json, falsy_json, fence, get, int_field, is_json_null, is_object,
-    is_string, key, parse_payload, scalar_text, session_int, text_from_json,
+    app_field, is_string, key, parse_payload, scalar_text, text_from_json,
 )
 from healthsift.schemas import (
     APP_COLUMNS, BUILD_COLUMNS, CHAIN_COLUMNS, DAY_HASH_COLUMNS, DEDUP_COLUMNS, FLAT_COLUMNS,
@@ -35,7 +39,6 @@ PROFILES = ("flat", "dedup", "chain", "hashes")
 
 _APP_FIELDS = ["version", "updateChannel", "os", "xpcomabi"]
 _BUILD_FIELDS = ["platformBuildID", "appBuildID"]
-_SESSION_FIELDS = ["startDay", "activeTicks", "totalTime", "main", "firstPaint", "sessionRestored"]
 
 
 def _parse(raw: DataFrame, id_col: str, payload_col: str) -> DataFrame:
@@ -51,11 +54,6 @@ def _first_error(*checks: tuple[Column, str]) -> Column:
     return F.coalesce(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(reason)) for cond, reason in checks])
 
 
-def _app_text(v: Column) -> Column:
-    """An app-info field: false values (missing, null, empty) become 'UA'."""
-    return F.when(falsy_json(canonical_json(v)), F.lit("UA")).otherwise(scalar_text(v))
-
-
 def _with_ping_text(d: DataFrame, field: str) -> DataFrame:
     """Add the raw value and string text of a ping date field as columns."""
     d = d.withColumn(f"{field}_v", get(F.col("doc"), f"$.{field}"))
@@ -71,45 +69,6 @@ def _ping(field: str, as_of) -> tuple[Column, Column]:
     return code, error
 
 
-def _day_entries(days: str, as_of, bound: int) -> Column:
-    """Every per-day fact the profiles need, in passes that compute each once.
-
-    ``code`` and ``bad_key`` describe the key; ``obj`` says whether the value
-    is an object; ``sess`` marks a window day (code at or above ``bound``)
-    whose previous-sessions object is true.  Spark evaluates array lambdas
-    without sharing repeated sub-expressions, so intermediate values are
-    carried as struct fields from one pass to the next.  The passes are
-    written as one SQL expression, which the JVM parses in a single call.
-    """
-    prev_path = "$" + key(PREVIOUS_SESSIONS_KEY)
-    parts = (f"transform(map_entries(`{days}`), e -> named_struct('key', e.key, 'value', e.value, "
-             f"{dates.parts_sql('e.key')}))")
-    coded = (f"transform({parts}, x -> named_struct('key', x.key, 'value', x.value, "
-             f"'code', {dates.code_from_parts_sql('x', 'x.key', as_of)}, "
-             f"'bad_key', (NOT x.plain AND {dates.date_code_error_sql('x.key')})))")
-    sessions = (f"transform({coded}, x -> named_struct('key', x.key, 'code', x.code, 'bad_key', x.bad_key, "
-                f"'obj', try_variant_get(x.value, '$', 'map<string,variant>') IS NOT NULL, "
-                f"'prev_json', CASE WHEN coalesce(x.code >= {bound}, false) "
-                f"THEN to_json(try_variant_get(x.value, '{prev_path}', 'variant')) END))")
-    falsy = ("(x.prev_json IN ('null', 'false', '\"\"', '{}', '[]') "
-             "OR coalesce(try_cast(x.prev_json AS DOUBLE) = 0, false))")
-    return F.expr(f"transform({sessions}, x -> named_struct('key', x.key, 'code', x.code, "
-                  f"'bad_key', x.bad_key, 'obj', x.obj, 'sess', x.prev_json IS NOT NULL AND NOT {falsy}))")
-
-
-def _previous(day_value: Column) -> Column:
-    return get(day_value, "$" + key(PREVIOUS_SESSIONS_KEY))
-
-
-def _day_errors(entries: Column) -> tuple[Column, Column]:
-    bad_key = F.exists(entries, lambda x: x["bad_key"])
-    bad_value = F.exists(
-        entries,
-        lambda x: F.coalesce(x["code"] != F.lit(dates.MALFORMED), F.lit(True)) & ~x["obj"],
-    )
-    return bad_key, bad_value
-
-
 # ---------------------------------------------------------------- flat (P1)
 
 def _flat_stage(raw: DataFrame, as_of, id_col: str, payload_col: str) -> DataFrame:
@@ -173,7 +132,7 @@ def _flat_stage(raw: DataFrame, as_of, id_col: str, payload_col: str) -> DataFra
         "id", "payload", "version_seen",
         error.alias("error"),
         last_code.alias("last"), this_code.alias("this"),
-        *[_app_text(get(gai, "$." + f)).alias(c) for f, c in zip(_APP_FIELDS, APP_COLUMNS)],
+        *[app_field(get(gai, "$." + f)).alias(c) for f, c in zip(_APP_FIELDS, APP_COLUMNS)],
         addon_maps.alias("addons"),
         cpus.alias("cpus"), memory.alias("memory_in_mb"), arch.alias("arch"),
     ))
@@ -217,11 +176,9 @@ def _dedup_stage(raw: DataFrame, start_date, as_of, id_col: str, payload_col: st
     last_code, last_err = _ping("lastPingDate", as_of)
     this_code, this_err = _ping("thisPingDate", as_of)
     d = d.withColumn("days", as_object(get(doc, "$.data.days")))
-    d = d.withColumn("entries", _day_entries("days", as_of, bound))
-    d = d.withColumn("anchor", F.array_min(F.transform(
-        F.filter(F.col("entries"), lambda x: x["sess"]),
-        lambda x: F.struct(x["code"].alias("code"), x["key"].alias("key")))))
-    bad_key, bad_value = _day_errors(F.col("entries"))
+    d = d.withColumn("entries", session_days("days", as_of, bound))
+    d = d.withColumn("anchor", anchor_day(F.col("entries")))
+    bad_key, bad_value = day_errors(F.col("entries"))
     anchor_key = F.col("anchor")["key"]
     checksum = F.when(anchor_key.isNull(), F.lit("")).otherwise(
         F.sha1(F.concat(anchor_key, canonical_json(F.try_element_at(F.col("days"), anchor_key))))
@@ -240,7 +197,7 @@ def _dedup_stage(raw: DataFrame, start_date, as_of, id_col: str, payload_col: st
     return fence(d.select(
         "id", "payload", "version_seen", error.alias("error"), v2.alias("is_v2"),
         last_code.alias("last"), this_code.alias("this"),
-        *[_app_text(get(gai, "$." + f)).alias(c) for f, c in zip(_APP_FIELDS, APP_COLUMNS)],
+        *[app_field(get(gai, "$." + f)).alias(c) for f, c in zip(_APP_FIELDS, APP_COLUMNS)],
         checksum.alias("checksum"),
         F.coalesce(anchor_key, F.lit("")).alias("chosen_date"),
         F.size(F.col("days")).alias("ndays"),
@@ -288,27 +245,14 @@ def _chain_stage(raw: DataFrame, start_date, as_of, id_col: str, payload_col: st
     last_code, last_err = _ping("lastPingDate", as_of)
     this_code, this_err = _ping("thisPingDate", as_of)
     d = d.withColumn("days", as_object(get(doc, "$.data.days")))
-    d = d.withColumn("entries", _day_entries("days", as_of, bound))
-    bad_key, bad_value = _day_errors(F.col("entries"))
-    # Entries and map values share their order, so window days pair with
-    # their values by position; sorting by (code, key) orders the history.
-    window = F.array_sort(F.transform(
-        F.filter(F.arrays_zip(F.col("entries").alias("e"), F.map_values(F.col("days")).alias("v")),
-                 lambda z: z["e"]["sess"]),
-        lambda z: F.struct(z["e"]["code"].alias("code"), z["e"]["key"].alias("key"),
-                           canonical_json(z["v"]).alias("json")),
-    ))
-    d = d.withColumn("window", window)
+    d = d.withColumn("entries", session_days("days", as_of, bound))
+    bad_key, bad_value = day_errors(F.col("entries"))
+    d = d.withColumn("window", window_history(F.col("entries"), F.col("days")))
     w = F.col("window")
-    d = d.withColumn("checksum", F.when(F.size(w) == 0, F.lit("")).otherwise(
-        F.sha1(F.concat(F.try_element_at(w, F.lit(1))["key"], F.try_element_at(w, F.lit(1))["json"]))))
+    d = d.withColumn("checksum", anchor_checksum(w))
     first = F.try_element_at(w, F.lit(1))
     checksum = F.col("checksum")
-    tokens = F.transform(
-        F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))),
-        lambda x: F.concat(F.lit("0x"), F.lower(F.hex(F.crc32(F.concat(x["key"], x["json"])))), F.lit("L")),
-    )
-    chain = F.when(F.size(w) == 0, F.lit("")).otherwise(F.concat(checksum, F.array_join(tokens, "")))
+    chain = history_chain(w, checksum)
     error = _first_error(
         (doc.isNull(), "payload is not valid JSON"),
         (F.col("version_seen").isNull(), "version is missing or not an integer"),
@@ -323,8 +267,8 @@ def _chain_stage(raw: DataFrame, start_date, as_of, id_col: str, payload_col: st
     return fence(d.select(
         "id", "payload", "version_seen", error.alias("error"), v2.alias("is_v2"),
         last_code.alias("last"), this_code.alias("this"),
-        *[_app_text(get(gai, "$." + f)).alias(c) for f, c in zip(_APP_FIELDS, APP_COLUMNS)],
-        *[_app_text(get(gai, "$." + f)).alias(c) for f, c in zip(_BUILD_FIELDS, BUILD_COLUMNS)],
+        *[app_field(get(gai, "$." + f)).alias(c) for f, c in zip(_APP_FIELDS, APP_COLUMNS)],
+        *[app_field(get(gai, "$." + f)).alias(c) for f, c in zip(_BUILD_FIELDS, BUILD_COLUMNS)],
         checksum.alias("checksum"), chain.alias("checksum_all"),
         F.coalesce(first["key"], F.lit("")).alias("chosen_date"),
         F.size(F.col("days")).alias("ndays"),
@@ -370,31 +314,13 @@ def _hash_stage(raw: DataFrame, id_col: str, payload_col: str) -> DataFrame:
     v2 = F.col("version_seen") == 2
     d = d.withColumn("section", get(doc, "$.data.last"))
     d = d.withColumn("days", as_object(get(doc, "$.data.days")))
-    d = d.withColumn("day_info", F.transform(
-        F.map_entries(F.col("days")),
-        lambda e: F.struct(
-            e["key"].alias("key"),
-            is_object(e["value"]).alias("is_object"),
-            canonical_json(_previous(e["value"])).alias("sessions"),
-        ),
-    ))
+    d = d.withColumn("day_info", day_sessions(F.col("days")))
     info = F.col("day_info")
-    d = d.withColumn("fingerprints", F.transform(
-        F.filter(info, lambda x: ~falsy_json(x["sessions"])),
-        lambda x: F.md5(F.concat(x["key"], x["sessions"])),
-    ))
+    d = d.withColumn("fingerprints", day_fingerprints(info))
     has_session = F.size(F.col("fingerprints")) > 0
     gai = get(doc, "$." + APP_INFO_KEY)
+    session_values, any_session_error, current_false = current_session(F.col("section"))
     current = get(F.col("section"), "$" + key(CURRENT_SESSION_KEY))
-    current_false = falsy_json(canonical_json(current))
-    session_values, session_errors = [], []
-    for f in _SESSION_FIELDS:
-        value, err = session_int(get(current, "$." + f))
-        session_values.append(F.when(current_false, F.lit(-1)).otherwise(value))
-        session_errors.append(~current_false & err)
-    any_session_error = F.lit(False)
-    for err in session_errors:
-        any_session_error = any_session_error | F.coalesce(err, F.lit(False))
     error = _first_error(
         (doc.isNull(), "payload is not valid JSON"),
         (F.col("version_seen").isNull(), "version is missing or not an integer"),
@@ -409,8 +335,8 @@ def _hash_stage(raw: DataFrame, id_col: str, payload_col: str) -> DataFrame:
         "id", "payload", "version_seen", error.alias("error"), v2.alias("is_v2"),
         get(doc, "$.lastPingDate", "string").alias("lastping"),
         get(doc, "$.thisPingDate", "string").alias("thisping"),
-        *[_app_text(get(gai, "$." + f)).alias(c) for f, c in zip(_APP_FIELDS, APP_COLUMNS)],
-        *[_app_text(get(gai, "$." + f)).alias(c) for f, c in zip(_BUILD_FIELDS, BUILD_COLUMNS)],
+        *[app_field(get(gai, "$." + f)).alias(c) for f, c in zip(_APP_FIELDS, APP_COLUMNS)],
+        *[app_field(get(gai, "$." + f)).alias(c) for f, c in zip(_BUILD_FIELDS, BUILD_COLUMNS)],
         "fingerprints",
         F.size(F.col("days")).alias("ndays"),
         F.size(F.col("fingerprints")).alias("ndays_with_session_data"),

@@ -22,12 +22,12 @@ from healthsift.functions import dates
 from healthsift.functions.payload import PREVIOUS_SESSIONS_KEY, canonical_json, falsy_json, get, key, parse_payload
 from healthsift.operators import counts, filters, orphans, selection
 from healthsift.operators.extract import (
-    chain_metadata, day_hashes, dedup_metadata, extraction_log, flatten_reports,
+    chain_metadata, dedup_metadata, extraction_log, flatten_reports,
 )
 from healthsift.operators import extract
 from healthsift.operators.graph import connected_components
 from healthsift.plans import incremental, jobs
-from healthsift.schemas import APP_COLUMNS, CHAIN_COLUMNS, DEDUP_COLUMNS
+from healthsift.schemas import APP_COLUMNS, DEDUP_COLUMNS
 from healthsift.session import run_dir
 from healthsift.sources import cells as cell_source
 from healthsift.sources import files, text
