@@ -527,7 +527,7 @@ def approx_session_day_quantiles(spark, tables_dir) -> DataFrame:
 
 # ------------------------------------------------------------- store views
 
-def _json_ping_day(value) -> "F.Column":
+def _json_ping_day(value):
     ping = get(parse_payload(value), "$.thisPingDate", "string")
     return F.when(ping.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(ping, "yyyy-MM-dd"))
 
@@ -596,7 +596,7 @@ def cluster_heads(spark, tables_dir) -> DataFrame:
         F.max(F.struct("thisping", "ndays_with_session_data", "total_time")).alias("r"))
     ranked = per_id.join(clusters, "id")
     best = ranked.groupBy("component", "r").agg(F.min("id").alias("id")).groupBy("component").agg(
-        F.max(F.struct("r", "id")).alias("b"), )
+        F.max(F.struct("r", "id")).alias("b"))
     sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("reports"))
     return best.join(sizes, "component").select(
         F.col("component").alias("cluster_id"), F.col("b.id").alias("head_id"),

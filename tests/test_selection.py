@@ -97,6 +97,5 @@ def test_pick_one_keeps_one_member_per_group(spark):
     assert sorted((r["text"] or "") for r in got) == ["", "a", "b"]
     members = {(r["doc_id"], r["text"]) for r in df.collect()}
     assert all((r["doc_id"], r["text"]) in members for r in got)
-    assert got == selection.pick_one(df.repartition(3), ["text"], id_col="doc_id").orderBy("text").collect() \
-        or sorted(map(tuple, got)) == sorted(map(tuple, selection.pick_one(df.repartition(3), ["text"],
-                                                                            id_col="doc_id").collect()))
+    again = selection.pick_one(df.repartition(3), ["text"], id_col="doc_id").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, again), key=repr)
