@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ def completed_windows(spark: SparkSession, folder: str) -> set[dt.date]:
     """Windows whose markers exist (a calendar's worth of dates at most)."""
     try:
         rows = spark.read.parquet(f"{folder}/_windows").select("window_start").distinct().collect()
-    except Exception:
+    except AnalysisException:
         return set()
     return {r["window_start"] for r in rows}
 
@@ -84,7 +85,7 @@ def incremental_snapshot_export(cells: DataFrame, first_day: str, last_day: str,
         _mark(spark, folder, chunk)
     try:
         return spark.read.parquet(f"{folder}/data").select("window_start", "id", "val")
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], "window_start date, id string, val string")
 
 
