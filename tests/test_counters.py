@@ -34,3 +34,20 @@ def test_chain_counters_and_rejects(spark, data_dir):
         assert got == dict(want)
         rejected = sorted((r["id"] for r in rejected_reports([log]).collect()), key=str)
         assert rejected == want_errors
+
+
+def test_flat_counters(spark, data_dir):
+    raw = spark.read.parquet(f"{data_dir}/odd/report_pairs.parquet")
+    log = extraction_log(raw, "flat", as_of=AS_OF)
+    got = {r["counter"]: r["n"] for r in ingest_stats([("flat", log)]).collect()}
+    want = Counter()
+    for p in (r.asDict() for r in raw.collect()):
+        try:
+            version = model.version_of(model.loads(p["val"]))
+            if version in (2, 3):
+                want[f"docv{version}"] += 1
+        except model.Invalid:
+            pass
+        if not model.flat_row(p["id"], p["val"], AS_OF)["valid"]:
+            want["errors"] += 1
+    assert got == dict(want)
