@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from healthsift.llm.tables import documents, stored
+from healthsift.llm.tables import documents, without
 from healthsift.llm.words import prefix_codes, seen_before, span_codes, steps
 
 K1, B = 1.2, 0.75
@@ -170,8 +170,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5)
 
 def remove_leaked(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``docs`` without the documents that hold a test item; all columns stay."""
-    leaks = stored(leaked_items(docs, benchmark, threshold).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, leaked_items(docs, benchmark, threshold).select("doc_id").distinct())
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 25) -> DataFrame:
     """
     removed = stored(repeated_lines(docs.where("doc_id is not null"), min_words), "repeated-lines")
     columns = [F.col(f"d.`{c}`") for c in docs.columns if c != "text"]
-    joined = docs.alias("d").join(removed.alias("r"), F.col("d.doc_id") == F.col("r.doc_id"), "left").select(
+    joined = docs.alias("d").join(removed.alias("r").hint("merge"), F.col("d.doc_id") == F.col("r.doc_id"), "left").select(
         *columns, F.col("d.text").alias("text"), F.split("d.text", "\n", -1).alias("_lines"), F.col("r.removed").alias("_removed"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed")
     text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(

@@ -168,7 +168,7 @@ def mixed_blocks(docs: DataFrame, share: float = 1.5, most: float = 2.0, weights
             yield pa.RecordBatch.from_arrays([pa.array(number[owner]), pa.array(block), pa.array(start[owner]), s.rows.column(0).take(pa.array(owner)), text],
                                              ["number", "block", "start", "doc_id", "text"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").dropDuplicates(["doc_id"]).join(placed, "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").dropDuplicates(["doc_id"]).join(placed.hint("merge"), "doc_id")
     pieces = texts.select("doc_id", "text", "number", "start").mapInArrow(cut, "number int, block long, start long, doc_id long, text string")
     blocks = pieces.groupBy("number", "block").agg(F.sort_array(F.collect_list(F.struct("start", "doc_id", "text"))).alias("pieces"))
     names = F.create_map(*(x for r in sources for x in (F.lit(r["number"]), F.lit(r["source"])))) if sources else F.lit(None)

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from healthsift.llm.tables import connected_components, documents, stored
+from healthsift.llm.tables import connected_components, documents, stored, without
 from healthsift.llm.words import split_words, steps
 
 # 20 bands of 4 values: a pair at similarity 0.8 shares a band with probability 0.99997.
@@ -193,7 +193,7 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8, t
     members = stored(members.join(texts.select(F.col("first_id").alias("doc_id"), "copies", "signature"), "doc_id"), "members")
     rows = members.agg(F.sum("blocks")).first()[0] or 0
     calls = max(1, math.ceil(rows / CALL_ROWS))
-    blocks = (members.join(docs.select(F.col("doc_id").cast("long"), "text").dropDuplicates(["doc_id"]), "doc_id")
+    blocks = (members.hint("merge").join(docs.select(F.col("doc_id").cast("long"), "text").dropDuplicates(["doc_id"]), "doc_id")
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
               .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                       "block", "doc_id", "copies", "signature", "text"))
@@ -212,8 +212,7 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8, t
 
 def keep_first_of_class(docs: DataFrame, **options) -> DataFrame:
     """``docs`` without the documents that are linked to one of a smaller doc_id; all columns stay."""
-    extra = similar_documents(docs, **options).where("class_id <> doc_id").select("doc_id")
-    return docs.join(stored(extra, "duplicates"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, similar_documents(docs, **options).where("class_id <> doc_id").select("doc_id"))
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

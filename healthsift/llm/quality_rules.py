@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from healthsift.llm.tables import documents, stored
+from healthsift.llm.tables import documents, stored, without
 from healthsift.llm.words import BYTE_CODES, covered, prefix_codes, repeated_within, seen_before, span_codes, steps
 
 MIN_WORDS = 20
@@ -104,7 +104,7 @@ def offensive_words(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000,
             yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(bad), pa.array(np.bincount(of, minlength=len(code)))],
                                              ["code", "bad", "n"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(sample, "doc_id").select("toxic", "text")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(sample), "doc_id").select("toxic", "text")
     totals = sample.agg(F.sum(F.col("toxic").cast("int")), F.count("*")).first()
     bad, good = totals[0] or 0, totals[1] - (totals[0] or 0)
     counts = texts.mapInArrow(count, "code long, bad long, n long").groupBy("code").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
@@ -175,8 +175,7 @@ def judge(docs: DataFrame, labels: DataFrame, max_false: float = 0.01, risk: flo
 
 def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     """``docs`` without the documents that the rules reject; all columns stay."""
-    rejected = stored(judge(docs, labels, **options).where(~F.col("kept")).select("doc_id"), "rejected")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, judge(docs, labels, **options).where(~F.col("kept")).select("doc_id"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

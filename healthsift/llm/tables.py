@@ -23,6 +23,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the documents whose doc_id is in ``ids``; rows without a doc_id stay.
+
+    The join moves texts, so it is a sort-merge join at every size: time and disk then grow evenly.
+    """
+    return docs.join(stored(ids, "left-out").hint("merge"), "doc_id", "left_anti").select(docs.columns)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` of the nodes in ``edges (a, b)``: the smallest node each is linked to.
 
