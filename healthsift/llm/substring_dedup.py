@@ -152,7 +152,7 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     # stands in for its windows in the comparison.
     codes = shared.groupBy("symbol", "code").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "windows")).alias("one"))
     codes = stored(codes, "stretch-codes")
-    whole = shared.join(codes.where("n > 1").select("code").distinct().hint("merge"), "code", "left_semi").select("doc_id", "start", "windows")
+    whole = shared.join(codes.where("n > 1").select("code").hint("merge"), "code", "left_semi").select("doc_id", "start", "windows")
     mixed = stored(codes.groupBy("symbol").agg(F.count("*").alias("kinds")).where("kinds > 1").select("symbol"), "mixed-symbols")
     pick = codes.join(mixed.hint("merge"), "symbol").select("one.*").groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "windows")).alias("stretches"))
