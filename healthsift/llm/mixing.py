@@ -26,7 +26,7 @@ WEIGHTS = (3, 1, 2)
 BLOCK_WORDS = 256
 SHARD_SLOTS = 4096
 # Documents that are laid out one after another in one task.
-RUN_DOCS = 5000
+RUN_DOCS = 1000
 # Largest number of slots from which counts are drawn at once.
 MOST_DRAWN = 500_000_000
 
@@ -140,7 +140,7 @@ def words_taken(docs: DataFrame, share: float = 1.5, most: float = 2.0, weights:
         f"sequence(start div {BLOCK_WORDS}, (start + size - 1) div {BLOCK_WORDS})"))).select(
         "row", "number", "block", (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * length)
                                    - F.greatest("start", F.col("block") * length)).alias("words"))
-    taken = pieces.join(used, ["number", "block"]).groupBy("row").agg(F.sum(F.col("words") * F.col("uses")).alias("taken"))
+    taken = pieces.join(used.hint("merge"), ["number", "block"]).groupBy("row").agg(F.sum(F.col("words") * F.col("uses")).alias("taken"))
     return placed.join(taken, "row", "left").select(
         "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
@@ -172,7 +172,7 @@ def mixed_blocks(docs: DataFrame, share: float = 1.5, most: float = 2.0, weights
     pieces = texts.select("doc_id", "text", "number", "start").mapInArrow(cut, "number int, block long, start long, doc_id long, text string")
     blocks = pieces.groupBy("number", "block").agg(F.sort_array(F.collect_list(F.struct("start", "doc_id", "text"))).alias("pieces"))
     names = F.create_map(*(x for r in sources for x in (F.lit(r["number"]), F.lit(r["source"])))) if sources else F.lit(None)
-    return mixing_plan(docs.sparkSession, sources, seed).join(blocks, ["number", "block"]).select(
+    return mixing_plan(docs.sparkSession, sources, seed).hint("merge").join(blocks, ["number", "block"]).select(
         "shard", "slot", names[F.col("number")].alias("source"), "block", F.col("pieces.doc_id").alias("doc_ids"),
         F.array_join("pieces.text", "\n\n").alias("text"))
 
