@@ -21,19 +21,6 @@ def filter_with_sessions(hashes: DataFrame) -> DataFrame:
     return hashes.where(F.col("valid") & (F.col("ndays_with_session_data") > 0))
 
 
-def drop_fingerprint(df: DataFrame) -> DataFrame:
-    return df.drop("checksum")
-
-
-def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Union by column name that keeps duplicates."""
-    return a.unionByName(b)
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    return df.distinct()
-
-
 def limit_rows(df: DataFrame, n: int, order_col: str = "id") -> DataFrame:
     """The first ``n`` rows by ``order_col``: a repeatable trial subset.
 

@@ -16,28 +16,29 @@ many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from healthsift.schemas import ORPHAN_COLUMNS
+from healthsift.session import run_dir
+from healthsift.sources import files
 
 _RANK_FIELDS = ["thisping", "ndays_with_session_data", "total_time"]
 
 
-def fingerprint_counts(hashes: DataFrame, key: str = "checksum") -> DataFrame:
-    """Rows and distinct reports per fingerprint."""
-    return hashes.groupBy(key).agg(
-        F.count(F.lit(1)).alias("rows"), F.countDistinct("id").alias("reports"))
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """An aggregate written to the shared folder before it is joined.
 
+    Adaptive execution splits a hot key only if both sides of the join come
+    straight from a shuffle, which an aggregate on the same key prevents.
+    """
+    return files.materialize(df, run_dir(df.sparkSession, name))
 
-def linkable_rows(hashes: DataFrame, key: str = "checksum") -> DataFrame:
-    """Input rows whose ``key`` occurs in two or more rows, repeats kept.
 
-    The repeated keys come from a pre-aggregated count; the semi-join back is
-    split by adaptive execution when one key is very large.
-    """
+def linkable_rows(hashes: DataFrame, key: str = "checksum") -> DataFrame:
+    """Input rows whose ``key`` occurs in two or more rows, repeats kept."""
     repeated = hashes.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select(key)
-    return hashes.join(repeated, key, "left_semi")
+    return hashes.join(_stored(repeated, "repeated_fingerprints"), key, "left_semi")
 
 
 def fingerprint_heads(hashes: DataFrame, key: str = "checksum") -> DataFrame:
@@ -59,15 +60,15 @@ def fingerprint_heads(hashes: DataFrame, key: str = "checksum") -> DataFrame:
 
 
 def loser_rows(hashes: DataFrame, key: str = "checksum") -> DataFrame:
-    """Rows that lose their fingerprint: not the head, and their pair is unique."""
-    cols = hashes.columns
-    unique_pairs = hashes.groupBy(key, "id").agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.min(F.struct(*[F.col(c) for c in cols if c not in (key, "id")])).alias("__row"),
-    ).where(F.col("__n") == 1)
+    """Rows that lose their fingerprint: not the head, and their pair is unique.
+
+    Losers are found on ``(key, id)`` alone; the other columns are fetched
+    afterwards, for the losing rows only.
+    """
+    unique_pairs = hashes.groupBy(key, "id").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") == 1)
     heads = fingerprint_heads(hashes, key).select(key, "id")
-    losers = unique_pairs.join(heads, [key, "id"], "left_anti")
-    return losers.select(*[F.col(c) if c in (key, "id") else F.col("__row." + c).alias(c) for c in cols])
+    losers = unique_pairs.select(key, "id").join(heads, [key, "id"], "left_anti")
+    return hashes.join(_stored(losers, "losing_fingerprints"), [key, "id"], "left_semi")
 
 
 def find_orphans(hashes: DataFrame, key: str = "checksum") -> DataFrame:
@@ -78,6 +79,21 @@ def find_orphans(hashes: DataFrame, key: str = "checksum") -> DataFrame:
 def orphan_winners(hashes: DataFrame, key: str = "checksum") -> DataFrame:
     """For each orphan, the reports that beat it and in how many fingerprints."""
     losers = loser_rows(hashes, key).select(key, F.col("id").alias("orphan_id"))
-    heads = fingerprint_heads(hashes, key).select(key, F.col("id").alias("winner_id"))
+    heads = _stored(fingerprint_heads(hashes, key).select(key, F.col("id").alias("winner_id")), "fingerprint_heads")
     return losers.join(heads, key).groupBy("orphan_id", "winner_id").agg(
         F.countDistinct(key).alias("shared"))
+
+
+def _real_day(ping: str) -> Column:
+    return F.when(F.col(ping).rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(ping, "yyyy-MM-dd"))
+
+
+def orphan_lags(hashes: DataFrame, key: str = "checksum") -> DataFrame:
+    """``ORPHAN_COLUMNS`` and ``lag_days`` per orphan: days from its ping to that of the latest report that beat it.
+
+    Ping dates that are no real ``yyyy-mm-dd`` days are passed over; without
+    one on either side the lag is null.
+    """
+    heads = _stored(fingerprint_heads(hashes, key).select(key, _real_day("thisping").alias("__head_day")), "head_days")
+    beaten = loser_rows(hashes, key).join(heads, key).groupBy(*ORPHAN_COLUMNS).agg(F.max("__head_day").alias("__head_day"))
+    return beaten.withColumn("lag_days", F.date_diff("__head_day", _real_day("thisping"))).drop("__head_day")

@@ -75,15 +75,13 @@ SELECT text, count(*) AS n FROM documents GROUP BY text ORDER BY n DESC
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return files.read_table(spark, f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 # ------------------------------------------------------------ shared inputs
 
 def cells(spark, tables_dir) -> DataFrame:
-    # Snapshots start with a shuffle on the row key, which spreads the work
-    # anyway, so the scan is not re-partitioned first.
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/report_cells.parquet")
+    return table(spark, tables_dir, "report_cells")
 
 
 def pairs(spark, tables_dir) -> DataFrame:
@@ -99,11 +97,6 @@ def flat_table(spark, tables_dir) -> DataFrame:
     return jobs.export_flat(cells(spark, tables_dir), *FLAT_SNAPSHOT, AS_OF)
 
 
-def stored_flat_table(spark, tables_dir) -> DataFrame:
-    """The flat table written once, for queries that read it more than once."""
-    return files.materialize(flat_table(spark, tables_dir), run_dir(spark, "flat"))
-
-
 def store_snapshot(spark, tables_dir) -> DataFrame:
     return cell_source.snapshot_scan(cells(spark, tables_dir), *STORE_SNAPSHOT)
 
@@ -127,17 +120,27 @@ def hashes_of(spark, tables_dir) -> DataFrame:
     return files.materialize(jobs.extract_hashes(pairs(spark, tables_dir)), run_dir(spark, "day_hashes"))
 
 
-def _text_result(spark, df: DataFrame, name: str, schema: str, compression: str | None = None) -> DataFrame:
-    path = run_dir(spark, name)
-    text.write_tsv(df, path, compression)
-    return text.read_tsv(spark, path, schema)
+def _stored(spark, df: DataFrame, name: str) -> DataFrame:
+    """The result, computed once: text exports are written from the stored table."""
+    return files.materialize(df, run_dir(spark, name))
+
+
+def _text_result(spark, df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
+    """Write the result as tab-separated text and return it typed.
+
+    Unquoted text cannot carry tabs and line breaks within values, so it is
+    an export only and is not read back.
+    """
+    result = _stored(spark, df, f"{name}_rows")
+    text.write_tsv(result, run_dir(spark, name), compression)
+    return result
 
 
 # --------------------------------------------------------- exports and jobs
 
 def export_raw_snapshot(spark, tables_dir) -> DataFrame:
     """Newest report body per row key written 2014-01-01 .. 2014-01-15, stored as Snappy text."""
-    raw = jobs.export_raw(cells(spark, tables_dir), *RAW_EXPORT)
+    raw = _stored(spark, jobs.export_raw(cells(spark, tables_dir), *RAW_EXPORT), "raw_snapshot")
     jobs.store_raw(raw, run_dir(spark, "export_raw_snapshot"))
     return raw
 
@@ -158,25 +161,20 @@ def _stored_flat(spark, tables_dir) -> str:
 def platform_report(spark, tables_dir) -> DataFrame:
     """Reports per platform over the stored flat table, invalid reports included."""
     result = jobs.platform_report(spark, _stored_flat(spark, tables_dir))
-    return _text_result(spark, result, "platform_report",
-                        "app_version string, channel string, os string, xpcomabi string, cnt bigint")
+    return _text_result(spark, result, "platform_report")
 
 
 def addon_report(spark, tables_dir) -> DataFrame:
     """Add-on installs per version, channel and add-on id, sorted by count ascending."""
     result = counts.order_by_count(jobs.addon_report(spark, _stored_flat(spark, tables_dir)), "cnt")
-    back = _text_result(spark, result, "addon_report",
-                        "app_version string, channel string, os string, xpcomabi string, name string, cnt bigint")
-    return back.orderBy("cnt")
+    return _text_result(spark, result, "addon_report").orderBy("cnt")
 
 
 def addon_counts_from_pairs(spark, tables_dir) -> DataFrame:
     """Add-on installs per version, channel and add-on id over the key/value export."""
     flat = flatten_reports(pairs(spark, tables_dir), AS_OF)
     result = counts.order_by_count(counts.addon_counts(flat).select("app_version", "channel", "name", "cnt"))
-    back = _text_result(spark, result, "addon_counts_from_pairs",
-                        "app_version string, channel string, name string, cnt bigint")
-    return back.orderBy("cnt")
+    return _text_result(spark, result, "addon_counts_from_pairs").orderBy("cnt")
 
 
 def read_report_lines(spark, tables_dir) -> DataFrame:
@@ -188,6 +186,7 @@ def _dedup(spark, raw: DataFrame, name: str) -> DataFrame:
     out = run_dir(spark, name)
     survivors, sizes = jobs.remove_duplicates(raw, DEDUP_START, AS_OF, meta_path=f"{out}-meta")
     text.write_tsv(sizes, f"{out}-counts", compression="snappy")
+    survivors = _stored(spark, survivors, f"{name}_rows")
     text.write_tsv(survivors, out, compression="snappy")
     return survivors.select(*DEDUP_COLUMNS)
 
@@ -205,12 +204,12 @@ def store_dedup_survivors(spark, tables_dir) -> DataFrame:
 def extract_chain_metadata(spark, tables_dir) -> DataFrame:
     """Chain metadata of every pair, stored as Parquet and read back."""
     path = run_dir(spark, "extract_chain_metadata")
-    jobs.store_metadata(chain_meta(spark, tables_dir), path)
+    jobs.store_metadata(chain_metadata(pairs(spark, tables_dir), CHAIN_START, AS_OF), path)
     return spark.read.parquet(path)
 
 
 def _heads_with_sidecar(spark, tables_dir, n: int, name: str) -> DataFrame:
-    heads = chain_heads_of(spark, tables_dir, n)
+    heads = _stored(spark, chain_heads_of(spark, tables_dir, n), f"{name}_rows")
     text.write_tsv_with_schema(heads, run_dir(spark, name))
     return heads
 
@@ -247,15 +246,13 @@ def store_chain_heads(spark, tables_dir) -> DataFrame:
 def extract_day_hashes(spark, tables_dir) -> DataFrame:
     """Session-day fingerprint rows, stored as Parquet and read back."""
     path = run_dir(spark, "extract_day_hashes")
-    jobs.store_hashes(hashes_of(spark, tables_dir), path)
+    jobs.store_hashes(jobs.extract_hashes(pairs(spark, tables_dir)), path)
     return spark.read.parquet(path)
 
 
 def find_orphans(spark, tables_dir) -> DataFrame:
     """Reports that lose some shared fingerprint to a better report; also written as text."""
-    result = jobs.find_orphans(hashes_of(spark, tables_dir))
-    text.write_tsv(result, run_dir(spark, "find_orphans"))
-    return result
+    return _text_result(spark, jobs.find_orphans(hashes_of(spark, tables_dir)), "find_orphans")
 
 
 def store_orphans(spark, tables_dir) -> DataFrame:
@@ -295,11 +292,18 @@ def orphan_winners(spark, tables_dir) -> DataFrame:
         "orphan_id", "winner_id", F.col("shared").cast("long"))
 
 
+def orphan_lag_by_channel(spark, tables_dir) -> DataFrame:
+    """Orphans per update channel and days until the report that superseded them."""
+    return orphans.orphan_lags(hashes_of(spark, tables_dir)).groupBy("channel", "lag_days").agg(
+        F.count(F.lit(1)).alias("orphans"))
+
+
 def unlinked_reports(spark, tables_dir) -> DataFrame:
     """Reports none of whose fingerprints is shared with another report."""
     hashes = hashes_of(spark, tables_dir)
     linked_checksums = hashes.groupBy("checksum").agg(F.countDistinct("id").alias("n")) \
         .where(F.col("n") > 1).select("checksum")
+    linked_checksums = _stored(spark, linked_checksums, "linked_checksums")
     linked_ids = hashes.join(linked_checksums, "checksum", "left_semi").select("id").distinct()
     per_id = hashes.groupBy("id").agg(
         F.max("thisping").alias("thisping"), F.count(F.lit(1)).cast("long").alias("rows"))
@@ -342,15 +346,20 @@ def superseded_counts(spark, tables_dir) -> DataFrame:
     """For each maximal history, the number of other uploads it supersedes."""
     meta = anchored_meta(spark, tables_dir).select("checksum", "checksum_all", "id", "ndays_with_session_data")
     tokens = selection.report_chain_tokens(F.col("checksum_all"))
-    # Each id counts once per maximal chain: keep only its own longest chains.
-    per_id = selection.maximal_chains(meta.select("checksum", "id", "checksum_all").distinct(),
-                                      ["checksum", "id"], tokens)
-    per_id = per_id.withColumn("__ph", selection.prefix_hashes(tokens, F.xxhash64(F.col("checksum"))))
-    per_key = per_id.select(
-        F.size("__ph").alias("__len"),
-        F.try_element_at("__ph", F.lit(-1))["a"].alias("__a"), F.try_element_at("__ph", F.lit(-1))["b"].alias("__b"),
-        "id",
-    ).groupBy("__len", "__a", "__b").agg(F.countDistinct("id").alias("__ids"))
+    # Each id counts once per maximal history.  Of its own chains only those
+    # count that extend none of its others: at most one of them can be a
+    # prefix of a given history.
+    own = meta.select("id", "checksum", "checksum_all").distinct().withColumn(
+        "__ph", selection.prefix_hashes(tokens, F.xxhash64(F.col("checksum"))))
+    ends = own.select("id", F.size("__ph").alias("__len"), F.try_element_at("__ph", F.lit(-1))["a"].alias("__a"),
+                      F.try_element_at("__ph", F.lit(-1))["b"].alias("__b"))
+    starts = own.select("id", F.size("__ph").alias("__whole"), F.try_element_at("__ph", F.lit(-1))["a"].alias("__end"),
+                        F.posexplode("__ph").alias("__pos", "__k")).where(F.col("__pos") + 1 < F.col("__whole")).select(
+        "id", "__whole", "__end", (F.col("__pos") + 1).alias("__len"), F.col("__k.a").alias("__a"), F.col("__k.b").alias("__b"))
+    longer = starts.join(ends, ["id", "__len", "__a", "__b"], "left_semi").select(
+        "id", F.col("__whole").alias("__len"), F.col("__end").alias("__a")).distinct()
+    shortest = ends.join(longer, ["id", "__len", "__a"], "left_anti")
+    per_key = _stored(spark, shortest.groupBy("__len", "__a", "__b").agg(F.countDistinct("id").alias("__ids")), "chain_ends")
     chains = meta.groupBy("checksum", "checksum_all").agg(
         F.min("id").alias("id"), F.max("ndays_with_session_data").alias("ndays_with_session_data"))
     maximal = selection.maximal_chains(chains, "checksum", tokens)
@@ -394,9 +403,9 @@ def heads_platform_counts(spark, tables_dir) -> DataFrame:
 def heads_addon_counts(spark, tables_dir) -> DataFrame:
     """Add-on installs over head reports only, one per profile."""
     heads = chain_heads_of(spark, tables_dir).select("id").distinct()
-    flat = flatten_reports(pairs(spark, tables_dir), AS_OF)
+    flat = flatten_reports(pairs(spark, tables_dir).join(heads, "id", "left_semi"), AS_OF)
     entries = counts.explode_addons(flat).select("id", *APP_COLUMNS, "name").distinct()
-    return entries.join(heads, "id", "left_semi").groupBy("app_version", "channel", "name").agg(
+    return entries.groupBy("app_version", "channel", "name").agg(
         F.min("os").alias("os"), F.min("xpcomabi").alias("xpcomabi"), F.countDistinct("id").alias("cnt")
     ).select("app_version", "channel", "os", "xpcomabi", "name", "cnt")
 
@@ -493,8 +502,9 @@ def daily_upload_counts(spark, tables_dir) -> DataFrame:
 
 def sample_reports(spark, tables_dir) -> DataFrame:
     """A repeatable one-percent sample of flat reports, decided by id alone."""
-    flat = flat_table(spark, tables_dir)
-    return flat.where(F.pmod(F.xxhash64(F.col("id")), F.lit(SAMPLE_RATE)) == 0)
+    # The id is the row key, so only the sampled reports are read into a snapshot and extracted.
+    sampled = cells(spark, tables_dir).where(F.pmod(F.xxhash64("row_key"), F.lit(SAMPLE_RATE)) == 0)
+    return jobs.export_flat(sampled, *FLAT_SNAPSHOT, AS_OF)
 
 
 def limit_rows(spark, tables_dir) -> DataFrame:
@@ -505,7 +515,7 @@ def limit_rows(spark, tables_dir) -> DataFrame:
 
 def approx_top_addons(spark, tables_dir) -> DataFrame:
     """Add-ons making up at least one percent of all installs, with their counts."""
-    per_name = counts.addon_counts(stored_flat_table(spark, tables_dir), ["name"])
+    per_name = _stored(spark, counts.addon_counts(flat_table(spark, tables_dir), ["name"]), "addon_name_counts")
     total = per_name.agg(F.sum("cnt")).first()[0] or 0
     return per_name.where(F.col("cnt") >= F.lit(0.01 * total)).select(
         "name", F.col("cnt").cast("double").alias("est_cnt"))
@@ -536,7 +546,7 @@ def upload_lag_distribution(spark, tables_dir) -> DataFrame:
     """Cells per whole days between a report's ping day and its write time."""
     c = table(spark, tables_dir, "report_cells").where(F.col("column") == cell_source.REPORT_COLUMN)
     dated = c.select("ts", _json_ping_day(F.col("value")).alias("ping_day")).where(F.col("ping_day").isNotNull())
-    micros = F.unix_micros("ts") - F.unix_micros(F.to_timestamp(F.col("ping_day")))
+    micros = F.unix_micros("ts") - F.unix_date("ping_day").cast("long") * F.lit(86_400_000_000)
     lag = F.floor(micros / F.lit(86_400_000_000)).cast("int")
     return dated.groupBy(lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("cells"))
 

@@ -59,20 +59,17 @@ def _chunks(days: list[dt.date], size: int) -> list[list[dt.date]]:
 
 
 def incremental_snapshot_export(cells: DataFrame, first_day: str, last_day: str, folder: str,
-                                windows_per_job: int = 7, max_windows: int | None = None) -> DataFrame:
+                                windows_per_job: int = 7) -> DataFrame:
     """Export the newest body per row key for each UTC day window.
 
     Output rows ``(window_start, id, val)`` are stored partitioned by
     ``window_start`` under ``folder/data``.  Up to ``windows_per_job``
     consecutive windows share one Spark job; each window's partition is
-    overwritten on its own, and ``max_windows`` stops a run early (as a
-    scheduler slot or a failure would).
+    overwritten on its own.
     """
     spark = cells.sparkSession
     done = completed_windows(spark, folder)
     pending = [d for d in _days(first_day, last_day) if d not in done]
-    if max_windows is not None:
-        pending = pending[:max_windows]
     for chunk in _chunks(pending, windows_per_job):
         lo = dt.datetime.combine(chunk[0], dt.time(), dt.timezone.utc)
         hi = dt.datetime.combine(chunk[-1] + DAY, dt.time(), dt.timezone.utc)
@@ -90,7 +87,7 @@ def incremental_snapshot_export(cells: DataFrame, first_day: str, last_day: str,
 
 
 def latest_report_upsert(cells: DataFrame, first_day: str, last_day: str, folder: str,
-                         windows_per_merge: int = 1, max_windows: int | None = None) -> DataFrame:
+                         windows_per_merge: int = 1) -> DataFrame:
     """Merge each day window's newest bodies into a target table keyed by id.
 
     A row is replaced only by a cell with a greater ``(ts, value)``, null
@@ -101,8 +98,6 @@ def latest_report_upsert(cells: DataFrame, first_day: str, last_day: str, folder
     spark = cells.sparkSession
     done = completed_windows(spark, folder)
     pending = [d for d in _days(first_day, last_day) if d not in done]
-    if max_windows is not None:
-        pending = pending[:max_windows]
     current = f"{folder}/target/v={max(done).isoformat()}" if done else None
     for chunk in _chunks(pending, windows_per_merge):
         lo = dt.datetime.combine(chunk[0], dt.time(), dt.timezone.utc)

@@ -9,21 +9,6 @@ from healthsift.schemas import RAW_PAIR_SCHEMA
 MIB = 1024 * 1024
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet export, spreading it when the scan has too few splits.
-
-    Extraction is CPU-bound per report, so a small export stored as one row
-    group would otherwise run in a single task.  The split count is known
-    from planning alone; a large export already has more splits than cores
-    and is left untouched, so no shuffle is added at scale.
-    """
-    df = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
-
-
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and read it back.
 

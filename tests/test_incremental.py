@@ -23,7 +23,7 @@ def test_incremental_export_resumes_without_gaps(spark, data_dir):
     cells = spark.read.parquet(f"{data_dir}/odd/report_cells.parquet")
     folder = tempfile.mkdtemp(prefix="incr-")
     first, last = "2014-01-01", "2014-02-15"
-    incremental.incremental_snapshot_export(cells, first, last, folder, windows_per_job=5, max_windows=12)
+    incremental.incremental_snapshot_export(cells, first, "2014-01-12", folder, windows_per_job=5)
     done = incremental.completed_windows(spark, folder)
     assert len(done) == 12
     result = incremental.incremental_snapshot_export(cells, first, last, folder, windows_per_job=5)
@@ -39,7 +39,7 @@ def test_upsert_equals_one_shot_snapshot(spark, data_dir):
     cells = spark.read.parquet(f"{data_dir}/odd/report_cells.parquet")
     folder = tempfile.mkdtemp(prefix="upsert-")
     first, last = "2014-01-01", "2014-05-31"
-    incremental.latest_report_upsert(cells, first, last, folder, windows_per_merge=20, max_windows=50)
+    incremental.latest_report_upsert(cells, first, "2014-02-19", folder, windows_per_merge=20)
     result = incremental.latest_report_upsert(cells, first, last, folder, windows_per_merge=20)
     got = {r["id"]: r["val"] for r in result.collect()}
     want = model.snapshot([r.asDict() for r in cells.collect()], dt.datetime(2014, 1, 1), dt.datetime(2014, 6, 1))
