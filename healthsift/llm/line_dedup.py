@@ -65,18 +65,17 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 25) -> DataFrame:
 
     Adds n_lines and n_removed.  All rows stay, even if no line is left; a null text stays null.
     Runs of fewer words than ``min_words`` stay.  Rows that repeat a doc_id and text are one
-    document, and rows without a doc_id are left as they are.
+    document, and rows without a doc_id are left as they are.  Columns of the names added are replaced.
     """
     removed = stored(repeated_lines(docs.where("doc_id is not null"), min_words), "repeated-lines")
-    columns = [F.col(f"d.`{c}`") for c in docs.columns if c != "text"]
-    joined = docs.alias("d").join(removed.alias("r").hint("merge"), F.col("d.doc_id") == F.col("r.doc_id"), "left").select(
-        *columns, F.col("d.text").alias("text"), F.split("d.text", "\n", -1).alias("_lines"), F.col("r.removed").alias("_removed"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed")
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.col("_lines")[i]), "\n"))
-    return joined.select(*[F.col(f"`{c}`") if c != "text" else text.alias("text") for c in docs.columns],
-                         F.coalesce(F.size("_lines"), F.lit(0)).alias("n_lines"),
-                         F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed"))
+    joined = docs.select(F.struct("*").alias("doc")).join(removed.hint("merge"), F.col("doc.doc_id") == removed.doc_id, "left").select(
+        "doc", F.split("doc.text", "\n", -1).alias("lines"), "removed")
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
+    text = F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(
+        F.array_join(F.transform(kept, lambda i: F.col("lines")[i]), "\n"))
+    return joined.select(*((text if c == "text" else F.col("doc").getField(c)).alias(c) for c in docs.columns if c not in ("n_lines", "n_removed")),
+                         F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
+                         F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -149,7 +149,8 @@ def mixed_blocks(docs: DataFrame, share: float = 1.5, most: float = 2.0, weights
     """``(shard, slot, source, block, doc_ids, text)``: the mix itself, one row per slot.
 
     A block holds BLOCK_WORDS words, the last one of a source what is left.  Texts keep their white
-    space; where one document ends and the next begins there is an empty line.
+    space; where one document ends and the next begins there is an empty line.  Of rows that repeat
+    a doc_id, one is used.
     """
     placed, sources = laid_out(docs, share, most, weights)
     placed = stored(placed.where("size > 0").select("doc_id", "number", "start").dropDuplicates(["doc_id"]), "placed")
@@ -171,7 +172,7 @@ def mixed_blocks(docs: DataFrame, share: float = 1.5, most: float = 2.0, weights
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropDuplicates(["doc_id"]).join(placed.hint("merge"), "doc_id")
     pieces = texts.select("doc_id", "text", "number", "start").mapInArrow(cut, "number int, block long, start long, doc_id long, text string")
     blocks = pieces.groupBy("number", "block").agg(F.sort_array(F.collect_list(F.struct("start", "doc_id", "text"))).alias("pieces"))
-    names = F.create_map(*(x for r in sources for x in (F.lit(r["number"]), F.lit(r["source"])))) if sources else F.lit(None)
+    names = F.create_map(*(x for r in sources for x in (F.lit(r["number"]), F.lit(r["source"])))) if sources else F.lit(None).cast("map<int,string>")
     return mixing_plan(docs.sparkSession, sources, seed).hint("merge").join(blocks, ["number", "block"]).select(
         "shard", "slot", names[F.col("number")].alias("source"), "block", F.col("pieces.doc_id").alias("doc_ids"),
         F.array_join("pieces.text", "\n\n").alias("text"))
