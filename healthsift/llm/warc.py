@@ -3,7 +3,8 @@
 Register ``WarcSource`` and use the format ``warc``.  Reading plans one partition per file.  Filters
 on the header columns are pushed into the source: the headers of a record are parsed first, and the
 payload of a record that is not wanted is skipped over unread.  With the option ``payload=false``
-no payload is read at all.
+no payload is read at all.  Each record is a gzip member of its own, whose header gives the member's
+length, so compressed payloads are skipped as well.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ from __future__ import annotations
 import gzip
 import io
 import re
+import struct
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -59,6 +62,81 @@ def record(kind: str, headers: dict[str, str | None], block: bytes) -> bytes:
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+# A gzip header with one extra field, "sl": the lengths of the whole member and of what it holds.
+MEMBER = struct.Struct("<4s6sHHHII")
+
+
+def member(data: bytes) -> bytes:
+    """``data`` as a gzip member that can be skipped."""
+    deflate = zlib.compressobj(6, zlib.DEFLATED, -zlib.MAX_WBITS)
+    body = deflate.compress(data) + deflate.flush()
+    head = MEMBER.pack(b"\x1f\x8b\x08\x04", b"\0\0\0\0\0\xff", 12, int.from_bytes(b"sl", "little"), 8, MEMBER.size + len(body) + 8, len(data))
+    return head + body + struct.pack("<II", zlib.crc32(data), len(data))
+
+
+class Members(io.RawIOBase):
+    """Reads the contents of such members one after another; members that are sought past stay packed."""
+
+    def __init__(self, raw):
+        self.raw, self.next, self.at, self.end, self.packed = raw, 0, 0, 0, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self.at
+
+    def _open_next(self) -> bool:
+        self.raw.seek(self.next)
+        head = self.raw.read(MEMBER.size)
+        if len(head) < MEMBER.size:
+            self.at = self.end
+            return False
+        *_, length, size = MEMBER.unpack(head)
+        self.left, self.inflate, self.packed = length - MEMBER.size - 8, zlib.decompressobj(-zlib.MAX_WBITS), b""
+        self.next, self.at, self.end = self.next + length, self.end, self.end + size
+        return True
+
+    def readinto(self, buffer) -> int:
+        while self.at == self.end:
+            if not self._open_next():
+                return 0
+        data = b""
+        while not data:
+            # Earlier input may still hold output, so it is asked for that first.
+            data = self.inflate.decompress(self.packed, len(buffer))
+            self.packed = self.inflate.unconsumed_tail
+            if not data and not self.packed:
+                self.packed = self.raw.read(min(self.left, 1 << 14))
+                self.left -= len(self.packed)
+                if not self.packed:
+                    raise ValueError("the archive ends within a record")
+        buffer[:len(data)] = data
+        self.at += len(data)
+        return len(data)
+
+    def seek(self, place: int, whence: int = io.SEEK_SET) -> int:
+        place += self.at if whence == io.SEEK_CUR else 0
+        while place >= self.end and self._open_next():
+            pass
+        while self.at < min(place, self.end):
+            self.readinto(bytearray(min(place - self.at, 1 << 14)))
+        return self.at
+
+
+def opened(raw, path: str):
+    """The contents of an archive file, packed in any way."""
+    if not path.endswith(".gz"):
+        return io.BufferedReader(raw, 1 << 16)
+    head = raw.read(MEMBER.size)
+    raw.seek(0)
+    skippable = head[3:4] == b"\x04" and head[12:14] == b"sl"
+    return io.BufferedReader(Members(raw), 1 << 12) if skippable else gzip.GzipFile(fileobj=raw)
+
+
 class WarcWriter(DataSourceArrowWriter):
     """One file per task, moved into place when all tasks have ended well."""
 
@@ -67,22 +145,22 @@ class WarcWriter(DataSourceArrowWriter):
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         system, root = _opened(self.path)
-        name = f"{root}/_unfinished/{uuid.uuid4().hex}.warc"
+        name = f"{root}/_unfinished/{uuid.uuid4().hex}.warc.gz"
         system.create_dir(f"{root}/_unfinished", recursive=True)
-        with system.open_output_stream(name) as out:
-            out.write(record("warcinfo", {"WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>", "WARC-Date": self.date, "Content-Type": "application/warc-fields"},
-                             b"format: WARC File Format 1.1\r\n"))
+        with system.open_output_stream(name, compression=None) as out:
+            out.write(member(record("warcinfo", {"WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>", "WARC-Date": self.date, "Content-Type": "application/warc-fields"},
+                                    b"format: WARC File Format 1.1\r\n")))
             for batch in iterator:
                 for i in range(batch.num_rows):
                     r = {n: batch.column(j)[i].as_py() for j, n in enumerate(batch.schema.names)}
                     payload, same = r["payload"] or b"", r["record_type"] == "revisit"
                     size = r["payload_bytes"] if same else len(payload)
                     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
-                    out.write(record(r["record_type"], {
+                    out.write(member(record(r["record_type"], {
                         "WARC-Record-ID": f"<{_field(r['record_id'])}>", "WARC-Date": self.date, "WARC-Target-URI": _field(r["target_uri"] or r["record_id"]),
                         "WARC-Payload-Digest": f"sha256:{r['payload_digest']}", "WARC-Profile": SAME_PAYLOAD if same else None,
                         "WARC-Refers-To": f"<{_field(r['refers_to'])}>" if same else None,
-                        "Content-Type": "application/http; msgtype=response"}, http if same else http + payload))
+                        "Content-Type": "application/http; msgtype=response"}, http if same else http + payload)))
         return Written(name)
 
     def commit(self, messages: list[Written | None]) -> None:
@@ -120,8 +198,7 @@ class WarcReader(DataSourceReader):
         system, _ = _opened(self.path)
         rows, size = [], 0
         with system.open_input_file(partition.path) as raw:
-            source = gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else io.BufferedReader(raw, 1 << 16)
-            for row in records(source, self.wanted, self.payload):
+            for row in records(opened(raw, partition.path), self.wanted, self.payload):
                 rows.append(row)
                 size += len(row[-1] or b"") + 500
                 if size > BATCH_BYTES:
@@ -161,7 +238,7 @@ def records(source, wanted: list[tuple[str, set]] = (), payload: bool = True) ->
                 http = _headers(source)
                 size = int(http.get("content-length", end - source.tell()))
             yield *row.values(), size, source.read(end - source.tell()) if payload else None
-        source.seek(end)
+        source.seek(end + 4)  # behind the two line ends that close a record
 
 
 class WarcSource(DataSource):

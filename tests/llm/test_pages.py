@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import io
+import random
 
 from healthsift.llm import page_text, warc
 
@@ -64,3 +65,22 @@ def test_unwanted_payloads_are_not_read():
     source = Watched(data)
     assert [r[0] for r in warc.records(source, [("record_type", {"request"})])] == ["urn:page:1"] and source.read_bytes == 1000
     assert len(list(warc.records(gzip.GzipFile(fileobj=io.BytesIO(gzip.compress(data)))))) == 3
+
+
+def test_packed_records_are_skipped():
+    parts = [warc.record("response", {"WARC-Record-ID": f"<urn:page:{i}>"}, random.Random(i).randbytes(50_000)) for i in range(5)]
+    packed = b"".join(map(warc.member, parts))
+    assert gzip.decompress(packed) == b"".join(parts)
+    source = warc.opened(io.BytesIO(packed), "a.warc.gz")
+    assert list(warc.records(source)) == list(warc.records(io.BytesIO(b"".join(parts))))
+    raw = Counted(packed)
+    assert len(list(warc.records(warc.opened(raw, "a.warc.gz"), payload=False))) == 5 and raw.taken < len(packed) / 2
+
+
+class Counted(io.BytesIO):
+    taken = 0
+
+    def read(self, n=-1):
+        data = super().read(n)
+        self.taken += len(data)
+        return data
