@@ -128,8 +128,8 @@ def false_rejection_bound(rejected: int, n: int, risk: float) -> float:
 def controlled_cutoffs(statistics: DataFrame, labels: DataFrame, max_false: float = 0.01, risk: float = 0.05) -> DataFrame:
     """``(stratum, rate, cutoff)``: the lowest cutoff of each rate and stratum that is shown to be safe.
 
-    Good documents are those labelled as of quality and not toxic, apart from those that taught the
-    offensive words.  The risk is shared out evenly over all strata, rates and cutoffs.
+    Good documents are those labelled as of quality and not toxic.  The labels must not have taught
+    the offensive words.  The risk is shared out evenly over all strata, rates and cutoffs.
     """
     good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("long")).distinct()
     held = statistics.where(~base_failed()).join(good, "doc_id")
@@ -160,8 +160,10 @@ def judge(docs: DataFrame, labels: DataFrame, max_false: float = 0.01, risk: flo
     Null texts count as empty, and a null language is a stratum of its own.  Labels may be missing
     or null; without enough of them only the base rule rejects.
     """
-    statistics = stored(text_statistics(docs, offensive_words(docs, labels)), "text-statistics")
-    cutoffs = controlled_cutoffs(statistics, labels, max_false, risk).groupBy("stratum").pivot("rate", list(RATES)).agg(F.first("cutoff"))
+    # One half of the labels teaches the offensive words, the other is held out for the cutoffs.
+    half = F.pmod(F.xxhash64(F.col("doc_id").cast("long"), F.lit("half")), F.lit(2))
+    statistics = stored(text_statistics(docs, offensive_words(docs, labels.where(half == 0))), "text-statistics")
+    cutoffs = controlled_cutoffs(statistics, labels.where(half == 1), max_false, risk).groupBy("stratum").pivot("rate", list(RATES)).agg(F.first("cutoff"))
     cutoffs = cutoffs.select(F.col("stratum").alias("of"), *(F.col(r).alias(f"max_{r}") for r in RATES))
     exceeded = [F.coalesce(F.col(r) > F.col(f"max_{r}"), F.lit(False)) for r in RATES]
     rejected = exceeded[0]
