@@ -1,10 +1,11 @@
 """Line deduplication: repeated runs of lines, found by prefix doubling over line codes.
 
 Every position of a document's sequence of lines starts a suffix.  Doubling names the first 1, 2,
-4, ... lines of each suffix: the name of 2n lines is made of the names of its halves.  Suffixes with
-one name form an interval of the suffix array whose common prefix is at least that many lines long.
-Of each interval the first suffix keeps its lines; the others repeat it, and theirs go.  Overlapping
-intervals add up to the longest repeated runs.
+4, ... lines of each suffix: the name of 2n lines is made of the names of its halves.  From these
+names follows that of a run of any length.  Suffixes whose run has one name form an interval of the
+suffix array whose common prefix is at least that run.  Of each interval the first suffix keeps its
+lines; the others repeat it, and theirs go.  Overlapping intervals add up to the longest repeated
+runs.
 
 Names are content hashes, so they agree between executors without a global sort; suffixes are
 grouped by name instead of being put in lexicographic order.
@@ -20,32 +21,60 @@ from healthsift.llm.tables import documents, stored
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def _doubled(names: str, by: int, join) -> Column:
-    """``join`` of each element with the one ``by`` places on; null where there is none."""
-    return F.zip_with(names, F.slice(names, F.lit(by + 1), F.greatest(F.size(names), F.lit(1))), join)
+def _doubled(level: Column, by: int) -> Column:
+    """Names of runs twice as long as those of ``level``, which have ``by`` lines; null where the text ends before."""
+    return F.zip_with(level, F.slice(level, F.lit(by + 1), F.greatest(F.size(level), F.lit(1))), lambda a, b: F.when(
+        a.isNotNull() & b.isNotNull(), F.struct(F.xxhash64(a["name"], b["name"]).alias("name"), (a["words"] + b["words"]).alias("words"))))
+
+
+def _shortest_runs(rows: DataFrame, lines: str, min_words: int, way: int) -> DataFrame:
+    """Adds to ``rows`` the array ``runs{way}``: from each of ``lines`` on, the shortest run of ``min_words`` words.
+
+    The longest run that is still too short is put together from ever shorter names; one more line
+    completes it.
+    """
+    levels, by = [f"names{way}"], 1
+    rows = rows.withColumn(levels[0], F.transform(lines, lambda x: F.struct(x["name"].alias("name"), x["words"].alias("words"))))
+    while 2 * by < min_words:
+        levels.append(f"names{way}_{by}")
+        rows = rows.withColumn(levels[-1], _doubled(F.col(levels[-2]), by))
+        by *= 2
+    rows = rows.withColumn("levels", F.array(*levels)).drop(*levels)
+    nothing = F.struct(F.lit(0).alias("n"), F.lit(0).alias("words"), F.lit(way).cast("long").alias("name"))
+    sizes = F.array(*map(F.lit, reversed(range(len(levels)))))
+
+    def short(_, i: Column) -> Column:
+        def longer(run: Column, size: Column) -> Column:
+            more = F.get(F.get("levels", size), i + run["n"])
+            return F.when(run["words"] + more["words"] < min_words, F.struct(
+                (run["n"] + F.pow(F.lit(2), size).cast("int")).alias("n"), (run["words"] + more["words"]).alias("words"),
+                F.xxhash64(run["name"], more["name"]).alias("name"))).otherwise(run)
+        return F.reduce(sizes, nothing, longer)
+
+    def complete(run: Column, i: Column) -> Column:
+        a, b = F.get(lines, i), F.get(lines, i + run["n"])
+        return F.struct(F.least(a["line"], b["line"]).alias("line"), F.greatest(a["line"], b["line"]).alias("last"),
+                        F.when(b.isNotNull(), F.xxhash64(run["name"], b["name"])).alias("name"))
+
+    rows = rows.withColumn("short", F.transform(lines, short)).drop("levels")
+    return rows.withColumn(f"runs{way}", F.transform("short", complete)).drop("short")
 
 
 def line_runs(docs: DataFrame, min_words: int) -> DataFrame:
-    """``(doc_id, line, last, name)``: from each line with a word, the run that has to be repeated.
+    """``(doc_id, line, last, name)``: the shortest runs of ``min_words`` words that begin or end at each line.
 
-    It is the shortest of 1, 2, 4, ... lines (lines without a word aside) with ``min_words`` words.
-    line and last are line numbers from 0.
+    Lines without a word are passed over.  line and last are line numbers from 0.  Runs that begin
+    at a line and those that end there are named apart; together they cover a repeated passage from
+    its first line to its last.
     """
     lines = F.transform(F.split("text", "\n", -1), lambda x, i: F.struct(
         i.alias("line"), F.xxhash64(x).alias("name"), F.regexp_count(x, F.lit(WORD)).alias("words")))
-    runs = docs.select(F.col("doc_id").cast("long"), F.filter(lines, lambda x: x.words > 0).alias("level")).where(F.size("level") > 0)
-    runs = runs.select("doc_id", F.transform("level", lambda x: F.struct(
-        x.line.alias("line"), x.line.alias("last"), x["name"].alias("name"), x.words.alias("words"))).alias("level"))
-    levels, by = ["level"], 1
-    while by < min_words:
-        runs = runs.withColumn(f"level{by}", _doubled(levels[-1], by, lambda a, b: F.when(
-            a.isNotNull() & b.isNotNull(), F.struct(a.line.alias("line"), b["last"].alias("last"), F.xxhash64(a["name"], b["name"]).alias("name"),
-                                                    (a.words + b.words).alias("words")))))
-        levels.append(f"level{by}")
-        by *= 2
-    first = F.coalesce(*(F.when(F.col("run")[name]["words"] >= min_words, F.col("run")[name]) for name in levels))
-    return (runs.select("doc_id", F.explode(F.arrays_zip(*levels)).alias("run")).select("doc_id", first.alias("run"))
-            .where("run is not null").select("doc_id", "run.line", "run.last", "run.name"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.filter(lines, lambda x: x["words"] > 0).alias("lines")).where(F.size("lines") > 0)
+    rows = _shortest_runs(rows.withColumn("upward", F.reverse("lines")), "lines", min_words, 0)
+    rows = _shortest_runs(rows, "upward", min_words, 1)
+    # A single line is the same run in both ways.
+    runs = F.concat("runs0", F.filter("runs1", lambda r: r["line"] < r["last"]))
+    return rows.select("doc_id", F.explode(runs).alias("run")).where("run.name is not null").select("doc_id", "run.line", "run.last", "run.name")
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 25) -> DataFrame:

@@ -3,9 +3,10 @@
 Each document gets counts (words, symbols, repeated lines and words) and from them some rates.  A
 fixed base rule rejects texts that are too short or repeat themselves.  Above that, a document is
 rejected when one of its rates lies above the cutoff for its language.  Cutoffs come from labelled
-documents held out for the purpose: a cutoff is allowed only if an exact binomial bound shows that
+documents held out for the purpose: a cutoff is allowed only if an exact binomial test shows that
 it rejects at most a set share of good documents, at a confidence that holds for all rates, cutoffs
-and languages together.  Where the labels cannot show that, the rate rejects nothing.
+and languages together.  Of the allowed ones, the most useful is taken.  Where the labels cannot
+show that a cutoff is safe, or none is of use, the rate rejects nothing.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 
 # Cutoffs that are tried for every rate.
-CUTOFFS = [round(0.01 * 1.25**i, 5) for i in range(21)]
+CUTOFFS = [round(0.002 * 1.25**i, 5) for i in range(28)]
+# Bad documents that a cutoff must reject for each good one.
+WORTH = 10
 RATES = ("symbol_rate", "capital_rate", "dup_line_rate", "repeat_rate", "flagged_rate")
 
 _bytes = np.arange(256)
@@ -112,41 +115,42 @@ def offensive_words(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000,
     return [r["code"] % 2**64 for r in marks.orderBy(F.desc("bad"), "code").limit(most).collect()]
 
 
-def false_rejection_bound(rejected: int, n: int, risk: float) -> float:
-    """Exact upper confidence bound of a binomial share: ``rejected`` of ``n``, wrong with probability ``risk``."""
-    if rejected >= n:
+def chance_of_so_few(rejected: int, n: int, share: float) -> float:
+    """Exact probability of at most ``rejected`` rejections among ``n`` documents if ``share`` of all are rejected."""
+    if rejected >= share * n:
         return 1.0
-    low, high = rejected / n, 1.0
-    for _ in range(50):
-        p = (low + high) / 2
-        logs = [math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) + k * math.log(p) + (n - k) * math.log1p(-p)
-                for k in range(max(0, rejected - 400), rejected + 1)] if p < 1 else [-math.inf]
-        low, high = (p, high) if sum(map(math.exp, logs)) > risk else (low, p)
-    return high
+    top = (math.lgamma(n + 1) - math.lgamma(rejected + 1) - math.lgamma(n - rejected + 1)
+           + rejected * math.log(share) + (n - rejected) * math.log1p(-share))
+    # Terms further down than twelve standard deviations vanish in rounding.
+    k = np.arange(rejected, max(0, rejected - 100 - int(12 * math.sqrt(n * share))), -1, dtype=float)
+    return math.exp(top) * (1 + np.exp(np.cumsum(np.log(k * (1 - share) / ((n - k + 1) * share)))).sum())
 
 
 def controlled_cutoffs(statistics: DataFrame, labels: DataFrame, max_false: float = 0.01, risk: float = 0.05) -> DataFrame:
-    """``(stratum, rate, cutoff)``: the lowest cutoff of each rate and stratum that is shown to be safe.
+    """``(stratum, rate, cutoff)``: the most useful cutoff of each rate and stratum that is shown to be safe.
 
-    Good documents are those labelled as of quality and not toxic.  The labels must not have taught
-    the offensive words.  The risk is shared out evenly over all strata, rates and cutoffs.
+    Good documents are those labelled as of quality and not toxic; those in ``labels`` must not have
+    taught the offensive words.  The risk is shared out evenly over all strata and rates.  Cutoffs
+    are tested from the largest down to the first that fails, which needs no further share of it.
     """
-    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("long")).distinct()
-    held = statistics.where(~base_failed()).join(good, "doc_id")
-    tests = held.select("stratum", F.explode(F.array(*(F.struct(F.lit(r).alias("rate"), F.col(r).alias("value")) for r in RATES))).alias("x"))
-    above = [F.sum((F.col("x.value") > c).cast("long")).alias(f"c{i}") for i, c in enumerate(CUTOFFS)]
-    rows = tests.groupBy("stratum", "x.rate").agg(F.count("*").alias("n"), *above).collect()
-    share = risk / max(1, len(rows) * len(CUTOFFS))
+    known = labels.where("doc_id is not null and (quality is not null or toxic = 1)").groupBy(F.col("doc_id").cast("long")).agg(
+        F.min((F.coalesce("quality", F.lit(0)) == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
+    held = statistics.where(~base_failed()).join(known, "doc_id")
+    tests = held.select("stratum", "good", F.explode(F.array(*(F.struct(F.lit(r).alias("rate"), F.col(r).alias("value")) for r in RATES))).alias("x"))
+    above = [F.count_if((F.col("x.value") > c) & (F.col("good") == good)).alias(f"{name}{i}")
+             for i, c in enumerate(CUTOFFS) for name, good in (("good", True), ("bad", False))]
+    rows = tests.groupBy("stratum", "x.rate").agg(F.count_if("good").alias("n"), *above).collect()
     found = []
     for r in rows:
-        # A larger cutoff rejects no more, so the search ends at the first one that fails.
-        safe = None
+        best = 0
         for i in reversed(range(len(CUTOFFS))):
-            if false_rejection_bound(r[f"c{i}"], r["n"], share) > max_false:
+            if chance_of_so_few(r[f"good{i}"], r["n"], max_false) > risk / len(rows):
                 break
-            safe = CUTOFFS[i]
-        if safe is not None:
-            found.append((r["stratum"], r["rate"], safe))
+            worth = r[f"bad{i}"] - WORTH * r[f"good{i}"]
+            if worth > 0 and worth >= best:
+                best, cutoff = worth, CUTOFFS[i]
+        if best:
+            found.append((r["stratum"], r["rate"], cutoff))
     return statistics.sparkSession.createDataFrame(found, "stratum string, rate string, cutoff double")
 
 
@@ -160,10 +164,10 @@ def judge(docs: DataFrame, labels: DataFrame, max_false: float = 0.01, risk: flo
     Null texts count as empty, and a null language is a stratum of its own.  Labels may be missing
     or null; without enough of them only the base rule rejects.
     """
-    # One half of the labels teaches the offensive words, the other is held out for the cutoffs.
-    half = F.pmod(F.xxhash64(F.col("doc_id").cast("long"), F.lit("half")), F.lit(2))
-    statistics = stored(text_statistics(docs, offensive_words(docs, labels.where(half == 0))), "text-statistics")
-    cutoffs = controlled_cutoffs(statistics, labels.where(half == 1), max_false, risk).groupBy("stratum").pivot("rate", list(RATES)).agg(F.first("cutoff"))
+    # Toxic documents and a quarter of the others teach the offensive words; the cutoffs are tested on good ones of the rest.
+    teaches = F.pmod(F.xxhash64(F.col("doc_id").cast("long"), F.lit("part")), F.lit(4)) == 0
+    statistics = stored(text_statistics(docs, offensive_words(docs, labels.where(teaches | (F.col("toxic") == 1)))), "text-statistics")
+    cutoffs = controlled_cutoffs(statistics, labels.where(~teaches), max_false, risk).groupBy("stratum").pivot("rate", list(RATES)).agg(F.first("cutoff"))
     cutoffs = cutoffs.select(F.col("stratum").alias("of"), *(F.col(r).alias(f"max_{r}") for r in RATES))
     exceeded = [F.coalesce(F.col(r) > F.col(f"max_{r}"), F.lit(False)) for r in RATES]
     rejected = exceeded[0]
