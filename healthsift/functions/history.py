@@ -106,12 +106,13 @@ def day_sessions(days: Column) -> Column:
     )
 
 
+def days_with_sessions(day_info: Column) -> Column:
+    return F.filter(day_info, lambda x: ~falsy_json(x["sessions"]))
+
+
 def day_fingerprints(day_info: Column) -> Column:
     """MD5 of the day key followed by its sessions' JSON, for each day with sessions."""
-    return F.transform(
-        F.filter(day_info, lambda x: ~falsy_json(x["sessions"])),
-        lambda x: F.md5(F.concat(x["key"], x["sessions"])),
-    )
+    return F.transform(days_with_sessions(day_info), lambda x: F.md5(F.concat(x["key"], x["sessions"])))
 
 
 def current_session(section: Column) -> tuple[list[Column], Column, Column]:

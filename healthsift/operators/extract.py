@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from healthsift.functions import dates
 from healthsift.functions.history import (
-    anchor_checksum, anchor_day, current_session, day_errors, day_fingerprints, day_sessions, history_chain,
-    session_days, window_history,
+    anchor_checksum, anchor_day, current_session, day_errors, day_fingerprints, day_sessions, days_with_sessions,
+    history_chain, session_days, window_history,
 )
 from healthsift.functions.payload import (
     ADDONS_KEY, APP_INFO_KEY, CURRENT_SESSION_KEY, SYSINFO_KEY,
@@ -69,7 +69,7 @@ def _ping(field: str, as_of) -> tuple[Column, Column]:
     return code, error
 
 
-# ---------------------------------------------------------------- flat (P1)
+# ---------------------------------------------------------------- flat
 
 def _flat_stage(raw: DataFrame, as_of, id_col: str, payload_col: str) -> DataFrame:
     d = _parse(raw, id_col, payload_col)
@@ -162,7 +162,7 @@ def flatten_reports(raw: DataFrame, as_of, id_col: str = "id", payload_col: str
     return fence(out).select(*FLAT_COLUMNS)
 
 
-# --------------------------------------------------------------- dedup (P2)
+# --------------------------------------------------------------- dedup
 
 def _dedup_stage(raw: DataFrame, start_date, as_of, id_col: str, payload_col: str,
                  lookback_days: int = 180) -> DataFrame:
@@ -231,7 +231,7 @@ def dedup_metadata(raw: DataFrame, start_date, as_of, id_col: str = "id", payloa
     return fence(out).select(*DEDUP_COLUMNS)
 
 
-# --------------------------------------------------------------- chain (P3)
+# --------------------------------------------------------------- chain
 
 def _chain_stage(raw: DataFrame, start_date, as_of, id_col: str, payload_col: str,
                  lookback_days: int = 180) -> DataFrame:
@@ -305,9 +305,9 @@ def chain_metadata(raw: DataFrame, start_date, as_of, id_col: str = "id", payloa
     return fence(out).select(*CHAIN_COLUMNS)
 
 
-# -------------------------------------------------------------- hashes (P4)
+# -------------------------------------------------------------- hashes
 
-def _hash_stage(raw: DataFrame, id_col: str, payload_col: str) -> DataFrame:
+def _hash_stage(raw: DataFrame, id_col: str, payload_col: str, with_days: bool = False) -> DataFrame:
     d = _parse(raw, id_col, payload_col)
     doc = F.col("doc")
     d = d.withColumn("version_seen", get(doc, "$.version", "int"))
@@ -342,6 +342,7 @@ def _hash_stage(raw: DataFrame, id_col: str, payload_col: str) -> DataFrame:
         F.size(F.col("fingerprints")).alias("ndays_with_session_data"),
         get(doc, "$.geoCountry", "string").alias("country"),
         *[v.cast("int").alias(c) for v, c in zip(session_values, SESSION_COLUMNS)],
+        *([days_with_sessions(info).alias("session_days")] if with_days else []),
     ))
 
 
@@ -365,6 +366,13 @@ def day_hashes(raw: DataFrame, id_col: str = "id", payload_col: str = "val") ->
     return out.select(*DAY_HASH_COLUMNS)
 
 
+def fingerprinted_days(raw: DataFrame, id_col: str = "id", payload_col: str = "val") -> DataFrame:
+    """``(id, checksum, day, sessions)``: the rows of ``day_hashes`` with the day and sessions behind each checksum."""
+    s = _hash_stage(raw, id_col, payload_col, with_days=True).where(F.col("error").isNull() & F.col("is_v2"))
+    rows = s.select("id", F.explode(F.arrays_zip("fingerprints", "session_days")).alias("d"))
+    return rows.select("id", F.col("d.fingerprints").alias("checksum"), F.col("d.session_days.key").alias("day"), "d.session_days.sessions")
+
+
 # ------------------------------------------------------------ diagnostics
 
 def extraction_log(raw: DataFrame, profile: str, *, as_of=None, start_date=None,

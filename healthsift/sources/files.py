@@ -63,3 +63,8 @@ def read_sequence_file(spark: SparkSession, path: str) -> DataFrame:
 def write_sequence_file(df: DataFrame, path: str) -> None:
     """Write ``(id, val)`` rows as ``<Text, Text>`` SequenceFiles."""
     df.select("id", "val").rdd.map(tuple).saveAsSequenceFile(path)
+
+
+def convert_sequence_files(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Convert an archive of SequenceFiles to Parquet once, so that later jobs read columns instead of records."""
+    return materialize(read_sequence_file(spark, source), target)

@@ -57,3 +57,11 @@ def test_sequence_file_round_trip(spark):
     path = tempfile.mkdtemp(prefix="seq-") + "/out"
     files.write_sequence_file(df, path)
     assert sorted(map(tuple, files.read_sequence_file(spark, path).collect())) == [("k1", '{"version":2}'), ("k2", "")]
+
+
+def test_converted_archive_keeps_every_record(spark):
+    rows = [("k1", "tab\tand\nbreak"), ("k1", "tab\tand\nbreak"), ("k2", ""), ("ü", " 😀 ")]
+    path = tempfile.mkdtemp(prefix="seq-")
+    files.write_sequence_file(spark.createDataFrame(rows, "id string, val string"), f"{path}/archive")
+    back = files.convert_sequence_files(spark, f"{path}/archive", f"{path}/pairs")
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
