@@ -77,11 +77,15 @@ def find_orphans(hashes: DataFrame, key: str = "checksum") -> DataFrame:
 
 
 def orphan_winners(hashes: DataFrame, key: str = "checksum") -> DataFrame:
-    """For each orphan, the reports that beat it and in how many fingerprints."""
+    """For each orphan, the reports that beat it and in how many fingerprints.
+
+    An orphan has one losing row per fingerprint, so rows are counted: a
+    distinct count would keep the join's partitioning and with it hot keys whole.
+    """
     losers = loser_rows(hashes, key).select(key, F.col("id").alias("orphan_id"))
     heads = _stored(fingerprint_heads(hashes, key).select(key, F.col("id").alias("winner_id")), "fingerprint_heads")
     return losers.join(heads, key).groupBy("orphan_id", "winner_id").agg(
-        F.countDistinct(key).alias("shared"))
+        F.count(F.lit(1)).alias("shared"))
 
 
 def _real_day(ping: str) -> Column:

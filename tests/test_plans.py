@@ -1,7 +1,11 @@
-"""Plan checks: no Python in the hot path, one parse per report, pushed filters."""
+"""Plan checks: no Python in the hot path, one parse per report, pushed filters, hot keys split."""
 
-from healthsift.operators import filters, selection
+import pytest
+from pyspark.sql import functions as F
+
+from healthsift.operators import filters, orphans, selection
 from healthsift.operators.extract import chain_metadata, day_hashes, dedup_metadata, flatten_reports
+from healthsift.schemas import DAY_HASH_COLUMNS
 
 
 def _plan(df):
@@ -37,3 +41,25 @@ def test_chain_heads_limit_runs_before_the_shuffle(spark, data_dir):
     heads.collect()
     plan = heads._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("job", [orphans.linkable_rows, orphans.orphan_winners, orphans.orphan_lags])
+def test_joins_split_a_hot_fingerprint(spark, tmp_path, job):
+    """Half of all rows share one fingerprint; without broadcasts, their join is spread over several tasks."""
+    i = F.col("id")
+    columns = {"checksum": F.when(i % 2 == 0, "hot").otherwise(F.md5((i / 4).cast("int").cast("string"))), "thisping": F.lit("2014-03-20"),
+               "ndays_with_session_data": (i % 50).cast("int"), "total_time": (i % 7).cast("int"), "id": F.sha1(i.cast("string"))}
+    rows = spark.range(0, 40_000, 1, 8).select(*(columns.get(c, F.lit(None).cast("string")).alias(c) for c in DAY_HASH_COLUMNS))
+    rows.write.parquet(f"{tmp_path}/hashes")
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}
+    before = {name: spark.conf.get(name, None) for name in conf}
+    try:
+        for name, value in conf.items():
+            spark.conf.set(name, value)
+        df = job(spark.read.parquet(f"{tmp_path}/hashes"))
+        assert df.collect()
+        assert "skew=true" in _plan(df)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value) if value is not None else spark.conf.unset(name)
