@@ -1,13 +1,13 @@
 """Language-model scores from a hierarchical Pitman-Yor model.
 
-The most frequent words are dishes of their own; all others share one dish, and a restaurant behind
-it tells them apart.  Every frequent word is a context: a restaurant that seats the words that follow
-it.  Customers sit down by the Chinese restaurant process, and each new table sends a customer to
-the parent restaurant that all contexts share.  Gibbs sweeps seat everyone anew; predictive
-probabilities are averaged over the sweeps.
-
-The word counts are a distributed table.  Only what has a fixed largest size is sent to all tasks:
-the averaged probabilities, CLASSES by CLASSES, and the counts of the HELD most frequent words.
+Every word is a context: a restaurant that seats the words that follow it.  Customers sit down by the
+Chinese restaurant process, and each new table sends a customer to the parent restaurant that all
+contexts share.  Gibbs sweeps seat everyone anew; tables and the parent's probabilities are averaged
+over the sweeps.
+
+Pairs of neighbouring words, contexts and words are distributed tables.  A pair that occurs once has
+one table in every sweep, so only repeated pairs are seated again.  Only what has a fixed largest size
+is sent to all tasks: the most frequent words and pairs; the others are joined.
 """
 
 from __future__ import annotations
@@ -17,16 +17,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthsift.llm.tables import documents, stored
-from healthsift.llm.words import Step, mix, steps
-
-# Dishes: 0 is the end of a text (as a context, its start), 1 stands for all less frequent words.
-CLASSES = 1024
-OTHER = 1
-HELD = 500_000
+from healthsift.llm.words import BASE, Step, mix, steps
+
+# Code of the end of a text; as a context, its start.
+END = 0
+# Most frequent words and pairs that every task holds.
+HELD, HELD_PAIRS = 500_000, 2_000_000
+# Largest table that a join sends to all executors.
+SENT_ROWS = 1_000_000
 BURN_IN, SAMPLES = 3, 5
 STRENGTH = 1.0
 # Customers that are seated one by one; later ones sit down in ever larger parties.
@@ -38,152 +40,209 @@ FOLD = np.where((_bytes >= 65) & (_bytes <= 90), _bytes + 32, _bytes).astype(np.
 
 @dataclass
 class Model:
-    """frequent: sorted codes of the words with a class, and their classes; held: sorted codes of the
-    HELD most frequent words, and their counts; log_class: log10 probability of a class after
-    another; end: training texts; tokens, words: all and distinct training tokens; other_tokens,
-    other_words: those without a class; discount: of the restaurant behind the shared dish."""
+    """held, counts: sorted codes of the most frequent words, and their counts; pairs, log_pairs: sorted
+    codes of the most frequent pairs, and the log10 probability of their second word after the first;
+    end: training texts; tokens, words: all and distinct training tokens."""
 
-    frequent: np.ndarray
-    classes: np.ndarray
     held: np.ndarray
     counts: np.ndarray
-    log_class: np.ndarray
+    pairs: np.ndarray
+    log_pairs: np.ndarray
     end: int
     tokens: int
     words: int
-    other_tokens: int
-    other_words: int
-    discount: float
 
     def base(self, count: np.ndarray) -> np.ndarray:
         return np.log10((count + 0.5) / (self.tokens + 0.5 * (self.words + 1)))
 
-    def other(self, count: np.ndarray) -> np.ndarray:
-        """log10 probability of a word behind the shared dish; a new table there serves a new word."""
-        new = STRENGTH + self.discount * self.other_words
-        return np.log10(np.where(count > 0, count - self.discount, new) / (STRENGTH + self.other_tokens))
-
 
-def looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: int) -> np.ndarray:
+def looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
     if not len(keys):
-        return np.full(len(wanted), default, np.int64)
+        return np.full(len(wanted), default, values.dtype)
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return np.where(keys[at] == wanted, values[at], default)
 
 
 def discount(ones: int, twos: int) -> float:
-    """The usual estimate from the words that occur once and twice."""
+    """The usual estimate from the pairs that occur once and twice."""
     return min(0.95, max(0.05, ones / (ones + 2 * twos))) if ones else 0.5
 
 
-def seated(customers: np.ndarray, pull: np.ndarray, d: float, rng: np.random.Generator) -> np.ndarray:
-    """Tables of each dish after its customers have sat down; ``pull`` is the weight of a new table."""
+def pair_codes(before: np.ndarray, code: np.ndarray) -> np.ndarray:
+    return mix(before * BASE + code)
+
+
+def seated(customers: np.ndarray, pull: np.ndarray, d: float, key: np.ndarray) -> np.ndarray:
+    """Tables of each dish after its customers have sat down; ``pull`` is the weight of a new table.
+
+    Chance depends on ``key`` and the customer's number alone, so a repeated run seats everyone alike.
+    """
     tables = np.minimum(customers, 1).astype(np.float64)
     order = np.argsort(-customers, kind="stable")
     sizes, done = -customers[order], 1
     while (n := np.searchsorted(sizes, -done, "left")) > 0:
         at = order[:n]
         party = np.minimum(customers[at] - done, 1 if done < ONE_BY_ONE else done // 8)
-        weight = pull[at]
-        tables[at] += rng.binomial(party, weight / (weight + done - d * np.minimum(tables[at], done)))
+        chance = pull[at] / (pull[at] + done - d * np.minimum(tables[at], done))
+        of = np.repeat(np.arange(n), party)
+        number = np.arange(len(of)) - np.repeat(np.cumsum(party) - party, party) + done
+        drawn = (mix(key[at][of] + number.astype(np.uint64) * BASE) >> np.uint64(11)) * 2.0 ** -53
+        tables[at] += np.bincount(of, drawn < chance[of], n)
         done += 1 if done < ONE_BY_ONE else done // 8
     return tables
 
 
-def class_probabilities(context: np.ndarray, dish: np.ndarray, count: np.ndarray, size: int, seed: int = 1) -> np.ndarray:
-    """Predictive probability of each dish in each context, averaged over Gibbs sweeps."""
-    rng = np.random.Generator(np.random.PCG64(seed))
-    d = discount(int((count == 1).sum()), int((count == 2).sum()))
-    total = np.bincount(context, count, size)
-    parent, tables = np.full(size, 1 / size), np.ones(len(count))
-    mean = np.zeros((size, size))
-    for sweep in range(BURN_IN + SAMPLES):
-        open_tables = np.bincount(context, tables, size)
-        tables = seated(count, (STRENGTH + d * open_tables[context]) * parent[dish], d, rng)
-        sent = np.bincount(dish, tables, size).astype(np.int64)
-        upper = seated(sent, np.full(size, (STRENGTH + d * size) / size), d, rng)
-        parent = (sent - d * upper + (STRENGTH + d * upper.sum()) / size) / (STRENGTH + sent.sum())
-        if sweep >= BURN_IN:
-            open_tables = np.bincount(context, tables, size)
-            mean += ((STRENGTH + d * open_tables) / (STRENGTH + total))[:, None] * parent
-            mean[context, dish] += (count - d * tables) / (STRENGTH + total[context])
-    return mean / SAMPLES
+def _columns(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    return [batch.column(batch.schema.get_field_index(c)).to_numpy(zero_copy_only=False) for c in names]
+
+
+def _size_hint(rows: int) -> str:
+    return "broadcast" if rows <= SENT_ROWS else "merge"
+
 
+def _seat_pairs(d: float, sweep: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, code, n, pull, summed = _columns(batch, "before", "code", "n", "pull", "summed")
+            key = mix(pair_codes(before.view(np.uint64), code.view(np.uint64)) + np.uint64(sweep))
+            tables = seated(n, pull, d, key).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (before, code, n, tables, summed + (tables if sweep >= BURN_IN else 0)))],
+                                             ["before", "code", "n", "tables", "summed"])
+    return run
 
-def _classes(s: Step, frequent: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class of each word and of the one before it, and the class of each text's last word."""
-    own = looked_up(frequent, classes, s.code, OTHER)
-    before = np.r_[0, own[:-1]] if len(own) else own
-    before[s.first[:-1][s.counts > 0]] = 0
-    last = np.where(s.counts > 0, np.r_[own, 0][np.maximum(s.first[1:], 1) - 1], 0)
-    return own, before, last
 
+def _seat_parent(d: float, pull: float, sweep: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            code, sent = _columns(batch, "code", "sent")
+            upper = seated(sent, np.full(len(sent), pull), d, mix(code.view(np.uint64) + np.uint64(sweep))).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (code, sent, upper))], ["code", "sent", "upper"])
+    return run
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def pair_probabilities(pairs: DataFrame, contexts: DataFrame, words: DataFrame) -> DataFrame:
+    """``(before, code, n, p)``: predictive probability of the second word of every pair after the first.
+
+    pairs: ``(before, code, n)``, with n = 0 for pairs to score that training texts do not have.
+    contexts, words: ``(before, total, singles, repeated)`` and ``(code, singles, repeated)``, where
+    singles and repeated count the pairs that occur once and more often.
+    """
+    ones, twos = pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    d, dishes = discount(ones, twos), words.count()
+    hint = _size_hint(max(dishes, contexts.count()))
+    seats = pairs.where("n > 1").select("before", "code", "n", F.lit(1).cast("long").alias("tables"), F.lit(0).cast("long").alias("summed"))
+    shares, unseen, upper = [], 0.0, dishes
+    for sweep in range(BURN_IN + SAMPLES):
+        sent = words.select("code", F.col("singles").alias("sent")).union(seats.select("code", "tables")).groupBy("code").agg(F.sum("sent").alias("sent"))
+        parent = stored(sent.mapInArrow(_seat_parent(d, (STRENGTH + d * upper) / (dishes + 1), sweep), "code long, sent long, upper long"), "parent-tables")
+        customers, upper = (x or 0 for x in parent.agg(F.sum("sent"), F.sum("upper")).first())
+        new = (STRENGTH + d * upper) / (dishes + 1)
+        share = parent.select("code", ((F.col("sent") - d * F.col("upper") + new) / (STRENGTH + customers)).alias("share"))
+        if sweep >= BURN_IN:
+            shares.append(share)
+            unseen += new / (STRENGTH + customers) / SAMPLES
+        opened = stored(contexts.where("repeated > 0").select("before", F.col("singles").alias("open")).union(seats.select("before", "tables"))
+                        .groupBy("before").agg(F.sum("open").alias("open")), "open-tables")
+        served = share.join(words.where("repeated > 0").select("code").hint(hint), "code", "left_semi")
+        pull = ((STRENGTH + d * F.col("open")) * F.col("share")).alias("pull")
+        seats = stored(seats.join(opened.hint(hint), "before").join(served.hint(hint), "code").select("before", "code", "n", pull, "summed")
+                       .mapInArrow(_seat_pairs(d, sweep), "before long, code long, n long, tables long, summed long"), "seats")
+    share = shares[0]
+    for other in shares[1:]:
+        share = share.union(other)
+    share = stored(share.groupBy("code").agg((F.sum("share") / SAMPLES).alias("share")), "parent-shares")
+    mean = F.col("summed") / SAMPLES
+    opened = stored(contexts.select("before", "total", F.col("singles").cast("double").alias("open"))
+                    .union(seats.select("before", F.lit(0).cast("long"), mean)).groupBy("before").agg(F.sum("total").alias("total"), F.sum("open").alias("open")), "open-tables")
+    every = seats.select("before", "code", "n", mean.alias("tables")).union(pairs.where("n <= 1").select("before", "code", "n", F.col("n").cast("double")))
+
+    def known(name: str, default: float = 0.0) -> Column:
+        return F.coalesce(name, F.lit(default))
+
+    p = (F.col("n") - d * F.col("tables") + (STRENGTH + d * known("open")) * known("share", unseen)) / (STRENGTH + known("total"))
+    return every.join(opened.hint(hint), "before", "left").join(share.hint(hint), "code", "left").select("before", "code", "n", p.alias("p"))
+
+
+def _transitions(s: Step) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every word and end of a text: the code before it, its own, and the number of its text."""
+    code = np.full(len(s.code) + len(s.counts), END, np.uint64)
+    code[np.arange(len(s.code)) + s.text_of_word] = s.code
+    return np.r_[np.array([END], np.uint64), code[:-1]], code, np.repeat(np.arange(len(s.counts)), s.counts + 1)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for s in steps(batches, fold=FOLD):
-        code, n = np.unique(s.code, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(n.astype(np.int64))], ["code", "n"])
+        before, code, owner = _transitions(s)
+        trains = ~_columns(s.rows, "held_out")[0].astype(bool)
+        _, at, of = np.unique(pair_codes(before, code), return_index=True, return_inverse=True)
+        n = np.bincount(of, trains[owner], len(at)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(before[at].view(np.int64)), pa.array(code[at].view(np.int64)), pa.array(n)], ["before", "code", "n"])
 
 
-def train(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of all texts of ``docs``, and the table ``(code, n)`` of its word counts."""
-    texts = docs.select("text")
-    counts = stored(texts.mapInArrow(_count_words, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")), "word-counts")
-    # How many words have each count: few rows, as counts that differ add up.
-    spread = np.array(sorted((r["n"], r["words"]) for r in counts.groupBy("n").agg(F.count("*").alias("words")).collect()), np.int64).reshape(-1, 2)
-    above = np.cumsum(spread[::-1, 1])[::-1]
-    fits = spread[above <= HELD, 0]
-    known = counts.where(F.col("n") >= int(fits[0])).toArrow() if len(fits) else pa.table({"code": [], "n": []})
-    code, n = (known.column(c).to_numpy().astype(np.int64) for c in ("code", "n"))
-    code = code.view(np.uint64)
-    top = np.lexsort((code, -n))[:CLASSES - 2]
-    frequent = np.sort(code[top])
-    classes = np.arange(2, len(frequent) + 2)
-    size = len(frequent) + 2
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(size * size, np.int64)
-        for s in steps(batches, fold=FOLD):
-            own, before, last = _classes(s, frequent, classes)
-            seen += np.bincount(before * size + own, minlength=size * size) + np.bincount(last * size, minlength=size * size)
-        at = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], ["pair", "n"])
+def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        before, code, n, p = _columns(batch, "before", "code", "n", "p")
+        pair = pair_codes(before.view(np.uint64), code.view(np.uint64)).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n), pa.array(np.log10(p))], ["code", "n", "value"])
+
 
-    found = texts.mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).orderBy("pair").toArrow()
-    pair, often = (found.column(c).to_numpy().astype(np.int64) for c in ("pair", "n"))
-    ends = int(often[pair % size == 0].sum())
-    tokens, words = int((spread[:, 0] * spread[:, 1]).sum()), int(spread[:, 1].sum())
-    rare = dict(map(tuple, spread.tolist()))
-    order = np.argsort(code)
-    return Model(frequent, classes, code[order], n[order], np.log10(class_probabilities(pair // size, pair % size, often, size)), ends,
-                 tokens + ends, words + (ends > 0), tokens - int(n[top].sum()), words - len(top), discount(rare.get(1, 0), rare.get(2, 0))), counts
+def _most_frequent(table: DataFrame, spread: np.ndarray, most: int, value: str) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted codes of at most ``most`` rows with the highest n, and their ``value``; spread: rows by n."""
+    fits = spread[np.cumsum(spread[::-1, 1])[::-1] <= most, 0]
+    rows = table.where(F.col("n") >= int(fits[0]) if len(fits) else F.lit(False)).select("code", value).toArrow()
+    code, values = (rows.column(c).to_numpy() for c in ("code", value))
+    order = np.argsort(code.view(np.uint64))
+    return code.view(np.uint64)[order], values[order]
 
 
-def scores(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
-    """``(doc_id, held_out, n_tokens, n_known, base_score, score)`` of ``docs (doc_id, text, held_out)``.
+def _spread(table: DataFrame) -> np.ndarray:
+    """How many rows have each n: few rows, as counts that differ add up."""
+    return np.array(sorted((r["n"], r["rows"]) for r in table.groupBy("n").agg(F.count("*").alias("rows")).collect()), np.int64).reshape(-1, 2)
 
-    Words that the model does not hold are summed up after a join with ``counts``.
+
+def train(docs: DataFrame) -> tuple[Model, DataFrame]:
+    """The model of the texts of ``docs (text, held_out)`` that are not held out, and the table
+    ``(code, n, value)`` of its words with their counts and of all pairs in ``docs`` with their log10 probability."""
+    pairs = stored(docs.select("text", "held_out").mapInArrow(_count_pairs, "before long, code long, n long")
+                   .groupBy("before", "code").agg(F.sum("n").alias("n")), "pair-counts")
+    counted = [F.sum("n").alias("total"), F.count_if(F.col("n") == 1).alias("singles"), F.count_if(F.col("n") > 1).alias("repeated")]
+    contexts, words = (stored(pairs.where("n > 0").groupBy(c).agg(*counted), f"{c}-counts") for c in ("before", "code"))
+    scored = stored(pair_probabilities(pairs, contexts, words).mapInArrow(_coded, "code long, n long, value double"), "pair-scores")
+    counts = words.select("code", F.col("total").alias("n"))
+    spread = _spread(counts)
+    end = counts.where(F.col("code") == END).first()
+    model = Model(*_most_frequent(counts, spread, HELD, "n"), *_most_frequent(scored, _spread(scored), HELD_PAIRS, "value"),
+                  end["n"] if end else 0, int((spread[:, 0] * spread[:, 1]).sum()), int(spread[:, 1].sum()))
+    return model, counts.select("code", "n", F.lit(None).cast("double").alias("value")).union(scored.select("code", F.lit(None).cast("long"), "value"))
+
+
+def scores(docs: DataFrame, model: Model, table: DataFrame) -> DataFrame:
+    """``(row, held_out, n_tokens, n_known, base_score, score)`` of ``docs (row, text, held_out)``.
+
+    Words and pairs that the model does not hold are summed up after a join with ``table``.
     """
-    spark = docs.sparkSession
-    held = spark.sparkContext.broadcast(model)
+    held = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = held.value
         for s in steps(batches, fold=FOLD):
             texts, owner = len(s.counts), s.text_of_word
-            own, before, last = _classes(s, m.frequent, m.classes)
             words, of = np.unique(s.code, return_inverse=True)
             count = looked_up(m.held, m.counts, words, 0)
             apart = (count == 0)[of]
-            value = m.log_class[before, own] + np.where((own == OTHER) & ~apart, m.other(count)[of], 0)
-            total = np.bincount(owner, value, texts) + m.log_class[last, 0]
             base = np.bincount(owner, np.where(apart, 0, m.base(count)[of]), texts) + m.base(np.array(m.end))
             known = np.bincount(owner[~apart], minlength=texts) + (m.end > 0)
-            # Words to look up: once for each text.
-            key = np.sort(owner[apart] * len(words) + of[apart]) if len(words) else np.zeros(0, np.int64)
+            before, after, text = _transitions(s)
+            pairs, of_pair = np.unique(pair_codes(before, after), return_inverse=True)
+            value = looked_up(m.pairs, m.log_pairs, pairs, np.nan)[of_pair]
+            missing = np.isnan(value)
+            total = np.bincount(text, np.where(missing, 0, value), texts)
+            # Words and pairs to look up: once for each text.
+            codes = np.r_[words, pairs]
+            key = np.sort(np.r_[owner[apart] * len(codes) + of[apart], text[missing] * len(codes) + len(words) + of_pair[missing]])
             begin = np.flatnonzero(np.diff(key, prepend=-1))
             often, key = np.diff(np.r_[begin, len(key)]), key[begin]
-            row, code = key // max(1, len(words)), words[key % max(1, len(words))] if len(words) else words
+            row, code = key // len(codes), codes[key % len(codes)]
             place = mix(np.arange(texts, dtype=np.uint64) + s.code[:1].sum())
             rows = np.r_[np.arange(texts), row]
             zero = np.zeros(len(row))
@@ -196,13 +255,13 @@ def scores(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     found = docs.select("row", "text", "held_out").mapInArrow(
         score, "row long, held_out boolean, code long, often long, n_tokens long, n_known long, base_score double, score double")
     seen = F.coalesce("n", F.lit(0))
-    base = F.log10((seen + 0.5) / (model.tokens + 0.5 * (model.words + 1)))
-    new = float(STRENGTH + model.discount * model.other_words)
-    other = F.log10(F.when(seen > 0, seen - model.discount).otherwise(new) / (STRENGTH + model.other_tokens))
-    return found.join(counts.hint("merge"), "code", "left").groupBy("row").agg(
+    # Every pair is in the table, so a row without a value stands for a word.
+    base = F.when(F.col("value").isNull(), F.log10((seen + 0.5) / (model.tokens + 0.5 * (model.words + 1)))).otherwise(0)
+    return found.join(table.hint("merge"), "code", "left").groupBy("row").agg(
         F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + F.when(seen > 0, F.col("often")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base_score") + F.col("often") * base).alias("base_score"), F.sum(F.col("score") + F.col("often") * other).alias("score"))
+        F.sum(F.col("base_score") + F.col("often") * base).alias("base_score"),
+        F.sum(F.col("score") + F.col("often") * F.coalesce("value", F.lit(0.0))).alias("score"))
 
 
 def score_documents(docs: DataFrame, folds: int = 5, held_out_fold: int = 1) -> DataFrame:
@@ -215,8 +274,8 @@ def score_documents(docs: DataFrame, folds: int = 5, held_out_fold: int = 1) ->
     """
     fold = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds)) == held_out_fold, F.lit(False))
     rows = docs.select(F.col("doc_id").cast("long").alias("row"), "text", fold.alias("held_out"))
-    model, counts = train(rows.where(~F.col("held_out")))
-    return scores(rows, model, counts).select(
+    model, table = train(rows)
+    return scores(rows, model, table).select(
         F.col("row").alias("doc_id"), "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
