@@ -9,6 +9,9 @@ runs.
 
 Names are content hashes, so they agree between executors without a global sort; suffixes are
 grouped by name instead of being put in lexicographic order.
+
+Short runs recur by chance, so they count only where many documents share them: such lines are
+boilerplate, whatever stands around them.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from pyspark.sql import functions as F
 from healthsift.llm.tables import documents, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
+# Runs of so many words count as repeated once so many documents hold them.
+SHORT_WORDS, SHORT_DOCUMENTS = 5, 10
 
 
 def _doubled(level: Column, by: int) -> Column:
@@ -27,8 +32,8 @@ def _doubled(level: Column, by: int) -> Column:
         a.isNotNull() & b.isNotNull(), F.struct(F.xxhash64(a["name"], b["name"]).alias("name"), (a["words"] + b["words"]).alias("words"))))
 
 
-def _shortest_runs(rows: DataFrame, lines: str, min_words: int, way: int) -> DataFrame:
-    """Adds to ``rows`` the array ``runs{way}``: from each of ``lines`` on, the shortest run of ``min_words`` words.
+def _shortest_runs(rows: DataFrame, lines: str, min_words: int, way: int, name: str) -> DataFrame:
+    """Adds to ``rows`` the array ``name``: from each of ``lines`` on, the shortest run of ``min_words`` words.
 
     The longest run that is still too short is put together from ever shorter names; one more line
     completes it.
@@ -54,27 +59,44 @@ def _shortest_runs(rows: DataFrame, lines: str, min_words: int, way: int) -> Dat
     def complete(run: Column, i: Column) -> Column:
         a, b = F.get(lines, i), F.get(lines, i + run["n"])
         return F.struct(F.least(a["line"], b["line"]).alias("line"), F.greatest(a["line"], b["line"]).alias("last"),
+                        (run["words"] + b["words"]).alias("words"),
                         F.when(b.isNotNull(), F.xxhash64(run["name"], b["name"])).alias("name"))
 
     rows = rows.withColumn("short", F.transform(lines, short)).drop("levels")
-    return rows.withColumn(f"runs{way}", F.transform("short", complete)).drop("short")
+    return rows.withColumn(name, F.transform("short", complete)).drop("short")
+
+
+def _both_ways(rows: DataFrame, min_words: int, name: str) -> DataFrame:
+    """Adds to ``rows`` the array ``name``: the shortest runs of ``min_words`` words that begin or end at each of its lines."""
+    rows = _shortest_runs(rows, "lines", min_words, 0, "runs0")
+    rows = _shortest_runs(rows, "upward", min_words, 1, "runs1")
+    # A single line is the same run in both ways.
+    runs = F.concat("runs0", F.filter("runs1", lambda r: r["line"] < r["last"]))
+    return rows.withColumn(name, F.filter(runs, lambda r: r["name"].isNotNull())).drop("runs0", "runs1")
 
 
 def line_runs(docs: DataFrame, min_words: int) -> DataFrame:
-    """``(doc_id, line, last, name)``: the shortest runs of ``min_words`` words that begin or end at each line.
+    """``(doc_id, line, last, name, short, fresh)``: the shortest runs of ``min_words`` words that begin or end at each line.
 
     Lines without a word are passed over.  line and last are line numbers from 0.  Runs that begin
     at a line and those that end there are named apart; together they cover a repeated passage from
-    its first line to its last.
+    its first line to its last.  short marks the runs of SHORT_WORDS words that have fewer than
+    ``min_words``, fresh the first of them with its name in a document.
     """
     lines = F.transform(F.split("text", "\n", -1), lambda x, i: F.struct(
         i.alias("line"), F.xxhash64(x).alias("name"), F.regexp_count(x, F.lit(WORD)).alias("words")))
     rows = docs.select(F.col("doc_id").cast("long"), F.filter(lines, lambda x: x["words"] > 0).alias("lines")).where(F.size("lines") > 0)
-    rows = _shortest_runs(rows.withColumn("upward", F.reverse("lines")), "lines", min_words, 0)
-    rows = _shortest_runs(rows, "upward", min_words, 1)
-    # A single line is the same run in both ways.
-    runs = F.concat("runs0", F.filter("runs1", lambda r: r["line"] < r["last"]))
-    return rows.select("doc_id", F.explode(runs).alias("run")).where("run.name is not null").select("doc_id", "run.line", "run.last", "run.name")
+    rows = _both_ways(rows.withColumn("upward", F.reverse("lines")), min_words, "long")
+    rows = _both_ways(rows, SHORT_WORDS, "short")
+    rows = rows.select("doc_id", "long", F.sort_array(F.transform(F.filter("short", lambda r: r["words"] < min_words), lambda r: F.struct(
+        r["name"].alias("name"), r["line"].alias("line"), r["last"].alias("last")))).alias("short"))
+
+    def run(r: Column, short: bool, fresh: Column) -> Column:
+        return F.struct(r["line"].alias("line"), r["last"].alias("last"), r["name"].alias("name"), F.lit(short).alias("short"), fresh.alias("fresh"))
+
+    runs = F.concat(F.transform("long", lambda r: run(r, False, F.lit(False))), F.transform("short", lambda r, i: run(
+        r, True, (i == 0) | (F.get("short", i - 1)["name"] != r["name"]))))
+    return rows.select("doc_id", F.explode(runs).alias("run")).select("doc_id", "run.*")
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 25) -> DataFrame:
@@ -84,7 +106,8 @@ def repeated_lines(docs: DataFrame, min_words: int = 25) -> DataFrame:
     """
     runs = stored(line_runs(docs, min_words), "line-runs")
     place = F.struct("doc_id", "line")
-    first = stored(runs.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "first-runs")
+    names = runs.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.count_if("fresh").alias("documents"), F.max("short").alias("short"))
+    first = stored(names.where((F.col("n") > 1) & (~F.col("short") | (F.col("documents") >= SHORT_DOCUMENTS))).select("name", "first"), "first-runs")
     later = runs.join(first, "name").where(place > F.col("first")).select("doc_id", "line", "last")
     return later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("line", "last")))).alias("removed"))
 
@@ -93,7 +116,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 25) -> DataFrame:
     """``docs`` with every later copy of a repeated run of lines cut out of ``text``.
 
     Adds n_lines and n_removed.  All rows stay, even if no line is left; a null text stays null.
-    Runs of fewer words than ``min_words`` stay.  Rows that repeat a doc_id and text are one
+    Runs of fewer words than ``min_words`` stay, unless they have SHORT_WORDS words and stand in
+    SHORT_DOCUMENTS documents.  Rows that repeat a doc_id and text are one
     document, and rows without a doc_id are left as they are.  Columns of the names added are replaced.
     """
     removed = stored(repeated_lines(docs.where("doc_id is not null"), min_words), "repeated-lines")
