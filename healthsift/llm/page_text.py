@@ -9,6 +9,7 @@ on all pages belongs to the template; the slots that hold most of the text form
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from collections import defaultdict
@@ -112,7 +113,7 @@ class Blocks(HTMLParser):
 class Token:
     """One part of a wrapper: a text under a path, or a group of parts.
 
-    text: what it says on every page, or None for a slot.
+    text: digest of what it says on every page, or None for a slot.
     """
 
     path: str = ""
@@ -176,12 +177,16 @@ def aligned(a: list[Token], b: list[Token]) -> list[Token]:
     return fold_repeats(out)
 
 
+def digest(text: str) -> str:
+    return hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=12).hexdigest()
+
+
 def page_wrapper(html: str) -> list[Token]:
-    return fold_repeats([Token(path, text=text[:200], chars=len(text), linked=links) for path, text, links in Blocks(html).found])
+    return fold_repeats([Token(path, text=digest(text), chars=len(text), linked=links) for path, text, links in Blocks(html).found])
 
 
 def rules(wrapper: list[Token]) -> dict:
-    """``paths`` whose texts belong to the article, and template ``texts`` among them."""
+    """``paths`` whose texts belong to the article, and digests of the template ``texts`` among them."""
     slots: list[Token] = []
     todo = list(wrapper)
     while todo:
@@ -252,7 +257,7 @@ def wrappers(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str, rule: dict) -> str:
     paths, texts = rule["paths"], rule["texts"]
-    return "\n\n".join(text for path, text, _ in Blocks(html).found if path in paths and text[:200] not in texts)
+    return "\n\n".join(text for path, text, _ in Blocks(html).found if path in paths and (not texts or digest(text) not in texts))
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -31,6 +31,13 @@ def test_article_is_found_without_markup(spark):
     assert page_text.extract(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_texts_with_a_common_opening_stay(spark):
+    opening = "the same opening of every report " * 10
+    rows = [(i, f"https://reports.example/{i}", f"<body><div class=text><p>{opening} number {i}</p></div>") for i in range(8)]
+    got = {r["page_id"]: r["text"] for r in page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"{opening} number {i}".replace("  ", " ") for i in range(8)}
+
+
 def test_wrapper_has_optional_and_repeated_parts():
     make = lambda n, note: page_text.page_wrapper(f"<body><h1>{n}</h1>{'<p class=note>!</p>' * note}" + "<h2>a</h2><p>b</p>" * n)
     found = page_text.aligned(make(1, 0), make(3, 1))
