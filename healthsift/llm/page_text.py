@@ -5,6 +5,9 @@ block elements around it.  The streams of a host are aligned one after another i
 regular expression without alternatives: where two streams differ, tokens become optional or
 repeated groups, and where texts differ under the same token, it becomes a slot.  What stays the same
 on all pages belongs to the template; the slots that hold most of the text form the article.
+
+A host can have several templates.  Pages are told apart by their layout, and layouts that lack the
+article's container of a larger one get a rule of their own.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ APART = set("""nav footer aside form menu dialog ad ads advert adverts advertise
 # These are, inside the article.
 HEADERS = {"header"}
 ARTICLE = {"article", "main"}
+# Elements that arrange a page; what lies inside any other belongs to its text.
+LAYOUT = {"html", "body", "div", "section", "article", "main", "center", "table", "tbody", "tr", "td"}
 VOID = {"br", "hr", "img", "input", "link", "meta", "wbr", "area", "base", "col", "embed", "source", "track"}
 CLOSED_BY_SAME = {"li", "dt", "dd", "tr", "td", "th", "option"}
 
@@ -185,14 +190,31 @@ def page_wrapper(html: str) -> list[Token]:
     return fold_repeats([Token(path, text=digest(text), chars=len(text), linked=links) for path, text, links in Blocks(html).found])
 
 
-def rules(wrapper: list[Token]) -> dict:
-    """``paths`` whose texts belong to the article, and digests of the template ``texts`` among them."""
+def _slots(wrapper: list[Token]) -> list[Token]:
     slots: list[Token] = []
     todo = list(wrapper)
     while todo:
         t = todo.pop()
         todo += t.parts
         slots += [t] if t.path else []
+    return slots
+
+
+def layout(wrapper: list[Token]) -> str:
+    """Names the kind of a page: "article" if it marks its article, otherwise a digest of its containers."""
+    paths = {t.path for t in _slots(wrapper) if "!" not in t.path}
+    if any(map(_in_article, paths)):
+        return "article"
+    outer = set()
+    for path in paths:
+        parts = path.split("/")
+        inner = next((i for i, x in enumerate(parts) if x.split(".")[0] not in LAYOUT), len(parts))
+        outer.add("/".join(parts[:inner]))
+    return digest("\n".join(sorted(outer)))
+
+
+def _usable(slots: list[Token]) -> dict[str, int]:
+    """Characters under each path that can belong to the article."""
     total: dict[str, list[int]] = defaultdict(lambda: [0, 0])
     for t in slots:
         total[t.path][0] += t.chars
@@ -200,6 +222,11 @@ def rules(wrapper: list[Token]) -> dict:
     usable = {p: n for p, (n, linked) in total.items() if "!" not in p and (2 * linked <= n or _in_article(p))}
     if any(map(_in_article, usable)):
         usable = {p: n for p, n in usable.items() if _in_article(p)}
+    return usable
+
+
+def _container(usable: dict[str, int]) -> str:
+    """The innermost container of most of the text."""
     whole, container = sum(usable.values()), ""
     while True:
         inner: dict[str, int] = defaultdict(int)
@@ -208,75 +235,107 @@ def rules(wrapper: list[Token]) -> dict:
                 inner[container + p[len(container):].split("/")[0] + "/"] += n
         best = max(inner, key=inner.get, default=None)
         if best is None or inner[best] < ARTICLE_SHARE * whole:
-            break
+            return container
         container = best
-    paths = sorted(p for p in usable if p.startswith(container) or p + "/" == container or _in_article(p))
-    texts = {t.text for t in slots if t.path in usable and not _in_article(t.path) and t.text and t.pages >= TEMPLATE_PAGES and not t.repeated}
-    return {"paths": paths, "texts": sorted(texts)}
+
+
+def _inside(path: str, container: str) -> bool:
+    return path.startswith(container) or path + "/" == container or _in_article(path)
+
+
+def rules(kinds: dict[str, list[Token]]) -> list[dict]:
+    """Rules for the pages of a host, from the wrapper of each layout.  The first that knows a path of a page is the page's own.
+
+    Each has the ``paths`` whose texts belong to the article, and digests of the template ``texts`` among them.
+    """
+    sizes = {kind: _usable(_slots(w)) for kind, w in kinds.items()}
+    groups: list[tuple[str, list[Token]]] = []
+    for kind in sorted(kinds, key=lambda k: (k != "article", -sum(sizes[k].values()), k)):
+        at = next((i for i, (container, _) in enumerate(groups) if kind != "article" and any(_inside(p, container) for p in sizes[kind])), None)
+        if at is None:
+            groups.append((_container(sizes[kind]) if kind != "article" else "article", kinds[kind]))
+        else:
+            groups[at] = groups[at][0], aligned(groups[at][1], kinds[kind])
+    out = []
+    for container, wrapper in groups:
+        slots = _slots(wrapper)
+        usable = _usable(slots)
+        texts = {t.text for t in slots if t.path in usable and not _in_article(t.path) and t.text and t.pages >= TEMPLATE_PAGES and not t.repeated}
+        out.append({"paths": sorted(p for p in usable if _inside(p, container)), "texts": sorted(texts)})
+    return out
 
 
 def _in_article(path: str) -> bool:
     return re.search(r"(^|/)(article|main)\b", path) is not None
 
 
-def _one_wrapper(pages: Iterator[tuple[str, list[Token]]]) -> dict[str, list[Token]]:
-    out: dict[str, list[Token]] = {}
-    for host, wrapper in pages:
-        out[host] = aligned(out[host], wrapper) if host in out else wrapper
+def _one_wrapper(pages: Iterator[tuple[tuple[str, str], list[Token]]]) -> dict[tuple[str, str], list[Token]]:
+    out: dict[tuple[str, str], list[Token]] = {}
+    for kind, wrapper in pages:
+        out[kind] = aligned(out[kind], wrapper) if kind in out else wrapper
     return out
 
 
-def _frame(wrappers: dict[str, list[Token]]) -> pd.DataFrame:
-    return pd.DataFrame({"host": list(wrappers), "wrapper": [json.dumps([t.packed() for t in w]) for w in wrappers.values()]}, dtype=object)
+def _frame(wrappers: dict[tuple[str, str], list[Token]]) -> pd.DataFrame:
+    return pd.DataFrame({"host": [h for h, _ in wrappers], "layout": [k for _, k in wrappers],
+                         "wrapper": [json.dumps([t.packed() for t in w]) for w in wrappers.values()]}, dtype=object)
+
+
+def _unpacked(wrapper: str) -> list[Token]:
+    return [Token.unpacked(x) for x in json.loads(wrapper)]
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
-    """``(host, wrapper)``: the wrapper of all pages of each host.
+    """``(host, layout, wrapper)``: the wrapper of all pages of each host that have one layout.
 
     Every task first aligns its own pages, then the tasks' wrappers are aligned in two steps, so a
     host with very many pages is spread out as well.
     """
+    schema = "host string, layout string, wrapper string"
+
     def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        done: dict[str, list[Token]] = {}
+        done: dict[tuple[str, str], list[Token]] = {}
         for batch in batches:
-            part = _one_wrapper((h, page_wrapper(x)) for h, x in zip(batch["host"], batch["html"]))
-            for host, wrapper in part.items():
-                done[host] = aligned(done[host], wrapper) if host in done else wrapper
+            part = _one_wrapper(((h, layout(w)), w) for h, w in zip(batch["host"], map(page_wrapper, batch["html"])))
+            for kind, wrapper in part.items():
+                done[kind] = aligned(done[kind], wrapper) if kind in done else wrapper
             if len(done) > 1000:
                 yield _frame(done)
                 done = {}
         yield _frame(done)
 
     def join(group: pd.DataFrame) -> pd.DataFrame:
-        return _frame(_one_wrapper((h, [Token.unpacked(x) for x in json.loads(w)]) for h, w in zip(group["host"], sorted(group["wrapper"]))))
+        return _frame(_one_wrapper(((h, k), _unpacked(w)) for h, k, w in zip(group["host"], group["layout"], sorted(group["wrapper"]))))
 
-    found = pages.mapInPandas(infer, "host string, wrapper string")
-    found = found.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(64)).alias("part")).applyInPandas(join, "host string, wrapper string")
-    return found.groupBy("host").applyInPandas(join, "host string, wrapper string")
+    found = pages.mapInPandas(infer, schema)
+    found = found.groupBy("host", "layout", F.pmod(F.xxhash64("wrapper"), F.lit(64)).alias("part")).applyInPandas(join, schema)
+    return found.groupBy("host", "layout").applyInPandas(join, schema)
 
 
-def main_text(html: str, rule: dict) -> str:
-    paths, texts = rule["paths"], rule["texts"]
-    return "\n\n".join(text for path, text, _ in Blocks(html).found if path in paths and (not texts or digest(text) not in texts))
+def main_text(html: str, host_rules: list[dict]) -> str:
+    found = Blocks(html).found
+    rule = next((r for r in host_rules if any(path in r["paths"] for path, _, _ in found)), None)
+    return "\n\n".join(text for path, text, _ in found if path in rule["paths"] and (not rule["texts"] or digest(text) not in rule["texts"])) if rule else ""
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text, n_chars)`` for every row of ``pages (page_id, url, html)``.
 
     Null pages count as empty and have an empty text.  Pages without a url form a host of their own.
+    Each page is judged by the rule for its own layout.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     rows = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
 
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"host": batch["host"], "rule": [json.dumps(rules([Token.unpacked(x) for x in json.loads(w)])) for w in batch["wrapper"]]}, dtype=object)
+    def judge(group: pd.DataFrame) -> pd.DataFrame:
+        kinds = {k: _unpacked(w) for k, w in zip(group["layout"], group["wrapper"])}
+        return pd.DataFrame({"host": group["host"].iloc[:1], "rule": [json.dumps(rules(kinds))]}, dtype=object)
 
-    found = stored(wrappers(rows.select("host", "html")).mapInPandas(judge, "host string, rule string"), "page-rules")
+    found = stored(wrappers(rows.select("host", "html")).groupBy("host").applyInPandas(judge, "host string, rule string"), "page-rules")
 
     @F.pandas_udf("string")
     def article(html: pd.Series, rule: pd.Series) -> pd.Series:
-        known = {r: {k: set(v) for k, v in json.loads(r).items()} for r in rule.unique()}
+        known = {r: [{k: set(v) for k, v in x.items()} for x in json.loads(r)] for r in rule.unique()}
         return pd.Series([main_text(x, known[r]) for x, r in zip(html, rule)], dtype=object)
 
     return rows.join(found.hint("merge"), "host").select("page_id", "url", article("html", "rule").alias("text")).withColumn(

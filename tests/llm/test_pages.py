@@ -38,6 +38,18 @@ def test_texts_with_a_common_opening_stay(spark):
     assert got == {i: f"{opening} number {i}".replace("  ", " ") for i in range(8)}
 
 
+def test_every_template_of_a_host_has_its_own_rule(spark):
+    def html(i):
+        text = f"<p>Text {i} of this page</p><p>and more {i}</p>"
+        return f"<body><article>{text}</article>" if i < 5 else f"<body><div class=story>{text * 9}</div>" if i < 25 else f"<body><div class=note>{text}</div>"
+
+    for hosts in (range(30), range(5, 30)):
+        for url in ("https://site.example/", None):
+            rows = [(i, url, html(i)) for i in hosts]
+            got = {r["page_id"]: r["text"] for r in page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+            assert got == {i: "\n\n".join([f"Text {i} of this page", f"and more {i}"] * (9 if 5 <= i < 25 else 1)) for i in hosts}
+
+
 def test_wrapper_has_optional_and_repeated_parts():
     make = lambda n, note: page_text.page_wrapper(f"<body><h1>{n}</h1>{'<p class=note>!</p>' * note}" + "<h2>a</h2><p>b</p>" * n)
     found = page_text.aligned(make(1, 0), make(3, 1))
