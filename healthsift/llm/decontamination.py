@@ -28,7 +28,10 @@ BLOCK = 8
 ANSWER_SHARE = 0.2
 GRAM = 3
 # Characters of test items that one index holds; a larger benchmark is searched part by part.
+# An item has at most one posting for two characters, so this bounds the postings as well.
 INDEX_CHARS = 20_000_000
+# Postings that are looked at together.
+CHUNK = 2_000_000
 
 _bytes = np.arange(256)
 CAPITALS = (_bytes >= 65) & (_bytes <= 90)
@@ -40,15 +43,21 @@ FOLD = np.where(CAPITALS, _bytes + 32, _bytes).astype(np.uint8)
 class Index:
     """Scores of test items by word, as shares of the score that each item's own text gets.
 
-    terms: sorted word codes; best: the highest score of each.  blocks: for each block of items, by
-    its first one, the highest score of each word and the scores by word and item.  grams: codes of
+    terms: sorted word codes; best: the highest score of each.  item, score: postings, sorted by word
+    and item.  block, top: for each word and block of items that has it, the block's number and highest
+    score; spans: where the blocks of each word begin; first: where the postings of each block begin.  grams: codes of
     each item's word n-grams, of the question and of the answer.  longest: words of the longest item.
     """
 
     ids: list
     terms: np.ndarray
     best: np.ndarray
-    blocks: dict
+    item: np.ndarray
+    score: np.ndarray
+    block: np.ndarray
+    top: np.ndarray
+    spans: np.ndarray
+    first: np.ndarray
     grams: list[tuple[np.ndarray, np.ndarray]]
     longest: int
 
@@ -71,19 +80,24 @@ def build_index(ids: list, texts: list[str]) -> Index | None:
     scores = idf[term] * often * (K1 + 1) / (often + K1 * (1 - B + B * size[item] / size.mean()))
     scores /= np.bincount(item, scores, len(ids))[item]
     best = np.maximum.reduceat(scores, first[:-1])
-    blocks = {}
-    for b in range(0, len(ids), BLOCK):
-        inside = (item >= b) & (item < b + BLOCK)
-        weight = np.zeros((len(terms), min(BLOCK, len(ids) - b)))
-        weight[term[inside], item[inside] - b] = scores[inside]
-        blocks[b] = (weight.max(axis=1), weight)
+    number = -(-len(ids) // BLOCK)
+    key, begin = np.unique(term * number + item // BLOCK, return_index=True)
+    spans = np.searchsorted(key, np.arange(len(terms) + 1) * number)
+    top = np.maximum.reduceat(scores, begin)
     grams = []
     for c in codes:
         at = np.arange(max(1, len(c) - GRAM + 1))
         g = span_codes(prefix_codes(c), at, np.minimum(at + GRAM, len(c)))
         answer = min(len(g), max(1, round(len(g) * ANSWER_SHARE)))
         grams.append((g[:-answer] if len(g) > answer else g, g[-answer:]))
-    return Index(ids, terms, best, blocks, grams, int(size.max()))
+    return Index(ids, terms, best, item.astype(np.int32), scores, (key % number).astype(np.int32), top, spans, np.r_[begin, len(item)], grams, int(size.max()))
+
+
+def _ranges(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers in the ranges [begin, end), and the range that each is from."""
+    size = end - begin
+    of = np.repeat(np.arange(len(size)), size)
+    return np.arange(len(of)) + (begin - np.cumsum(size) + size)[of], of
 
 
 def retrieve(index: Index, threshold: float, term: np.ndarray, known: np.ndarray, start: np.ndarray,
@@ -92,6 +106,7 @@ def retrieve(index: Index, threshold: float, term: np.ndarray, known: np.ndarray
 
     Each word of a passage counts once.  A passage is dropped when the best scores of its words do
     not reach the threshold, then each block of items in the same way, and only then items are scored.
+    Only postings of the passage's words are read.
     """
     size = stop - start
     passage = np.repeat(np.arange(len(start)), size)
@@ -102,14 +117,24 @@ def retrieve(index: Index, threshold: float, term: np.ndarray, known: np.ndarray
     passage, word = pair // len(index.terms), pair % len(index.terms)
     alive = np.bincount(passage, index.best[word], len(start)) >= threshold
     passage, word = passage[alive[passage]], word[alive[passage]]
-    for base, (top, weight) in index.blocks.items():
-        alive = np.bincount(passage, top[word], len(start)) >= threshold
-        inside = alive[passage] & (top[word] > 0)
-        p, w = passage[inside], word[inside]
-        for column in range(weight.shape[1]) if len(p) else ():
-            score = np.bincount(p, weight[w, column], len(start))
-            for x in np.flatnonzero(score >= threshold):
-                yield int(x), base + column, score[x]
+    # Whole passages, as many as have about CHUNK postings of blocks.
+    load = np.cumsum(np.diff(index.spans)[word])
+    at = 0
+    while at < len(word):
+        to = max(int(np.searchsorted(load, load[at] + CHUNK, "right")), at + 1)
+        to = max(int(np.searchsorted(passage, passage[to - 1], "left")), int(np.searchsorted(passage, passage[at], "right"))) if to < len(word) else to
+        entry, of = _ranges(index.spans[word[at:to]], index.spans[word[at:to] + 1])
+        blocks = -(-len(index.ids) // BLOCK)
+        _, group = np.unique(passage[at:to][of] * blocks + index.block[entry], return_inverse=True)
+        # Sums in another order may differ in the last digits.
+        alive = (np.bincount(group, index.top[entry]) >= threshold - 1e-9)[group] if len(group) else np.zeros(0, bool)
+        entry, of = entry[alive], of[alive]
+        posting, source = _ranges(index.first[entry], index.first[entry + 1])
+        pairs, group = np.unique(passage[at:to][of[source]] * len(index.ids) + index.item[posting], return_inverse=True)
+        score = np.bincount(group, index.score[posting], len(pairs))
+        for x in np.flatnonzero(score >= threshold):
+            yield int(pairs[x] // len(index.ids)), int(pairs[x] % len(index.ids)), score[x]
+        at = to
 
 
 def search(index: Index, threshold: float):
