@@ -168,3 +168,17 @@ def covered(n: int, at: np.ndarray, width) -> np.ndarray:
     np.add.at(edge, at, 1)
     np.add.at(edge, at + width, -1)
     return np.cumsum(edge[:-1]) > 0
+
+
+def joined_words(s: Step, kept: np.ndarray) -> pa.Array:
+    """Each text's kept words, joined by one space."""
+    last = np.flatnonzero(kept)
+    follows = np.diff(s.text_of_word[last]) == 0
+    edge = np.zeros(len(s.data) + 1, np.int8)
+    edge[s.start[last]] += 1
+    edge[s.end[last]] -= 1
+    taken = np.cumsum(edge[:-1], dtype=np.int8).astype(bool)
+    data, space = s.data.copy(), s.end[last[:-1][follows]]
+    data[space], taken[space] = 32, True
+    offsets = np.r_[0, np.cumsum(taken)][s.text_start].astype(np.int32)
+    return pa.Array.from_buffers(pa.string(), len(s.counts), [None, pa.py_buffer(offsets), pa.py_buffer(data[taken])])
