@@ -185,7 +185,7 @@ def build(docs: DataFrame, received: Column | None = None, block_levels: int = B
     """
     leaves = docs.select(tree_name(F.col("lang")).alias("tree"), F.col("doc_id").cast("long"), leaf_digest().alias("leaf"),
                          (F.lit(None).cast("string") if received is None else received).alias("received"))
-    ordered = _ordered(leaves, "doc_id", "leaf")
+    ordered = _ordered(stored(leaves, "leaf-digests"), "doc_id", "leaf")
     slices = stored(_slices(ordered), "slices")
     trees = _ordered(slices.select(F.lit(TOP).alias("tree"), F.col("tree").alias("name")).distinct(), "name")
     trees = stored(_numbered(trees, _slices(trees)).select(F.col("name").alias("tree"), F.col("index").alias("top_index"), F.col("size").alias("top_size")), "trees")
