@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from healthsift.functions import dates
 from healthsift.functions.payload import (
-    CURRENT_SESSION_KEY, PREVIOUS_SESSIONS_KEY, canonical_json, falsy_json, get, is_object, key, session_int,
+    CURRENT_SESSION_KEY, PREVIOUS_SESSIONS_KEY, canonical_json, falsy_json, get, key, session_int,
 )
 
 SESSION_FIELDS = ["startDay", "activeTicks", "totalTime", "main", "firstPaint", "sessionRestored"]
 
 
-def session_days(days: str, as_of, bound: int) -> Column:
+def session_days(days: str, as_of, bound: int | None) -> Column:
     """Every per-day fact the profiles need, in passes that compute each once.
 
     ``code`` and ``bad_key`` describe the key; ``obj`` says whether the value
@@ -29,6 +29,7 @@ def session_days(days: str, as_of, bound: int) -> Column:
     without sharing repeated sub-expressions, so intermediate values are
     carried as struct fields from one pass to the next.  The passes are
     written as one SQL expression, which the JVM parses in a single call.
+    Without a ``bound``, only what errors need is computed, and no day is marked.
     """
     prev_path = "$" + key(PREVIOUS_SESSIONS_KEY)
     parts = (f"transform(map_entries(`{days}`), e -> named_struct('key', e.key, 'value', e.value, "
@@ -36,8 +37,12 @@ def session_days(days: str, as_of, bound: int) -> Column:
     coded = (f"transform({parts}, x -> named_struct('key', x.key, 'value', x.value, "
              f"'code', {dates.code_from_parts_sql('x', 'x.key', as_of)}, "
              f"'bad_key', (NOT x.plain AND {dates.date_code_error_sql('x.key')})))")
+    obj = "try_variant_get(x.value, '$', 'struct<`_v`: variant>') IS NOT NULL"
+    if bound is None:
+        return F.expr(f"transform({coded}, x -> named_struct('key', x.key, 'code', x.code, 'bad_key', x.bad_key, "
+                      f"'obj', {obj}, 'sess', false))")
     sessions = (f"transform({coded}, x -> named_struct('key', x.key, 'code', x.code, 'bad_key', x.bad_key, "
-                f"'obj', try_variant_get(x.value, '$', 'map<string,variant>') IS NOT NULL, "
+                f"'obj', {obj}, "
                 f"'prev_json', CASE WHEN coalesce(x.code >= {bound}, false) "
                 f"THEN to_json(try_variant_get(x.value, '{prev_path}', 'variant')) END))")
     falsy = ("(x.prev_json IN ('null', 'false', '\"\"', '{}', '[]') "
@@ -95,12 +100,11 @@ def history_chain(window: Column, checksum: Column) -> Column:
 
 
 def day_sessions(days: Column) -> Column:
-    """Per day: its key, whether its value is an object, and its sessions' canonical JSON."""
+    """Per day: its key and its sessions' canonical JSON."""
     return F.transform(
         F.map_entries(days),
         lambda e: F.struct(
             e["key"].alias("key"),
-            is_object(e["value"]).alias("is_object"),
             canonical_json(previous_sessions(e["value"])).alias("sessions"),
         ),
     )

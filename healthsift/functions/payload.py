@@ -41,7 +41,8 @@ def as_object(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return as_object(v).isNotNull()
+    """Whether a value is an object; reading one field does not copy the others."""
+    return get(v, "$", "struct<`_v`: variant>").isNotNull()
 
 
 def is_json_null(v: Column) -> Column:

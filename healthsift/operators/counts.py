@@ -30,9 +30,7 @@ def addon_counts(flat: DataFrame, keys: list[str] | None = None) -> DataFrame:
     partial aggregate, so only one row per key and task is shuffled.
     """
     keys = keys if keys is not None else ["app_version", "channel", "name"]
-    exploded = flat.select("app_version", "channel", "os", "xpcomabi",
-                           F.explode("addons").alias("addon"))
-    named = exploded.withColumn("name", F.try_element_at(F.col("addon"), F.lit("name")))
+    named = explode_addons(flat, [k for k in keys if k != "name"])
     return named.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt"))
 
 

@@ -17,6 +17,8 @@ list them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,12 +43,22 @@ _APP_FIELDS = ["version", "updateChannel", "os", "xpcomabi"]
 _BUILD_FIELDS = ["platformBuildID", "appBuildID"]
 
 
-def _parse(raw: DataFrame, id_col: str, payload_col: str) -> DataFrame:
+# What a log of the extraction needs of each report.
+LOG_COLUMNS = ("id", "payload", "version_seen", "error")
+
+
+def _parse(raw: DataFrame, id_col: str, payload_col: str, wanted: Sequence[str] | None) -> DataFrame:
     parsed = raw.select(
         F.col(id_col).cast("string").alias("id"),
         F.col(payload_col).cast("string").alias("payload"),
     ).withColumn("doc", parse_payload(F.col("payload")))
-    return fence(parsed)
+    return fence(parsed.select(*[c for c in ("id", "payload") if wanted is None or c in wanted], "doc"))
+
+
+def _fenced(d: DataFrame, columns: dict[str, str | Column], wanted: Sequence[str] | None) -> DataFrame:
+    """The ``wanted`` columns (default: all) behind a fence.  A fence hides which columns are used, so others go before it."""
+    return fence(d.select(*[(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in columns.items()
+                            if wanted is None or name in wanted]))
 
 
 def _first_error(*checks: tuple[Column, str]) -> Column:
@@ -71,8 +83,8 @@ def _ping(field: str, as_of) -> tuple[Column, Column]:
 
 # ---------------------------------------------------------------- flat
 
-def _flat_stage(raw: DataFrame, as_of, id_col: str, payload_col: str) -> DataFrame:
-    d = _parse(raw, id_col, payload_col)
+def _flat_stage(raw: DataFrame, as_of, id_col: str, payload_col: str, wanted: Sequence[str] | None = None) -> DataFrame:
+    d = _parse(raw, id_col, payload_col, wanted)
     doc = F.col("doc")
     version = get(doc, "$.version", "int")
     d = d.withColumn("version_seen", version)
@@ -123,51 +135,44 @@ def _flat_stage(raw: DataFrame, as_of, id_col: str, payload_col: str) -> DataFra
         (this_err, "thisPingDate is not a usable date"),
         (~is_json_null(gai) & ~is_object(gai), "app info is not an object"),
         (addons.isNull(), "add-on section is missing"),
-        (F.exists(entries, lambda e: e["fields"].isNull()), "add-on entry is not an object"),
+        (F.exists(F.map_entries(addons), lambda e: (e["key"] != "_v") & ~is_object(e["value"])), "add-on entry is not an object"),
         (~sys_false & ~is_object(sysinfo), "hardware section is not an object"),
         (cpus_err, "cpuCount is not a number"),
         (memory_err, "memoryMB is not a number"),
     )
-    return fence(d.select(
-        "id", "payload", "version_seen",
-        error.alias("error"),
-        last_code.alias("last"), this_code.alias("this"),
-        *[app_field(get(gai, "$." + f)).alias(c) for f, c in zip(_APP_FIELDS, APP_COLUMNS)],
-        addon_maps.alias("addons"),
-        cpus.alias("cpus"), memory.alias("memory_in_mb"), arch.alias("arch"),
-    ))
+    return _fenced(d, {
+        "id": "id", "payload": "payload", "version_seen": "version_seen", "error": error, "last": last_code, "this": this_code,
+        **{c: app_field(get(gai, "$." + f)) for f, c in zip(_APP_FIELDS, APP_COLUMNS)},
+        "addons": addon_maps, "cpus": cpus, "memory_in_mb": memory, "arch": arch,
+    }, wanted)
 
 
-def flatten_reports(raw: DataFrame, as_of, id_col: str = "id", payload_col: str = "val") -> DataFrame:
+def flatten_reports(raw: DataFrame, as_of, id_col: str = "id", payload_col: str = "val",
+                    columns: Sequence[str] = FLAT_COLUMNS) -> DataFrame:
     """Flatten version 2 and 3 reports into the ``flat`` table.
 
     Every input row gives one output row; a report that fails extraction
     keeps its id and payload with ``valid = false`` and zero/'0' fields.
+    Only ``columns`` are extracted: add-ons, for example, cost more than all
+    others together.
     """
-    s = _flat_stage(raw, as_of, id_col, payload_col)
+    s = _flat_stage(raw, as_of, id_col, payload_col, ("version_seen", "error", *("payload" if c == "data" else c for c in columns)))
     ok = F.col("error").isNull()
 
-    def pick(c: str, sentinel) -> Column:
-        return F.when(ok, F.col(c)).otherwise(sentinel).alias(c)
-
-    out = s.select(
-        "id", ok.alias("valid"),
-        F.when(ok, F.col("version_seen")).otherwise(F.lit(0)).cast("int").alias("version"),
-        pick("last", F.lit(0)), pick("this", F.lit(0)),
-        *[pick(c, F.lit("0")) for c in APP_COLUMNS],
-        pick("addons", F.array().cast("array<map<string,string>>")),
-        pick("cpus", F.lit(0)), pick("memory_in_mb", F.lit(0)), pick("arch", F.lit("0")),
-        F.col("payload").alias("data"),
-    )
-    return fence(out).select(*FLAT_COLUMNS)
+    # What invalid reports show instead.
+    empty = {"last": F.lit(0), "this": F.lit(0), **dict.fromkeys(APP_COLUMNS, F.lit("0")), "cpus": F.lit(0), "memory_in_mb": F.lit(0),
+             "arch": F.lit("0"), "addons": F.array().cast("array<map<string,string>>")}
+    out = {"id": "id", "valid": ok, "version": F.when(ok, F.col("version_seen")).otherwise(F.lit(0)).cast("int"),
+           **{c: F.when(ok, F.col(c)).otherwise(value) for c, value in empty.items()}, "data": "payload"}
+    return _fenced(s, {c: out[c] for c in columns}, None)
 
 
 # --------------------------------------------------------------- dedup
 
 def _dedup_stage(raw: DataFrame, start_date, as_of, id_col: str, payload_col: str,
-                 lookback_days: int = 180) -> DataFrame:
+                 lookback_days: int = 180, wanted: Sequence[str] | None = None) -> DataFrame:
     bound = dates.window_bound(start_date, as_of, lookback_days)
-    d = _parse(raw, id_col, payload_col)
+    d = _parse(raw, id_col, payload_col, wanted)
     doc = F.col("doc")
     d = d.withColumn("version_seen", get(doc, "$.version", "int"))
     v2 = F.col("version_seen") == 2
@@ -176,7 +181,7 @@ def _dedup_stage(raw: DataFrame, start_date, as_of, id_col: str, payload_col: st
     last_code, last_err = _ping("lastPingDate", as_of)
     this_code, this_err = _ping("thisPingDate", as_of)
     d = d.withColumn("days", as_object(get(doc, "$.data.days")))
-    d = d.withColumn("entries", session_days("days", as_of, bound))
+    d = d.withColumn("entries", session_days("days", as_of, bound if wanted is None else None))
     d = d.withColumn("anchor", anchor_day(F.col("entries")))
     bad_key, bad_value = day_errors(F.col("entries"))
     anchor_key = F.col("anchor")["key"]
@@ -194,14 +199,11 @@ def _dedup_stage(raw: DataFrame, start_date, as_of, id_col: str, payload_col: st
         (v2 & bad_key, "a day key is not a usable date"),
         (v2 & bad_value, "a day value is not an object"),
     )
-    return fence(d.select(
-        "id", "payload", "version_seen", error.alias("error"), v2.alias("is_v2"),
-        last_code.alias("last"), this_code.alias("this"),
-        *[app_field(get(gai, "$." + f)).alias(c) for f, c in zip(_APP_FIELDS, APP_COLUMNS)],
-        checksum.alias("checksum"),
-        F.coalesce(anchor_key, F.lit("")).alias("chosen_date"),
-        F.size(F.col("days")).alias("ndays"),
-    ))
+    return _fenced(d, {
+        "id": "id", "payload": "payload", "version_seen": "version_seen", "error": error, "is_v2": v2, "last": last_code, "this": this_code,
+        **{c: app_field(get(gai, "$." + f)) for f, c in zip(_APP_FIELDS, APP_COLUMNS)},
+        "checksum": checksum, "chosen_date": F.coalesce(anchor_key, F.lit("")), "ndays": F.size(F.col("days")),
+    }, wanted)
 
 
 def dedup_metadata(raw: DataFrame, start_date, as_of, id_col: str = "id", payload_col: str = "val",
@@ -234,9 +236,9 @@ def dedup_metadata(raw: DataFrame, start_date, as_of, id_col: str = "id", payloa
 # --------------------------------------------------------------- chain
 
 def _chain_stage(raw: DataFrame, start_date, as_of, id_col: str, payload_col: str,
-                 lookback_days: int = 180) -> DataFrame:
+                 lookback_days: int = 180, wanted: Sequence[str] | None = None) -> DataFrame:
     bound = dates.window_bound(start_date, as_of, lookback_days)
-    d = _parse(raw, id_col, payload_col)
+    d = _parse(raw, id_col, payload_col, wanted)
     doc = F.col("doc")
     d = d.withColumn("version_seen", get(doc, "$.version", "int"))
     v2 = F.col("version_seen") == 2
@@ -245,7 +247,7 @@ def _chain_stage(raw: DataFrame, start_date, as_of, id_col: str, payload_col: st
     last_code, last_err = _ping("lastPingDate", as_of)
     this_code, this_err = _ping("thisPingDate", as_of)
     d = d.withColumn("days", as_object(get(doc, "$.data.days")))
-    d = d.withColumn("entries", session_days("days", as_of, bound))
+    d = d.withColumn("entries", session_days("days", as_of, bound if wanted is None else None))
     bad_key, bad_value = day_errors(F.col("entries"))
     d = d.withColumn("window", window_history(F.col("entries"), F.col("days")))
     w = F.col("window")
@@ -264,17 +266,12 @@ def _chain_stage(raw: DataFrame, start_date, as_of, id_col: str, payload_col: st
         (v2 & last_err, "lastPingDate is not a usable date"),
         (v2 & this_err, "thisPingDate is not a usable date"),
     )
-    return fence(d.select(
-        "id", "payload", "version_seen", error.alias("error"), v2.alias("is_v2"),
-        last_code.alias("last"), this_code.alias("this"),
-        *[app_field(get(gai, "$." + f)).alias(c) for f, c in zip(_APP_FIELDS, APP_COLUMNS)],
-        *[app_field(get(gai, "$." + f)).alias(c) for f, c in zip(_BUILD_FIELDS, BUILD_COLUMNS)],
-        checksum.alias("checksum"), chain.alias("checksum_all"),
-        F.coalesce(first["key"], F.lit("")).alias("chosen_date"),
-        F.size(F.col("days")).alias("ndays"),
-        F.size(w).alias("ndays_with_session_data"),
-        get(doc, "$.geoCountry", "string").alias("country"),
-    ))
+    return _fenced(d, {
+        "id": "id", "payload": "payload", "version_seen": "version_seen", "error": error, "is_v2": v2, "last": last_code, "this": this_code,
+        **{c: app_field(get(gai, "$." + f)) for f, c in zip(_APP_FIELDS + _BUILD_FIELDS, APP_COLUMNS + BUILD_COLUMNS)},
+        "checksum": checksum, "checksum_all": chain, "chosen_date": F.coalesce(first["key"], F.lit("")),
+        "ndays": F.size(F.col("days")), "ndays_with_session_data": F.size(w), "country": get(doc, "$.geoCountry", "string"),
+    }, wanted)
 
 
 def chain_metadata(raw: DataFrame, start_date, as_of, id_col: str = "id", payload_col: str = "val",
@@ -307,8 +304,8 @@ def chain_metadata(raw: DataFrame, start_date, as_of, id_col: str = "id", payloa
 
 # -------------------------------------------------------------- hashes
 
-def _hash_stage(raw: DataFrame, id_col: str, payload_col: str, with_days: bool = False) -> DataFrame:
-    d = _parse(raw, id_col, payload_col)
+def _hash_stage(raw: DataFrame, id_col: str, payload_col: str, wanted: Sequence[str] | None = None) -> DataFrame:
+    d = _parse(raw, id_col, payload_col, wanted)
     doc = F.col("doc")
     d = d.withColumn("version_seen", get(doc, "$.version", "int"))
     v2 = F.col("version_seen") == 2
@@ -317,7 +314,6 @@ def _hash_stage(raw: DataFrame, id_col: str, payload_col: str, with_days: bool =
     d = d.withColumn("day_info", day_sessions(F.col("days")))
     info = F.col("day_info")
     d = d.withColumn("fingerprints", day_fingerprints(info))
-    has_session = F.size(F.col("fingerprints")) > 0
     gai = get(doc, "$." + APP_INFO_KEY)
     session_values, any_session_error, current_false = current_session(F.col("section"))
     current = get(F.col("section"), "$" + key(CURRENT_SESSION_KEY))
@@ -326,24 +322,23 @@ def _hash_stage(raw: DataFrame, id_col: str, payload_col: str, with_days: bool =
         (F.col("version_seen").isNull(), "version is missing or not an integer"),
         (v2 & ~is_object(F.col("section")), "report section is missing"),
         (v2 & F.col("days").isNull(), "day history is missing"),
-        (v2 & F.exists(info, lambda x: ~x["is_object"]), "a day value is not an object"),
-        (v2 & has_session & ~is_object(gai), "app info is missing"),
-        (v2 & has_session & ~current_false & ~is_object(current), "current session is not an object"),
-        (v2 & has_session & any_session_error, "a current-session figure is not an integer"),
+        (v2 & F.exists(F.map_values("days"), lambda day: ~is_object(day)), "a day value is not an object"),
     )
-    return fence(d.select(
-        "id", "payload", "version_seen", error.alias("error"), v2.alias("is_v2"),
-        get(doc, "$.lastPingDate", "string").alias("lastping"),
-        get(doc, "$.thisPingDate", "string").alias("thisping"),
-        *[app_field(get(gai, "$." + f)).alias(c) for f, c in zip(_APP_FIELDS, APP_COLUMNS)],
-        *[app_field(get(gai, "$." + f)).alias(c) for f, c in zip(_BUILD_FIELDS, BUILD_COLUMNS)],
-        "fingerprints",
-        F.size(F.col("days")).alias("ndays"),
-        F.size(F.col("fingerprints")).alias("ndays_with_session_data"),
-        get(doc, "$.geoCountry", "string").alias("country"),
-        *[v.cast("int").alias(c) for v, c in zip(session_values, SESSION_COLUMNS)],
-        *([days_with_sessions(info).alias("session_days")] if with_days else []),
-    ))
+    # These count only in reports with sessions, which cost more to find and are looked for last.
+    session_error = _first_error(
+        (v2 & ~is_object(gai), "app info is missing"),
+        (v2 & ~current_false & ~is_object(current), "current session is not an object"),
+        (v2 & any_session_error, "a current-session figure is not an integer"),
+    )
+    error = F.coalesce(error, F.when(session_error.isNotNull() & (F.size(days_with_sessions(info)) > 0), session_error))
+    return _fenced(d, {
+        "id": "id", "payload": "payload", "version_seen": "version_seen", "error": error, "is_v2": v2,
+        "lastping": get(doc, "$.lastPingDate", "string"), "thisping": get(doc, "$.thisPingDate", "string"),
+        **{c: app_field(get(gai, "$." + f)) for f, c in zip(_APP_FIELDS + _BUILD_FIELDS, APP_COLUMNS + BUILD_COLUMNS)},
+        "fingerprints": "fingerprints", "ndays": F.size(F.col("days")), "ndays_with_session_data": F.size(F.col("fingerprints")),
+        "country": get(doc, "$.geoCountry", "string"), **{c: v.cast("int") for v, c in zip(session_values, SESSION_COLUMNS)},
+        "session_days": days_with_sessions(info),
+    }, wanted)
 
 
 def day_hashes(raw: DataFrame, id_col: str = "id", payload_col: str = "val") -> DataFrame:
@@ -353,7 +348,7 @@ def day_hashes(raw: DataFrame, id_col: str = "id", payload_col: str = "val") ->
     that day's previous-sessions object.  Only valid version 2 reports with
     at least one session day give rows; there is no date window.
     """
-    s = _hash_stage(raw, id_col, payload_col)
+    s = _hash_stage(raw, id_col, payload_col, ["error", "is_v2", "fingerprints", *DAY_HASH_COLUMNS])
     s = s.where(F.col("error").isNull() & F.col("is_v2") & (F.col("ndays_with_session_data") > 0))
     out = s.select(
         "id", F.lit(True).alias("valid"), F.lit(2).alias("version"), "lastping", "thisping",
@@ -368,7 +363,7 @@ def day_hashes(raw: DataFrame, id_col: str = "id", payload_col: str = "val") ->
 
 def fingerprinted_days(raw: DataFrame, id_col: str = "id", payload_col: str = "val") -> DataFrame:
     """``(id, checksum, day, sessions)``: the rows of ``day_hashes`` with the day and sessions behind each checksum."""
-    s = _hash_stage(raw, id_col, payload_col, with_days=True).where(F.col("error").isNull() & F.col("is_v2"))
+    s = _hash_stage(raw, id_col, payload_col, ["id", "error", "is_v2", "fingerprints", "session_days"]).where(F.col("error").isNull() & F.col("is_v2"))
     rows = s.select("id", F.explode(F.arrays_zip("fingerprints", "session_days")).alias("d"))
     return rows.select("id", F.col("d.fingerprints").alias("checksum"), F.col("d.session_days.key").alias("day"), "d.session_days.sessions")
 
@@ -376,22 +371,24 @@ def fingerprinted_days(raw: DataFrame, id_col: str = "id", payload_col: str = "v
 # ------------------------------------------------------------ diagnostics
 
 def extraction_log(raw: DataFrame, profile: str, *, as_of=None, start_date=None,
-                   id_col: str = "id", payload_col: str = "val") -> DataFrame:
-    """``(profile, id, val, version_seen, error)`` for every input row."""
+                   id_col: str = "id", payload_col: str = "val", with_payload: bool = True) -> DataFrame:
+    """``(profile, id, val, version_seen, error)`` for every input row.
+
+    Counts need neither the id nor the payload; ``with_payload = False`` leaves both out.
+    """
+    wanted = LOG_COLUMNS if with_payload else LOG_COLUMNS[2:]
     if profile == "flat":
-        s = _flat_stage(raw, as_of, id_col, payload_col)
+        s = _flat_stage(raw, as_of, id_col, payload_col, wanted)
     elif profile == "dedup":
-        s = _dedup_stage(raw, start_date, as_of, id_col, payload_col)
+        s = _dedup_stage(raw, start_date, as_of, id_col, payload_col, wanted=wanted)
     elif profile == "chain":
-        s = _chain_stage(raw, start_date, as_of, id_col, payload_col)
+        s = _chain_stage(raw, start_date, as_of, id_col, payload_col, wanted=wanted)
     elif profile == "hashes":
-        s = _hash_stage(raw, id_col, payload_col)
+        s = _hash_stage(raw, id_col, payload_col, wanted)
     else:
         raise ValueError(f"unknown profile {profile!r}; expected one of {PROFILES}")
-    return s.select(
-        F.lit(profile).alias("profile"), "id", F.col("payload").alias("val"),
-        "version_seen", "error",
-    )
+    rows = ["id", F.col("payload").alias("val")] if with_payload else []
+    return s.select(F.lit(profile).alias("profile"), *rows, "version_seen", "error")
 
 
 def _version_counter(profile: str, version: Column) -> Column:

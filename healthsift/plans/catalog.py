@@ -27,7 +27,7 @@ from healthsift.operators.extract import (
 from healthsift.operators import extract
 from healthsift.operators.graph import connected_components
 from healthsift.plans import incremental, jobs
-from healthsift.schemas import APP_COLUMNS, DEDUP_COLUMNS
+from healthsift.schemas import APP_COLUMNS, DEDUP_COLUMNS, FLAT_COLUMNS
 from healthsift.session import run_dir
 from healthsift.sources import cells as cell_source
 from healthsift.sources import files, text
@@ -40,6 +40,8 @@ FLAT_SNAPSHOT = ("1970-01-01", "2014-06-01")
 STORE_SNAPSHOT = ("2014-01-01", "2014-06-01")
 RAW_EXPORT = ("2014-01-01", "2014-01-15")
 TRIAL_ROWS = 5000
+# Flat columns behind counts of add-ons.
+ADDON_COLUMNS = [*APP_COLUMNS, "addons"]
 SAMPLE_RATE = 100
 
 
@@ -92,9 +94,9 @@ def lines_as_pairs(spark, tables_dir) -> DataFrame:
     return text.read_report_lines(table(spark, tables_dir, "report_lines"))
 
 
-def flat_table(spark, tables_dir) -> DataFrame:
-    """Flat rows of every report in the store snapshot."""
-    return jobs.export_flat(cells(spark, tables_dir), *FLAT_SNAPSHOT, AS_OF)
+def flat_table(spark, tables_dir, columns=FLAT_COLUMNS) -> DataFrame:
+    """Flat rows of every report in the store snapshot; only ``columns`` are extracted."""
+    return jobs.export_flat(cells(spark, tables_dir), *FLAT_SNAPSHOT, AS_OF, columns)
 
 
 def store_snapshot(spark, tables_dir) -> DataFrame:
@@ -152,27 +154,27 @@ def export_flat_reports(spark, tables_dir) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _stored_flat(spark, tables_dir) -> str:
+def _stored_flat(spark, tables_dir, columns) -> str:
     path = run_dir(spark, "flat")
-    jobs.store_flat(flat_table(spark, tables_dir), path)
+    jobs.store_flat(flat_table(spark, tables_dir, columns), path)
     return path
 
 
 def platform_report(spark, tables_dir) -> DataFrame:
     """Reports per platform over the stored flat table, invalid reports included."""
-    result = jobs.platform_report(spark, _stored_flat(spark, tables_dir))
+    result = jobs.platform_report(spark, _stored_flat(spark, tables_dir, APP_COLUMNS))
     return _text_result(spark, result, "platform_report")
 
 
 def addon_report(spark, tables_dir) -> DataFrame:
     """Add-on installs per version, channel and add-on id, sorted by count ascending."""
-    result = counts.order_by_count(jobs.addon_report(spark, _stored_flat(spark, tables_dir)), "cnt")
+    result = counts.order_by_count(jobs.addon_report(spark, _stored_flat(spark, tables_dir, ADDON_COLUMNS)), "cnt")
     return _text_result(spark, result, "addon_report").orderBy("cnt")
 
 
 def addon_counts_from_pairs(spark, tables_dir) -> DataFrame:
     """Add-on installs per version, channel and add-on id over the key/value export."""
-    flat = flatten_reports(pairs(spark, tables_dir), AS_OF)
+    flat = flatten_reports(pairs(spark, tables_dir), AS_OF, columns=ADDON_COLUMNS)
     result = counts.order_by_count(counts.addon_counts(flat).select("app_version", "channel", "name", "cnt"))
     return _text_result(spark, result, "addon_counts_from_pairs").orderBy("cnt")
 
@@ -403,7 +405,7 @@ def heads_platform_counts(spark, tables_dir) -> DataFrame:
 def heads_addon_counts(spark, tables_dir) -> DataFrame:
     """Add-on installs over head reports only, one per profile."""
     heads = chain_heads_of(spark, tables_dir).select("id").distinct()
-    flat = flatten_reports(pairs(spark, tables_dir).join(heads, "id", "left_semi"), AS_OF)
+    flat = flatten_reports(pairs(spark, tables_dir).join(heads, "id", "left_semi"), AS_OF, columns=["id", *ADDON_COLUMNS])
     entries = counts.explode_addons(flat).select("id", *APP_COLUMNS, "name").distinct()
     return entries.groupBy("app_version", "channel", "name").agg(
         F.min("os").alias("os"), F.min("xpcomabi").alias("xpcomabi"), F.countDistinct("id").alias("cnt")
@@ -468,14 +470,14 @@ def dedup_group_size_histogram(spark, tables_dir) -> DataFrame:
 
 def addon_rows(spark, tables_dir) -> DataFrame:
     """One row per add-on entry of each flat report."""
-    return counts.explode_addons(flat_table(spark, tables_dir), ["id", "app_version", "channel"]).select(
+    return counts.explode_addons(flat_table(spark, tables_dir, ["id", *ADDON_COLUMNS]), ["id", "app_version", "channel"]).select(
         "id", "app_version", "channel", "name",
         F.try_element_at(F.col("addon"), F.lit("userDisabled")).alias("user_disabled"), "addon")
 
 
 def top_addons_per_channel(spark, tables_dir) -> DataFrame:
     """The ten most installed add-ons per application version and channel."""
-    c = counts.addon_counts(flat_table(spark, tables_dir))
+    c = counts.addon_counts(flat_table(spark, tables_dir, ADDON_COLUMNS))
     top = selection.top_n_per_group(c, ["app_version", "channel"],
                                     [F.col("cnt").desc(), F.col("name").asc()], 10, rank_col="rank")
     return top.select("app_version", "channel", F.col("rank").cast("int"), "name", "cnt")
@@ -483,20 +485,20 @@ def top_addons_per_channel(spark, tables_dir) -> DataFrame:
 
 def hardware_profile_counts(spark, tables_dir) -> DataFrame:
     """Valid reports per OS, architecture and CPU count, with mean memory."""
-    flat = flat_table(spark, tables_dir).where("valid")
+    flat = flat_table(spark, tables_dir, ["valid", "os", "arch", "cpus", "memory_in_mb"]).where("valid")
     return flat.groupBy("os", "arch", "cpus").agg(
         F.count(F.lit(1)).alias("reports"), F.avg("memory_in_mb").cast("double").alias("mean_memory_mb"))
 
 
 def version_mix_by_ping_day(spark, tables_dir) -> DataFrame:
     """Flat reports per ping-day code, payload version and validity."""
-    return flat_table(spark, tables_dir).groupBy("this", "version", "valid").agg(
+    return flat_table(spark, tables_dir, ["this", "version", "valid"]).groupBy("this", "version", "valid").agg(
         F.count(F.lit(1)).cast("long").alias("n"))
 
 
 def daily_upload_counts(spark, tables_dir) -> DataFrame:
     """Valid flat reports per ping-day code and payload version."""
-    return flat_table(spark, tables_dir).where("valid").groupBy("this", "version").agg(
+    return flat_table(spark, tables_dir, ["this", "version", "valid"]).where("valid").groupBy("this", "version").agg(
         F.count(F.lit(1)).alias("cnt"))
 
 
@@ -515,7 +517,7 @@ def limit_rows(spark, tables_dir) -> DataFrame:
 
 def approx_top_addons(spark, tables_dir) -> DataFrame:
     """Add-ons making up at least one percent of all installs, with their counts."""
-    per_name = _stored(spark, counts.addon_counts(flat_table(spark, tables_dir), ["name"]), "addon_name_counts")
+    per_name = _stored(spark, counts.addon_counts(flat_table(spark, tables_dir, ADDON_COLUMNS), ["name"]), "addon_name_counts")
     total = per_name.agg(F.sum("cnt")).first()[0] or 0
     return per_name.where(F.col("cnt") >= F.lit(0.01 * total)).select(
         "name", F.col("cnt").cast("double").alias("est_cnt"))
@@ -570,24 +572,22 @@ def date_code_audit(spark, tables_dir) -> DataFrame:
 
 # ------------------------------------------------------------- diagnostics
 
-def _logs(spark, tables_dir) -> list[tuple[str, DataFrame]]:
-    snapshot = jobs.export_raw(cells(spark, tables_dir), *FLAT_SNAPSHOT)
-    return [
-        ("flat", extraction_log(snapshot, "flat", as_of=AS_OF)),
-        ("dedup", extraction_log(lines_as_pairs(spark, tables_dir), "dedup", as_of=AS_OF, start_date=DEDUP_START)),
-        ("chain", extraction_log(pairs(spark, tables_dir), "chain", as_of=AS_OF, start_date=CHAIN_START)),
-        ("hashes", extraction_log(pairs(spark, tables_dir), "hashes", as_of=AS_OF)),
-    ]
+def _logs(spark, tables_dir, with_payload: bool) -> list[tuple[str, DataFrame]]:
+    inputs = {"flat": (jobs.export_raw(cells(spark, tables_dir), *FLAT_SNAPSHOT), None),
+              "dedup": (lines_as_pairs(spark, tables_dir), DEDUP_START),
+              "chain": (pairs(spark, tables_dir), CHAIN_START), "hashes": (pairs(spark, tables_dir), None)}
+    return [(profile, extraction_log(raw, profile, as_of=AS_OF, start_date=start, with_payload=with_payload))
+            for profile, (raw, start) in inputs.items()]
 
 
 def ingest_stats(spark, tables_dir) -> DataFrame:
     """Version and error counters of each extraction profile."""
-    return extract.ingest_stats(_logs(spark, tables_dir))
+    return extract.ingest_stats(_logs(spark, tables_dir, with_payload=False))
 
 
 def rejected_reports(spark, tables_dir) -> DataFrame:
     """Input rows each extraction profile rejected, with payload and reason."""
-    return extract.rejected_reports([log for _, log in _logs(spark, tables_dir)])
+    return extract.rejected_reports([log for _, log in _logs(spark, tables_dir, with_payload=True)])
 
 
 # ------------------------------------------------------------------ graph

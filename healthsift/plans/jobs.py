@@ -7,11 +7,14 @@ consumers expect.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthsift.operators import counts, filters, orphans, selection
 from healthsift.operators.extract import chain_metadata, day_hashes, dedup_metadata, flatten_reports
+from healthsift.schemas import FLAT_COLUMNS
 from healthsift.sources import cells as cell_source
 from healthsift.sources import files, text
 
@@ -28,9 +31,9 @@ def store_raw(raw: DataFrame, path: str) -> None:
     text.write_tsv(raw.select("id", "val"), path, compression="snappy")
 
 
-def export_flat(cells: DataFrame, min_ts, max_ts, as_of) -> DataFrame:
-    """The flat table of every report in a store snapshot."""
-    return flatten_reports(export_raw(cells, min_ts, max_ts), as_of)
+def export_flat(cells: DataFrame, min_ts, max_ts, as_of, columns: Sequence[str] = FLAT_COLUMNS) -> DataFrame:
+    """The flat table of every report in a store snapshot, or some of its columns."""
+    return flatten_reports(export_raw(cells, min_ts, max_ts), as_of, columns=columns)
 
 
 def store_flat(flat: DataFrame, path: str) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from healthsift.operators import filters, orphans, selection
 from healthsift.operators.extract import chain_metadata, day_hashes, dedup_metadata, flatten_reports
+from healthsift.plans import catalog
 from healthsift.schemas import DAY_HASH_COLUMNS
 
 
@@ -26,6 +27,19 @@ def test_extractors_parse_once_and_use_no_python(spark, data_dir):
         assert _optimized(df).count("VariantExpressionEvalUtils.parseJson") == 1
 
 
+def test_jobs_extract_only_what_they_ask_for(spark, data_dir):
+    """Add-ons, checksums, fingerprints and payload copies are left out where a result does not need them."""
+    d = f"{data_dir}/sf0.001"
+    addons, digests = ("transform_values", "map_concat"), ("sha1(", "md5(", "crc32(")
+    for job in (catalog.hardware_profile_counts, catalog.version_mix_by_ping_day, catalog.daily_upload_counts):
+        assert not any(x in _optimized(job(spark, d)) for x in addons)
+    stats = _optimized(catalog.ingest_stats(spark, d))
+    assert not any(x in stats for x in (*addons, *digests, "geoCountry", "payload#", "updateChannel"))
+    rejects = _optimized(catalog.rejected_reports(spark, d))
+    assert not any(x in rejects for x in (*addons, *digests, "geoCountry"))
+    assert all(x in _optimized(catalog.flat_table(spark, d)) for x in addons)
+
+
 def test_pushed_filters_and_pruned_columns(spark, data_dir, tmp_path):
     raw = spark.read.parquet(f"{data_dir}/sf0.001/report_pairs.parquet")
     path = str(tmp_path / "meta")
