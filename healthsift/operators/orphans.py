@@ -38,7 +38,7 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 def linkable_rows(hashes: DataFrame, key: str = "checksum") -> DataFrame:
     """Input rows whose ``key`` occurs in two or more rows, repeats kept."""
     repeated = hashes.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select(key)
-    return hashes.join(_stored(repeated, "repeated_fingerprints"), key, "left_semi")
+    return hashes.join(_stored(repeated, "repeated_fingerprints"), key, "left_semi").select(*hashes.columns)
 
 
 def fingerprint_heads(hashes: DataFrame, key: str = "checksum") -> DataFrame:
