@@ -271,6 +271,7 @@ def _chain_stage(raw: DataFrame, start_date, as_of, id_col: str, payload_col: st
         **{c: app_field(get(gai, "$." + f)) for f, c in zip(_APP_FIELDS + _BUILD_FIELDS, APP_COLUMNS + BUILD_COLUMNS)},
         "checksum": checksum, "checksum_all": chain, "chosen_date": F.coalesce(first["key"], F.lit("")),
         "ndays": F.size(F.col("days")), "ndays_with_session_data": F.size(w), "country": get(doc, "$.geoCountry", "string"),
+        "window_days": F.transform(w, lambda day: day["key"]),
     }, wanted)
 
 
@@ -302,6 +303,14 @@ def chain_metadata(raw: DataFrame, start_date, as_of, id_col: str = "id", payloa
     return fence(out).select(*CHAIN_COLUMNS)
 
 
+def chain_days(raw: DataFrame, start_date, as_of, id_col: str = "id", payload_col: str = "val",
+               lookback_days: int = 180) -> DataFrame:
+    """``(id, checksum, checksum_all, days)`` of anchored reports: the day keys behind the parts of each chain."""
+    s = _chain_stage(raw, start_date, as_of, id_col, payload_col, lookback_days)
+    return s.where(F.col("error").isNull() & F.col("is_v2") & (F.col("chosen_date") != "")).select(
+        "id", "checksum", "checksum_all", F.col("window_days").alias("days"))
+
+
 # -------------------------------------------------------------- hashes
 
 def _hash_stage(raw: DataFrame, id_col: str, payload_col: str, wanted: Sequence[str] | None = None) -> DataFrame:
