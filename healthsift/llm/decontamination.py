@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from healthsift.llm.tables import documents, without
+from healthsift.llm.tables import documents, stored, without
 from healthsift.llm.words import prefix_codes, seen_before, span_codes, steps
 
 K1, B = 1.2, 0.75
@@ -62,7 +62,37 @@ class Index:
     longest: int
 
 
-def build_index(ids: list, texts: list[str]) -> Index | None:
+@dataclass
+class Weights:
+    """What word scores depend on, over the whole benchmark: items with a word, their mean size, and
+    the number of items that have each word (by sorted code)."""
+
+    items: int
+    size: float
+    terms: np.ndarray
+    spread: np.ndarray
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for s in steps(batches, breaks=BREAKS, fold=FOLD):
+        once = ~seen_before(s.text_of_word, s.code)
+        part = s.rows.column(1).to_numpy()[s.text_of_word]
+        # Sizes of items stand under no word.
+        some = np.flatnonzero(s.counts)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.r_[s.code[once].view(np.int64), np.zeros(len(some), np.int64)]), pa.array(np.r_[part[once], np.full(len(some), -1)]),
+             pa.array(np.r_[np.ones(once.sum(), np.int64), s.counts[some]])], ["code", "part", "n"])
+
+
+def benchmark_weights(items: DataFrame) -> tuple[int, float, DataFrame]:
+    """Items with a word, their mean size, and ``(code, n, parts)`` of each word of ``items (text, part)``."""
+    found = stored(items.select("text", F.col("part").cast("long")).mapInArrow(_count_terms, "code long, part long, n long"), "benchmark-words")
+    sizes = found.where("part < 0").agg(F.count("*"), F.avg("n")).first()
+    return sizes[0], sizes[1] or 0.0, stored(found.where("part >= 0").groupBy("code").agg(F.count("*").alias("n"), F.collect_set("part").alias("parts")), "benchmark-terms")
+
+
+def build_index(ids: list, texts: list[str], weights: Weights | None = None) -> Index | None:
+    """Index of some test items.  ``weights`` describes the benchmark if these are not all of it."""
     rows = pa.record_batch([pa.array(texts, pa.string())], ["text"])
     parts = list(steps([rows], breaks=BREAKS, fold=FOLD))
     codes = [s.code[a:b] for s in parts for a, b in zip(s.first[:-1], s.first[1:])]
@@ -75,9 +105,10 @@ def build_index(ids: list, texts: list[str]) -> Index | None:
     pair, often = np.unique(word * len(ids) + np.repeat(np.arange(len(ids)), size), return_counts=True)
     term, item = pair // len(ids), pair % len(ids)
     first = np.searchsorted(term, np.arange(len(terms) + 1))
-    spread = np.diff(first)
-    idf = np.log1p((len(ids) - spread + 0.5) / (spread + 0.5))
-    scores = idf[term] * often * (K1 + 1) / (often + K1 * (1 - B + B * size[item] / size.mean()))
+    w = weights or Weights(len(ids), size.mean(), terms, np.diff(first))
+    spread = w.spread[np.searchsorted(w.terms, terms)]
+    idf = np.log1p((w.items - spread + 0.5) / (spread + 0.5))
+    scores = idf[term] * often * (K1 + 1) / (often + K1 * (1 - B + B * size[item] / w.size))
     scores /= np.bincount(item, scores, len(ids))[item]
     best = np.maximum.reduceat(scores, first[:-1])
     number = -(-len(ids) // BLOCK)
@@ -182,12 +213,18 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5)
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = math.ceil(chars / INDEX_CHARS)
+    items = items.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(max(1, parts))))
+    # Words weigh the same in every part of a benchmark.
+    number, size, terms = benchmark_weights(items)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
     found = docs.sparkSession.createDataFrame([], schema)
     for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).orderBy("item_id", "text").collect()
-        index = build_index([r["item_id"] for r in rows], [r["text"] for r in rows])
+        rows = items.where(F.col("part") == part).orderBy("item_id", "text").collect()
+        known = terms.where(F.array_contains("parts", F.lit(part).cast("long"))).select("code", "n").toArrow()
+        code, spread = known["code"].to_numpy().view(np.uint64), known["n"].to_numpy()
+        order = np.argsort(code)
+        index = build_index([r["item_id"] for r in rows], [r["text"] for r in rows], Weights(number, size, code[order], spread[order]))
         if index:
             found = found.union(texts.mapInArrow(search(index, threshold), schema))
     return found

@@ -27,8 +27,6 @@ BLOCK_WORDS = 256
 SHARD_SLOTS = 4096
 # Documents that are laid out one after another in one task.
 RUN_DOCS = 1000
-# Largest number of slots from which counts are drawn at once.
-MOST_DRAWN = 500_000_000
 
 
 def targets(sizes: list[int], weights: list[float], share: float, most: float) -> list[float]:
@@ -62,20 +60,38 @@ def permuted(index: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def shard_counts(shard: int, shards: int, slots: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def drawn(slots: tuple[int, ...], size: int, key: tuple[int, ...]) -> np.ndarray:
+    """How many of ``size`` slots, drawn without replacement, come from each source.
+
+    Every slot is taken or left by chance first.  What that takes too much or too little, a number
+    about the root of the total, is then put back or added one by one.
+    """
+    total, random = sum(slots), np.random.Generator(np.random.PCG64(key))
+    if not total:
+        return np.zeros(len(slots), np.int64)
+    taken = random.binomial(slots, size / total)
+    surplus = int(taken.sum()) - size
+    pool = taken if surplus > 0 else np.array(slots) - taken
+    moved = random.choice(int(pool.sum()), abs(surplus), replace=False, shuffle=False)
+    moved = np.bincount(np.searchsorted(np.cumsum(pool), moved, "right"), minlength=len(slots))
+    return taken - moved if surplus > 0 else taken + moved
+
+
+def shard_counts(shard: int, shards: int, slots: np.ndarray, seed: int, known: dict | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Slots of each source before a shard, and within it.
 
     The shards are halved again and again.  Each time, the slots of the left half are drawn without
     replacement from those of both, so any shard is found on its own and all add up to ``slots``.
+    ``known`` keeps draws for the next shards, which share most of them.
     """
+    known = {} if known is None else known
     low, high, before = 0, shards, np.zeros(len(slots), np.int64)
     while high - low > 1:
-        middle, total = (low + high) // 2, int(slots.sum())
-        size = min(total, (middle - low) * SHARD_SLOTS)
-        if total < MOST_DRAWN:
-            left = np.random.Generator(np.random.PCG64([seed, low, high])).multivariate_hypergeometric(slots, size, method="marginals")
-        else:
-            left = np.diff(np.r_[0, (np.cumsum(slots) * (size / total)).astype(np.int64)])
+        middle = (low + high) // 2
+        if (low, high) not in known:
+            size = min(int(slots.sum()), (middle - low) * SHARD_SLOTS)
+            known[low, high] = drawn(tuple(slots.tolist()), size, (seed, low, high))
+        left = known[low, high]
         low, high, before, slots = (low, middle, before, left) if shard < middle else (middle, high, before + left, slots - left)
     return before, slots
 
@@ -99,8 +115,9 @@ def mixing_plan(spark: SparkSession, sources: list, seed: int) -> DataFrame:
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            known: dict = {}
             for shard in batch["id"]:
-                before, within = shard_counts(int(shard), shards, slots, seed)
+                before, within = shard_counts(int(shard), shards, slots, seed, known)
                 number = np.repeat(np.arange(len(within)), within)
                 block = np.concatenate([np.zeros(0, np.int64), *(
                     permuted(np.arange(a, a + n) % blocks[i], int(blocks[i]), seed + i)

@@ -51,6 +51,8 @@ TEMPLATE_PAGES = 5
 ARTICLE_SHARE = 0.8
 # Longest sequence of tokens that is recognised as one repeated group.
 GROUP = 6
+# Share of the articles' text that may say the same on all pages.  If more does, the pages are copies.
+TEMPLATE_SHARE = 0.5
 
 
 class Blocks(HTMLParser):
@@ -90,10 +92,12 @@ class Blocks(HTMLParser):
                 self.stack.pop()
             if tag != "hr":
                 values = dict(attrs)
-                words = re.findall("[a-z0-9]+", " ".join(str(values.get(k) or "") for k in ("id", "class", "role")).lower())
+                names = " ".join(str(values.get(k) or "") for k in ("id", "class", "role")).lower()
+                words = re.findall("[a-z0-9]+", names)
                 hidden = "hidden" in values or "display:none" in str(values.get("style")).replace(" ", "")
                 inside = any(t in ARTICLE for t, _, _ in self.stack)
-                apart = hidden or tag in APART or not APART.isdisjoint(words) or not inside and (tag in HEADERS or not HEADERS.isdisjoint(words))
+                # An article that "has-comments" is none: only whole names tell what an article is.
+                apart = hidden or tag in APART or not APART.isdisjoint(names.split() if tag in ARTICLE else words) or not inside and tag not in ARTICLE and (tag in HEADERS or not HEADERS.isdisjoint(words))
                 named = "".join("." + w for w in words if not w.isdigit())
                 self.stack.append((tag, ("!" if apart else "") + tag + named, apart))
 
@@ -173,15 +177,25 @@ def aligned(a: list[Token], b: list[Token]) -> list[Token]:
         if kind == "equal":
             out += [merged(x, y) for x, y in zip(a[a0:a1], b[b0:b1])]
             continue
-        for t in a[a0:a1] + b[b0:b1]:
-            if out and out[-1].shape == t.shape:
-                out[-1] = merged(out[-1], t, True)
-            else:
-                t.optional = True
-                out.append(t)
+        differing = a[a0:a1] + b[b0:b1]
+        if len({t.shape for t in differing}) < len(differing):
+            differing = [any_order(differing)]
+        for t in differing:
+            t.optional = True
+        out += differing
     return fold_repeats(out)
 
 
+def any_order(tokens: list[Token]) -> Token:
+    """One repeated group for parts that come in a different order on each page, with every part once."""
+    parts: dict[str, Token] = {}
+    for t in tokens:
+        for p in t.parts if t.repeated and t.parts else [t]:
+            p.optional = True
+            parts[p.shape] = merged(parts[p.shape], p, True) if p.shape in parts else p
+    return Token(parts=list(parts.values()), repeated=True) if len(parts) > 1 else next(iter(parts.values()))
+
+
 def digest(text: str) -> str:
     return hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=12).hexdigest()
 
@@ -260,8 +274,12 @@ def rules(kinds: dict[str, list[Token]]) -> list[dict]:
     for container, wrapper in groups:
         slots = _slots(wrapper)
         usable = _usable(slots)
-        texts = {t.text for t in slots if t.path in usable and not _in_article(t.path) and t.text and t.pages >= TEMPLATE_PAGES and not t.repeated}
-        out.append({"paths": sorted(p for p in usable if _inside(p, container)), "texts": sorted(texts)})
+        paths = {p for p in usable if _inside(p, container)}
+        same = [t for t in slots if t.path in paths and t.text and t.pages >= TEMPLATE_PAGES and not t.repeated]
+        inside = [t for t in same if _in_article(t.path)]
+        if sum(t.chars for t in inside) > TEMPLATE_SHARE * sum(usable[p] for p in paths if _in_article(p)):
+            same = [t for t in same if not _in_article(t.path)]
+        out.append({"paths": sorted(paths), "texts": sorted({t.text for t in same})})
     return out
 
 

@@ -2,16 +2,19 @@
 
 Each document gets counts (words, symbols, repeated lines and words) and from them some rates.  A
 fixed base rule rejects texts that are too short or repeat themselves.  Above that, a document is
-rejected when one of its rates lies above the cutoff for its language.  Cutoffs come from labelled
-documents held out for the purpose: a cutoff is allowed only if an exact binomial test shows that
-it rejects at most a set share of good documents, at a confidence that holds for all rates, cutoffs
-and languages together.  Of the allowed ones, the most useful is taken.  Where the labels cannot
-show that a cutoff is safe, or none is of use, the rate rejects nothing.
+rejected when one of its rates lies above a cutoff for its language.
+
+A sample of labelled documents proposes the cutoffs, the most useful one first.  Good documents held
+out for the purpose then test them: one after another joins the rule as long as an exact binomial
+test shows that the rule as a whole rejects at most a set share of good documents.  The confidence
+holds for all languages together.  Where the labels cannot show that a rule is safe, only the base
+rule rejects.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +32,7 @@ MAX_REPEAT_PERCENT = 30
 
 # Cutoffs that are tried for every rate.
 CUTOFFS = [round(0.002 * 1.25**i, 5) for i in range(28)]
-# Bad documents that a cutoff must reject for each good one.
+# Bad documents that a cutoff must reject for each good one in the sample.
 WORTH = 10
 RATES = ("symbol_rate", "capital_rate", "dup_line_rate", "repeat_rate", "flagged_rate")
 
@@ -87,16 +90,26 @@ def text_statistics(docs: DataFrame, flagged: list[int] = ()) -> DataFrame:
     return rows.mapInArrow(measure, schema)
 
 
-def offensive_words(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000, most: int = 200) -> list[int]:
-    """Codes of the words that mark labelled toxic documents.
-
-    Learned from a sample of about ``fit_rows`` labelled documents.  A word counts if at least five
-    toxic documents have it and toxic documents are twenty times as likely to have it as others.
-    """
-    known = labels.where("toxic is not null and doc_id is not null").select(F.col("doc_id").cast("long"), "toxic").dropDuplicates(["doc_id"])
+def fit_sample(labels: DataFrame, fit_rows: int = 20_000) -> DataFrame:
+    """``(doc_id, toxic, good)`` of about ``fit_rows`` labelled documents."""
+    known = known_labels(labels)
     share = min(1.0, fit_rows / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1_000_000)) < int(share * 1_000_000))
+    return known.where(F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1_000_000)) < int(share * 1_000_000))
+
+
+def known_labels(labels: DataFrame) -> DataFrame:
+    """``(doc_id, toxic, good)``: good documents are of quality and not toxic."""
+    toxic = F.coalesce("toxic", F.lit(0)) == 1
+    return labels.where("doc_id is not null and (quality is not null or toxic = 1)").groupBy(F.col("doc_id").cast("long")).agg(
+        F.max(toxic).alias("toxic"), F.min((F.coalesce("quality", F.lit(0)) == 1) & ~toxic).alias("good"))
 
+
+def offensive_words(docs: DataFrame, sample: DataFrame) -> list[int]:
+    """Codes of the words that mark the toxic documents of ``sample``, which bounds their number.
+
+    A word counts if at least five toxic documents have it and toxic documents are twenty times as
+    likely to have it as others.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for s in steps(batches, breaks=~LETTERS, fold=FOLD):
             toxic = s.rows.column(0).to_numpy(zero_copy_only=False).astype(bool)
@@ -108,11 +121,11 @@ def offensive_words(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000,
                                              ["code", "bad", "n"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(sample), "doc_id").select("toxic", "text")
-    totals = sample.agg(F.sum(F.col("toxic").cast("int")), F.count("*")).first()
-    bad, good = totals[0] or 0, totals[1] - (totals[0] or 0)
+    totals = sample.agg(F.count_if("toxic"), F.count("*")).first()
+    bad, good = totals[0], totals[1] - totals[0]
     counts = texts.mapInArrow(count, "code long, bad long, n long").groupBy("code").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
     marks = counts.where((F.col("bad") >= 5) & (F.col("bad") * (good + 1) > 20 * (F.col("n") - F.col("bad") + 1) * bad))
-    return [r["code"] % 2**64 for r in marks.orderBy(F.desc("bad"), "code").limit(most).collect()]
+    return [r["code"] % 2**64 for r in marks.select("code").collect()]
 
 
 def chance_of_so_few(rejected: int, n: int, share: float) -> float:
@@ -126,32 +139,58 @@ def chance_of_so_few(rejected: int, n: int, share: float) -> float:
     return math.exp(top) * (1 + np.exp(np.cumsum(np.log(k * (1 - share) / ((n - k + 1) * share)))).sum())
 
 
-def controlled_cutoffs(statistics: DataFrame, labels: DataFrame, max_false: float = 0.01, risk: float = 0.05) -> DataFrame:
-    """``(stratum, rate, cutoff)``: the most useful cutoff of each rate and stratum that is shown to be safe.
+def proposed_cutoffs(rates: np.ndarray, good: np.ndarray) -> list[tuple[int, float]]:
+    """Cutoffs ``(number of the rate, cutoff)`` in the order of what each adds to those before it.
 
-    Good documents are those labelled as of quality and not toxic; those in ``labels`` must not have
-    taught the offensive words.  The risk is shared out evenly over all strata and rates.  Cutoffs
-    are tested from the largest down to the first that fails, which needs no further share of it.
+    A cutoff is worth the bad documents that it rejects, less WORTH for each good one.
+    """
+    out, left = [], np.ones(len(good), bool)
+    above = rates[:, :, None] > np.array(CUTOFFS)
+    while True:
+        worth = (above & left[:, None, None]).astype(np.int32)
+        worth = worth[~good].sum(axis=0) - WORTH * worth[good].sum(axis=0)
+        # Of equally useful cutoffs, the highest rejects the fewest others.
+        rate, at = np.unravel_index(worth.size - 1 - np.argmax(worth.ravel()[::-1]), worth.shape)
+        if worth[rate, at] <= 0:
+            return out
+        out.append((int(rate), CUTOFFS[at]))
+        left &= ~above[:, rate, at]
+
+
+def controlled_cutoffs(statistics: DataFrame, sample: DataFrame, labels: DataFrame, max_false: float = 0.01, risk: float = 0.05) -> DataFrame:
+    """``(stratum, rate, cutoff)``: cutoffs that together reject at most ``max_false`` of the good documents.
+
+    ``sample`` proposes cutoffs for each stratum; the good ones of ``labels``, which must not be in the
+    sample, test them.  Each proposal is tested together with all before it, down to the first that
+    fails, so a stratum needs one share of the risk however many there are.
     """
-    known = labels.where("doc_id is not null and (quality is not null or toxic = 1)").groupBy(F.col("doc_id").cast("long")).agg(
-        F.min((F.coalesce("quality", F.lit(0)) == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
-    held = statistics.where(~base_failed()).join(known, "doc_id")
-    tests = held.select("stratum", "good", F.explode(F.array(*(F.struct(F.lit(r).alias("rate"), F.col(r).alias("value")) for r in RATES))).alias("x"))
-    above = [F.count_if((F.col("x.value") > c) & (F.col("good") == good)).alias(f"{name}{i}")
-             for i, c in enumerate(CUTOFFS) for name, good in (("good", True), ("bad", False))]
-    rows = tests.groupBy("stratum", "x.rate").agg(F.count_if("good").alias("n"), *above).collect()
-    found = []
-    for r in rows:
-        best = 0
-        for i in reversed(range(len(CUTOFFS))):
-            if chance_of_so_few(r[f"good{i}"], r["n"], max_false) > risk / len(rows):
-                break
-            worth = r[f"bad{i}"] - WORTH * r[f"good{i}"]
-            if worth > 0 and worth >= best:
-                best, cutoff = worth, CUTOFFS[i]
-        if best:
-            found.append((r["stratum"], r["rate"], cutoff))
-    return statistics.sparkSession.createDataFrame(found, "stratum string, rate string, cutoff double")
+    statistics = statistics.where(~base_failed())
+    tuned: dict = defaultdict(list)
+    for r in statistics.join(F.broadcast(sample), "doc_id").select("stratum", "good", *RATES).collect():
+        tuned[r["stratum"]].append(r[1:])
+    rows = []
+    for stratum, known in tuned.items():
+        known = np.array(known, float)
+        rows += [(stratum, i, RATES[rate], cutoff) for i, (rate, cutoff) in enumerate(proposed_cutoffs(known[:, 1:], known[:, 0] > 0))]
+    spark = statistics.sparkSession
+    steps_ = spark.createDataFrame(rows, "stratum string, step int, rate string, cutoff double")
+    proposals = steps_.groupBy(F.col("stratum").alias("of")).agg(F.sort_array(F.collect_list(F.struct("step", "rate", "cutoff"))).alias("steps"))
+    # The first step that rejects a good document; one row per stratum and step reaches the driver program.
+    values = F.create_map(*(x for r in RATES for x in (F.lit(r), F.col(r))))
+    tested = statistics.join(known_labels(labels).where("good"), "doc_id").join(F.broadcast(proposals), F.col("stratum").eqNullSafe(F.col("of")))
+    rejected = F.array_min(F.transform(F.filter("steps", lambda x: values[x["rate"]] > x["cutoff"]), lambda x: x["step"]))
+    counts: dict = defaultdict(dict)
+    for r in tested.groupBy("stratum", rejected.alias("step")).agg(F.count("*").alias("n")).collect():
+        counts[r["stratum"]][r["step"]] = r["n"]
+    safe = []
+    for stratum, step, rate, cutoff in rows:
+        mine = counts[stratum]
+        false = sum(n for k, n in mine.items() if k is not None and k <= step)
+        if chance_of_so_few(false, sum(mine.values()), max_false) > risk / len(tuned):
+            mine.clear()  # nor does any later step of this stratum hold
+        else:
+            safe.append((stratum, rate, cutoff))
+    return spark.createDataFrame(safe, "stratum string, rate string, cutoff double").groupBy("stratum", "rate").agg(F.min("cutoff").alias("cutoff"))
 
 
 def base_failed():
@@ -164,10 +203,11 @@ def judge(docs: DataFrame, labels: DataFrame, max_false: float = 0.01, risk: flo
     Null texts count as empty, and a null language is a stratum of its own.  Labels may be missing
     or null; without enough of them only the base rule rejects.
     """
-    # Toxic documents and a quarter of the others teach the offensive words; the cutoffs are tested on good ones of the rest.
+    # Toxic documents and a quarter of the others teach; good ones of the rest test.
     teaches = F.pmod(F.xxhash64(F.col("doc_id").cast("long"), F.lit("part")), F.lit(4)) == 0
-    statistics = stored(text_statistics(docs, offensive_words(docs, labels.where(teaches | (F.col("toxic") == 1)))), "text-statistics")
-    cutoffs = controlled_cutoffs(statistics, labels.where(~teaches), max_false, risk).groupBy("stratum").pivot("rate", list(RATES)).agg(F.first("cutoff"))
+    sample = fit_sample(labels.where(teaches | (F.col("toxic") == 1)))
+    statistics = stored(text_statistics(docs, offensive_words(docs, sample)), "text-statistics")
+    cutoffs = controlled_cutoffs(statistics, sample, labels.where(~teaches), max_false, risk).groupBy("stratum").pivot("rate", list(RATES)).agg(F.first("cutoff"))
     cutoffs = cutoffs.select(F.col("stratum").alias("of"), *(F.col(r).alias(f"max_{r}") for r in RATES))
     exceeded = [F.coalesce(F.col(r) > F.col(f"max_{r}"), F.lit(False)) for r in RATES]
     rejected = exceeded[0]

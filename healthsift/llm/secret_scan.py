@@ -39,26 +39,43 @@ OPEN, CLOSE, OTHER = "\x01", "\x02", "\x03"
 SPAN = "struct<start:int,kind:int,end:int,scope:int,text:string>"
 
 
+def running_sums(values: Column) -> Column:
+    """Sum of each element of an array and all before it.
+
+    Each pass adds the element 1, 2, 4, ... places before, so the time grows little faster than the array.
+    """
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int"))
+
+    def add(sums: Column, k: Column) -> Column:
+        back = F.pow(F.lit(2), k).cast("int")
+        return F.transform(sums, lambda x, i: x + F.when(i >= back, F.get(sums, i - back)).otherwise(0))
+
+    return F.reduce(passes, values, add)
+
+
 def matches(text: Column, kind: str) -> Column:
     """Spans of all matches of a kind, leftmost first.
 
-    The matches are put between marks, and the pieces between the marks are measured one after
-    another.  ``text`` must be free of the marks.  scope: blank lines before the match.
+    The matches are put between marks, and the lengths of the pieces between the marks add up to
+    their places.  ``text`` must be free of the marks.  scope: blank lines before the match.
     """
     pattern, group, least = (STRONG | WEAK)[kind]
     pieces = F.split(F.regexp_replace(text, pattern, f"{OPEN}$0{CLOSE}"), OPEN, -1)
-    nothing = F.struct(F.lit(0).alias("at"), F.lit(0).alias("scope"), F.array().cast(f"array<{SPAN}>").alias("found"))
-
-    def step(done: Column, piece: Column) -> Column:
-        close = F.instr(piece, CLOSE)
-        span = F.struct(done["at"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), (done["at"] + close - 1).alias("end"),
-                        done["scope"].alias("scope"), F.substring_index(piece, CLOSE, 1).alias("text"))
-        return F.struct((done["at"] + F.length(piece) - F.when(close > 0, 1).otherwise(0)).alias("at"),
-                        (done["scope"] + F.length(piece) - F.length(F.replace(piece, F.lit("\n\n"), F.lit("\n")))).alias("scope"),
-                        F.when(close > 0, F.concat(done["found"], F.array(span))).otherwise(done["found"]).alias("found"))
-
-    return F.filter(F.reduce(pieces, nothing, step, lambda done: done["found"]),
-                    lambda s: F.length(F.regexp_extract(s["text"], pattern if group else "(?s).*", group)) >= least)
+    measured = F.transform(pieces, lambda p: F.struct(
+        p.alias("text"), (F.length(p) - F.when(F.instr(p, CLOSE) > 0, 1).otherwise(0)).alias("length"),
+        (F.length(p) - F.length(F.replace(p, F.lit("\n\n"), F.lit("\n")))).alias("blank")))
+
+    def spans(m: Column) -> Column:
+        ends, scopes = running_sums(m["length"]), running_sums(m["blank"])
+        placed = F.arrays_zip(m["text"].alias("text"), m["length"].alias("length"), ends.alias("end"), m["blank"].alias("blank"), scopes.alias("scope"))
+        return F.transform(F.filter(placed, lambda p: F.instr(p["text"], CLOSE) > 0), lambda p: F.struct(
+            (p["end"] - p["length"]).alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
+            (p["end"] - p["length"] + F.instr(p["text"], CLOSE) - 1).alias("end"), (p["scope"] - p["blank"]).alias("scope"),
+            F.substring_index(p["text"], CLOSE, 1).alias("text")))
+
+    # The array of one element names the pieces, so that they are measured once.
+    found = F.flatten(F.transform(F.array(measured), spans))
+    return F.filter(found, lambda s: F.length(F.regexp_extract(s["text"], pattern if group else "(?s).*", group)) >= least)
 
 
 def written(spans: Column) -> Column:

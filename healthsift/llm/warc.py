@@ -287,15 +287,22 @@ def write_pages(pages: DataFrame, path: str) -> None:
 
 
 def archived_pages(spark: SparkSession, path: str) -> DataFrame:
-    """``(page_id, payload_bytes, payload_digest, record_type, refers_to)`` from the headers of an archive."""
+    """``(page_id, payload_bytes, payload_digest, record_type, refers_to, intact)`` of the pages in an archive.
+
+    Size and digest of a response come from the payload itself; intact tells whether it is what its
+    header names.  A revisit has no payload, so its header counts, and intact is null.
+    """
     register(spark)
-    page = lambda name: F.regexp_extract(name, r"^urn:page:(\d+)$", 1).try_cast("long")
-    return spark.read.format("warc").option("payload", "false").load(path).where(F.col("record_type").isin("response", "revisit")).select(
-        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+    page = lambda name: F.regexp_extract(name, r"^urn:page:(-?\d+)$", 1).try_cast("long")
+    response, digest = F.col("record_type") == "response", F.sha2("payload", 256)
+    return spark.read.format("warc").load(path).where(F.col("record_type").isin("response", "revisit")).select(
+        page("record_id").alias("page_id"), F.when(response, F.length("payload").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(response, digest).otherwise(F.col("payload_digest")).alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"),
+        F.when(response, digest == F.col("payload_digest")).alias("intact"))
 
 
 def pages_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive every page, then list the records of the archive."""
+    """Archive every page, then read the archive back."""
     path = run_dir(spark, "page-archive")
     write_pages(spark.read.parquet(f"{tables_dir}/pages.parquet"), path)
     return archived_pages(spark, path)

@@ -56,6 +56,51 @@ def test_wrapper_has_optional_and_repeated_parts():
     assert any(t.optional and t.path.endswith("p.note") for t in found) and any(t.repeated and t.parts for t in found)
 
 
+def article_pages(n, body):
+    return [(i, f"http://one.example/{i}", f"<html><body><nav>menu</nav>{body(i)}<footer>end</footer></body></html>", "x", "x", "x") for i in range(n)]
+
+
+def test_an_article_with_comments_keeps_its_text(spark):
+    pages = article_pages(8, lambda i: f'<article class="post has-comments"><p>text number {i}</p><div class="comments">hi</div></article><article class="comment">reader {i}</article>')
+    got = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(pages, SCHEMA)).collect()}
+    assert got == {i: f"text number {i}" for i in range(8)}
+
+
+def test_template_text_inside_articles_goes(spark):
+    pages = article_pages(8, lambda i: f'<article><div class="box">Read our terms</div><p>text number {i}, which differs</p></article>')
+    got = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(pages, SCHEMA)).collect()}
+    assert got == {i: f"text number {i}, which differs" for i in range(8)}
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    pages = article_pages(8, lambda i: "<article><div class='box'>Read our terms</div><p>the same text on all pages</p></article>")
+    got = {r.text for r in page_text.extract(spark.createDataFrame(pages, SCHEMA)).collect()}
+    assert got == {"Read our terms\n\nthe same text on all pages"}
+
+
+def test_wrappers_of_mixed_blocks_stop_growing():
+    def parts(pages):
+        def page(k):
+            order = random.Random(k).sample(range(60), 60)
+            return page_text.page_wrapper("<body>" + "".join(f'<div class="b{chr(97 + i % 26)}{chr(97 + i // 26)}">text {k} {i}</div>' for i in order) + "</body>")
+        wrapper = page_text._one_wrapper((("x", "k"), page(k)) for k in range(pages))
+        return len(page_text._slots(wrapper["x", "k"]))
+    assert parts(160) < 1.5 * parts(80)
+
+
+def test_damaged_payloads_are_noticed(spark, tmp_path):
+    pages = spark.createDataFrame([(-5, "http://a/1", "kept text " * 30, "x", "x", "x"), (-4, "http://a/2", "kept text " * 30, "x", "x", "x"),
+                                   (2, "http://a/3", "damaged text", "x", "x", "x")], SCHEMA)
+    warc.write_pages(pages.coalesce(1), f"{tmp_path}/archive")
+    [path] = [p for p in (tmp_path / "archive").glob("*.warc*")]
+    raw = warc.opened(io.BytesIO(path.read_bytes()), path.name).read()
+    (tmp_path / "damaged").mkdir()
+    (tmp_path / "damaged" / "a.warc").write_bytes(raw.replace(b"damaged text", b"Damaged text"))
+    got = {r.page_id: r for r in warc.archived_pages(spark, f"{tmp_path}/damaged").collect()}
+    assert {i: r.intact for i, r in got.items()} == {-5: True, -4: None, 2: False} and got[-4].refers_to == -5
+    assert got[2].payload_digest == hashlib.sha256(b"Damaged text").hexdigest()
+
+
 def test_archive_round_trip(spark, tmp_path):
     same, short = "é same payload " * 20, "short"
     rows = [(3, "http://a/ b", same), (1, "http://a/1", same), (2, None, same), (4, "u", short), (5, "u", short), (6, "u", None), (7, "u", "\r\n\r\nWARC/1.1\r\n" * 20)]
