@@ -2,22 +2,25 @@
 
 Every word is a context: a restaurant that seats the words that follow it.  Customers sit down by the
 Chinese restaurant process, and each new table sends a customer to the parent restaurant that all
-contexts share.  Gibbs sweeps seat everyone anew; tables and the parent's probabilities are averaged
-over the sweeps.
+contexts share.  Gibbs sweeps seat everyone anew.  Each of the last sweeps gives every pair of words a
+probability, and the mean of these scores the texts.
 
-Pairs of neighbouring words, contexts and words are distributed tables.  A pair that occurs once has
-one table in every sweep, so only repeated pairs are seated again.  Only what has a fixed largest size
-is sent to all tasks: the most frequent words and pairs; the others are joined.
+The words of all texts travel once, to the restaurants of the words before them, and sums of
+log-probabilities travel back.  A restaurant lies in one task, but the most frequent words have theirs
+spread over many.  The parent restaurant lists the most frequent words one by one and the others
+together, so it has a fixed largest size and every task can hold it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import RDD, StorageLevel, TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthsift.llm.tables import documents, stored
@@ -25,11 +28,14 @@ from healthsift.llm.words import BASE, Step, mix, steps
 
 # Code of the end of a text; as a context, its start.
 END = 0
-# Most frequent words and pairs that every task holds.
-HELD, HELD_PAIRS = 500_000, 2_000_000
-# Largest table that a join sends to all executors.
-SENT_ROWS = 1_000_000
-BURN_IN, SAMPLES = 3, 5
+# Most frequent words, which the parent restaurant lists one by one.
+LISTED = 500_000
+# A word with more than this share of all words has its restaurant spread over the tasks.
+LARGE_SHARE = 1 / 2000
+# Words that are packed together, and words of all texts that one task seats.
+PACKED_WORDS, TASK_WORDS = 2_000_000, 4_000_000
+MOST_TEXTS = 1 << 15
+BURN_IN, SAMPLES = 2, 3
 STRENGTH = 1.0
 # Customers that are seated one by one; later ones sit down in ever larger parties.
 ONE_BY_ONE = 32
@@ -39,28 +45,56 @@ FOLD = np.where((_bytes >= 65) & (_bytes <= 90), _bytes + 32, _bytes).astype(np.
 
 
 @dataclass
-class Model:
-    """held, counts: sorted codes of the most frequent words, and their counts; pairs, log_pairs: sorted
-    codes of the most frequent pairs, and the log10 probability of their second word after the first;
-    end: training texts; tokens, words: all and distinct training tokens."""
+class Vocabulary:
+    """listed, counts: sorted codes of the most frequent words, and their counts; end: training texts;
+    tokens, words: all and distinct training tokens."""
 
-    held: np.ndarray
+    listed: np.ndarray
     counts: np.ndarray
-    pairs: np.ndarray
-    log_pairs: np.ndarray
     end: int
     tokens: int
     words: int
 
+    @property
+    def large(self) -> np.ndarray:
+        """Sorted codes of the contexts that are spread over the tasks."""
+        return np.union1d(np.array([END], np.uint64), self.listed[self.counts > LARGE_SHARE * self.tokens])
+
     def base(self, count: np.ndarray) -> np.ndarray:
         return np.log10((count + 0.5) / (self.tokens + 0.5 * (self.words + 1)))
 
 
-def looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), default, values.dtype)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], default)
+@dataclass
+class Parent:
+    """What a sweep needs from all restaurants: the parent's probability of each listed word, and of any
+    other word; the tables of large contexts before the sweep, and after it once it is done."""
+
+    sweep: int
+    share: np.ndarray
+    tables: np.ndarray
+    after: np.ndarray | None = None
+
+
+@dataclass
+class Restaurants:
+    """The contexts of one task and the pairs of a context and a word behind it.
+
+    code, total: of each context; of: the context of each pair; word: its second word as a place in
+    the list, or the list's length for others; n: how often training texts have it; key: chance.
+    """
+
+    code: np.ndarray
+    total: np.ndarray
+    of: np.ndarray
+    word: np.ndarray
+    n: np.ndarray
+    key: np.ndarray
+
+
+def places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where sorted ``keys`` hold the wanted values; their number where they do not."""
+    at = np.searchsorted(keys, wanted)
+    return np.where(np.r_[keys, np.uint64(0)][at] == wanted, at, len(keys)) if len(keys) else at
 
 
 def discount(ones: int, twos: int) -> float:
@@ -68,10 +102,6 @@ def discount(ones: int, twos: int) -> float:
     return min(0.95, max(0.05, ones / (ones + 2 * twos))) if ones else 0.5
 
 
-def pair_codes(before: np.ndarray, code: np.ndarray) -> np.ndarray:
-    return mix(before * BASE + code)
-
-
 def seated(customers: np.ndarray, pull: np.ndarray, d: float, key: np.ndarray) -> np.ndarray:
     """Tables of each dish after its customers have sat down; ``pull`` is the weight of a new table.
 
@@ -92,176 +122,249 @@ def seated(customers: np.ndarray, pull: np.ndarray, d: float, key: np.ndarray) -
     return tables
 
 
-def _columns(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
-    return [batch.column(batch.schema.get_field_index(c)).to_numpy(zero_copy_only=False) for c in names]
+# ------------------------------------------------------------------ vocabulary
 
-
-def _size_hint(rows: int) -> str:
-    return "broadcast" if rows <= SENT_ROWS else "merge"
+def _transitions(s: Step) -> tuple[np.ndarray, np.ndarray]:
+    """Code of every word and end of a text, and the number of its text."""
+    code = np.full(len(s.code) + len(s.counts), END, np.uint64)
+    code[np.arange(len(s.code)) + s.text_of_word] = s.code
+    return code, np.repeat(np.arange(len(s.counts)), s.counts + 1)
 
 
-def _seat_pairs(d: float, sweep: int):
+def _packs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts of a task, many at a time: their ids, whether each is held out, codes of their words and whose they are."""
+    ids, held, codes, owners, words = [], [], [], [], 0
+    for s in steps(batches, fold=FOLD):
+        # A step of very many short texts is cut up.
+        for at in range(0, len(s.counts), MOST_TEXTS // 2):
+            rows = s.rows.slice(at, MOST_TEXTS // 2)
+            if ids and (words > PACKED_WORDS or len(ids) + rows.num_rows > MOST_TEXTS):
+                yield ids, np.concatenate(held), np.concatenate(codes), np.concatenate(owners)
+                ids, held, codes, owners, words = [], [], [], [], 0
+            code, owner = _transitions(s)
+            mine = slice(*np.searchsorted(owner, (at, at + rows.num_rows)))
+            codes.append(code[mine])
+            owners.append(owner[mine] - at + len(ids))
+            ids += rows["row"].to_pylist()
+            held.append(rows["held_out"].to_numpy(zero_copy_only=False).astype(bool))
+            words += len(codes[-1])
+    if ids:
+        yield ids, np.concatenate(held), np.concatenate(codes), np.concatenate(owners)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, held, code, owner in _packs(batches):
+        code, n = np.unique(code[~held[owner]], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(n)], ["code", "n"])
+
+
+def vocabulary(docs: DataFrame) -> Vocabulary:
+    """Words of the texts of ``docs (row, text, held_out)`` that are not held out."""
+    counts = stored(docs.mapInArrow(_count_words, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")), "word-counts")
+    # Few rows, as counts that differ add up.
+    spread = np.array(sorted((r["n"], r["rows"]) for r in counts.groupBy("n").agg(F.count("*").alias("rows")).collect()), np.int64).reshape(-1, 2)
+    fits = spread[np.cumsum(spread[::-1, 1])[::-1] <= LISTED, 0]
+    rows = counts.where(F.col("n") >= int(fits[0]) if len(fits) else F.lit(False)).toArrow()
+    code, n = rows["code"].to_numpy().view(np.uint64), rows["n"].to_numpy()
+    order, end = np.argsort(code), counts.where(F.col("code") == END).first()
+    return Vocabulary(code[order], n[order], end["n"] if end else 0, int((spread[:, 0] * spread[:, 1]).sum()), int(spread[:, 1].sum()))
+
+
+# ----------------------------------------------- from texts to restaurants
+
+def packed(v: Vocabulary, before: np.uint64, code: np.ndarray, text: np.ndarray, tasks: int) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
+    """Words by the task of their context.  ``before``: the code ahead of the first; ``text``: twice the number of the text, plus 1 if it is held out.
+
+    Every context is listed once with its number of pairs, every pair once with its number of texts.
+    """
+    every, at = np.unique(np.r_[before, code], return_inverse=True)
+    key = np.sort((at[:-1].astype(np.uint64) << np.uint64(40)) | (at[1:].astype(np.uint64) << np.uint64(16)) | text.astype(np.uint64))
+    begin = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    often, key = np.diff(np.r_[begin, len(key)]), key[begin]
+    context, word = (key >> np.uint64(40)).astype(np.int64), (key >> np.uint64(16)).astype(np.int64) & 0xFFFFFF
+    spread, large, place = mix(every + BASE), np.isin(every, v.large), places(v.listed, every)
+    task = (np.where(large[context], mix(spread[context] ^ every[word]), spread[context]) % np.uint64(tasks)).astype(np.int64)
+    order = np.argsort(task.astype(np.uint16) if tasks < 1 << 16 else task, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(task[order])) + 1):
+        c, w = context[part], word[part]
+        pair = np.flatnonzero(np.r_[True, (np.diff(c) != 0) | (np.diff(w) != 0)])
+        first = np.flatnonzero(np.r_[True, np.diff(c[pair]) != 0])
+        named = place[w[pair]]
+        yield int(task[part[0]]), (
+            every[c[pair[first]]], np.diff(np.r_[first, len(pair)]).astype(np.uint32), named.astype(np.uint32), every[w[pair]][named == len(v.listed)],
+            np.diff(np.r_[pair, len(part)]).astype(np.uint32), (key[part] & np.uint64(0xFFFF)).astype(np.uint16), often[part].astype(np.uint32))
+
+
+def _send(known, tasks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Packed words of each task's texts, and once for each pack the texts themselves."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            before, code, n, pull, summed = _columns(batch, "before", "code", "n", "pull", "summed")
-            key = mix(pair_codes(before.view(np.uint64), code.view(np.uint64)) + np.uint64(sweep))
-            tables = seated(n, pull, d, key).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, (before, code, n, tables, summed + (tables if sweep >= BURN_IN else 0)))],
-                                             ["before", "code", "n", "tables", "summed"])
+        for number, (ids, held, code, owner) in enumerate(_packs(batches)):
+            pack = TaskContext.get().partitionId() << 24 | number
+            rows = [(pack % tasks, (ids, held, np.bincount(owner, minlength=len(ids))))]
+            text = owner * 2 + held[owner]
+            for at in range(0, len(code), PACKED_WORDS):
+                here = slice(at, at + PACKED_WORDS)
+                rows += packed(known.value, code[at - 1] if at else np.uint64(END), code[here], text[here], tasks)
+            yield pa.RecordBatch.from_arrays([pa.array([t for t, _ in rows], pa.int32()), pa.array([pack] * len(rows), pa.int64()),
+                                              pa.array([pickle.dumps(x, 5) for _, x in rows], pa.binary())], ["task", "pack", "packed"])
     return run
 
 
-def _seat_parent(d: float, pull: float, sweep: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            code, sent = _columns(batch, "code", "sent")
-            upper = seated(sent, np.full(len(sent), pull), d, mix(code.view(np.uint64) + np.uint64(sweep))).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, (code, sent, upper))], ["code", "sent", "upper"])
-    return run
+def opened(v: Vocabulary, chunks: list[tuple[np.ndarray, ...]]) -> tuple[Restaurants, np.ndarray]:
+    """The restaurants of a task, and the pair behind each entry of the chunks."""
+    before, pairs, word, other, texts, text, often = (np.concatenate(x) for x in zip(*chunks))
+    code, context = np.unique(before, return_inverse=True)
+    word, names = word.astype(np.int64), np.unique(other)
+    word[word == len(v.listed)] += np.searchsorted(names, other)
+    key, pair = np.unique((np.repeat(context, pairs) << 32) | word, return_inverse=True)
+    pair = np.repeat(pair, texts)
+    trains = text & 1 == 0
+    n = np.bincount(pair[trains], often[trains], len(key)).astype(np.int64)
+    of, word = key >> 32, key & 0xFFFFFFFF
+    total = np.bincount(of, n, len(code))
+    # Large contexts have their other words in other tasks.
+    total = np.where(code == END, v.end, np.where(np.isin(code, v.large), np.r_[v.counts, 0][places(v.listed, code)], total))
+    chance = mix(code[of] * BASE + np.r_[v.listed, names][word])
+    return Restaurants(code, total, of, np.minimum(word, len(v.listed)), n, chance), pair
+
+
+# ----------------------------------------------------------------- seating
+
+@dataclass
+class Floor:
+    """What the sweeps of a task need: pairs that occur more than once, and counts of those that occur once."""
+
+    large: np.ndarray
+    single: np.ndarray
+    served: np.ndarray
+    of: np.ndarray
+    word: np.ndarray
+    n: np.ndarray
+    key: np.ndarray
+    counts: tuple[int, int]
 
 
-def pair_probabilities(pairs: DataFrame, contexts: DataFrame, words: DataFrame) -> DataFrame:
-    """``(before, code, n, p)``: predictive probability of the second word of every pair after the first.
+def floor(v: Vocabulary, r: Restaurants) -> Floor:
+    once, more = r.n == 1, r.n > 1
+    return Floor(places(v.large, r.code), np.bincount(r.of[once], minlength=len(r.code)), np.bincount(r.word[once], minlength=len(v.listed) + 1).astype(np.int32),
+                 r.of[more], r.word[more], r.n[more], r.key[more], (int(once.sum()), int((r.n == 2).sum())))
 
-    pairs: ``(before, code, n)``, with n = 0 for pairs to score that training texts do not have.
-    contexts, words: ``(before, total, singles, repeated)`` and ``(code, singles, repeated)``, where
-    singles and repeated count the pairs that occur once and more often.
+
+def seat(f: Floor, parent: Parent, d: float) -> tuple[np.ndarray, np.ndarray]:
+    """Tables of each pair and of each context after a sweep.
+
+    Everyone is seated twice: the number of tables that the first seating leaves draws new ones in the second.
     """
-    ones, twos = pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    d, dishes = discount(ones, twos), words.count()
-    hint = _size_hint(max(dishes, contexts.count()))
-    seats = pairs.where("n > 1").select("before", "code", "n", F.lit(1).cast("long").alias("tables"), F.lit(0).cast("long").alias("summed"))
-    shares, unseen, upper = [], 0.0, dishes
+    tables = np.ones(len(f.n))
+    known = f.large < len(parent.tables)
+    for again in range(2):
+        opened_ = f.single + np.bincount(f.of, tables, len(f.single))
+        opened_[known] = parent.tables[f.large[known]]
+        pull = (STRENGTH + d * opened_[f.of]) * parent.share[f.word]
+        tables = seated(f.n, pull, d, mix(f.key + np.uint64(2 * parent.sweep + again)))
+    opened_ = f.single + np.bincount(f.of, tables, len(f.single))
+    if parent.after is not None:
+        opened_[known] = parent.after[f.large[known]]
+    return tables, opened_
+
+
+def _sent(f: Floor, tables: np.ndarray, large: int) -> np.ndarray:
+    """Tables by word, as the parent's customers, then tables of the large contexts."""
+    own = f.single + np.bincount(f.of, tables, len(f.single))
+    mine = f.large < large
+    return np.r_[f.served + np.bincount(f.word, tables, len(f.served)), np.bincount(f.large[mine], own[mine], large)].astype(np.int64)
+
+
+def parent_after(v: Vocabulary, sent: np.ndarray, sweep: int, d: float) -> Parent:
+    """Seat the customers that all restaurants have sent to the parent."""
+    sent, tables = sent[:len(v.listed) + 1], sent[len(v.listed) + 1:]
+    others = v.words - len(v.listed)
+    start = (STRENGTH + d * v.words) / (v.words + 1)
+    # Each of the words that are not listed has about one table.
+    upper = np.r_[seated(sent[:-1], np.full(len(v.listed), start), d, mix(v.listed + np.uint64(sweep))), min(others, sent[-1])]
+    new = (STRENGTH + d * upper.sum()) / (v.words + 1)
+    share = sent - d * upper + new
+    share[-1] = (sent[-1] - d * upper[-1]) / (others + 1) + new
+    return Parent(sweep, share / (STRENGTH + sent.sum()), tables.astype(np.float64))
+
+
+def probabilities(v: Vocabulary, r: Restaurants, parents: list[Parent], d: float) -> np.ndarray:
+    """Mean predictive probability of the second word of every pair after the first."""
+    f, more, out = floor(v, r), r.n > 1, np.zeros(len(r.n))
+    for parent in parents:
+        seats, opened_ = seat(f, parent, d)
+        tables = np.minimum(r.n, 1).astype(np.float64)
+        tables[more] = seats
+        out += (r.n - d * tables + (STRENGTH + d * opened_[r.of]) * parent.share[r.word]) / (STRENGTH + r.total[r.of])
+    return out / len(parents)
+
+
+# ------------------------------------------------------------------ scores
+
+def train(v: Vocabulary, known, items: RDD) -> tuple[list[Parent], float]:
+    """The samples of the parent restaurant, and the discount."""
+    large = len(v.large)
+
+    def open_(rows: Iterator) -> Iterator[Floor]:
+        chunks = [x for x in (pickle.loads(r["packed"]) for r in rows) if len(x) > 3]
+        if chunks:
+            yield floor(known.value, opened(known.value, chunks)[0])
+
+    floors = items.mapPartitions(open_).persist(StorageLevel.DISK_ONLY)
+    ones, twos = (sum(x) for x in zip(*floors.map(lambda f: f.counts).collect()))
+    d = discount(ones, twos)
+    parent = parent_after(v, floors.map(lambda f: _sent(f, np.ones(len(f.n)), large)).treeReduce(np.add), 0, d)
+    samples = []
     for sweep in range(BURN_IN + SAMPLES):
-        sent = words.select("code", F.col("singles").alias("sent")).union(seats.select("code", "tables")).groupBy("code").agg(F.sum("sent").alias("sent"))
-        parent = stored(sent.mapInArrow(_seat_parent(d, (STRENGTH + d * upper) / (dishes + 1), sweep), "code long, sent long, upper long"), "parent-tables")
-        customers, upper = (x or 0 for x in parent.agg(F.sum("sent"), F.sum("upper")).first())
-        new = (STRENGTH + d * upper) / (dishes + 1)
-        share = parent.select("code", ((F.col("sent") - d * F.col("upper") + new) / (STRENGTH + customers)).alias("share"))
+        now = items.context.broadcast(parent)
+        after = parent_after(v, floors.map(lambda f, now=now: _sent(f, seat(f, now.value, d)[0], large)).treeReduce(np.add), sweep + 1, d)
         if sweep >= BURN_IN:
-            shares.append(share)
-            unseen += new / (STRENGTH + customers) / SAMPLES
-        opened = stored(contexts.where("repeated > 0").select("before", F.col("singles").alias("open")).union(seats.select("before", "tables"))
-                        .groupBy("before").agg(F.sum("open").alias("open")), "open-tables")
-        served = share.join(words.where("repeated > 0").select("code").hint(hint), "code", "left_semi")
-        pull = ((STRENGTH + d * F.col("open")) * F.col("share")).alias("pull")
-        seats = stored(seats.join(opened.hint(hint), "before").join(served.hint(hint), "code").select("before", "code", "n", pull, "summed")
-                       .mapInArrow(_seat_pairs(d, sweep), "before long, code long, n long, tables long, summed long"), "seats")
-    share = shares[0]
-    for other in shares[1:]:
-        share = share.union(other)
-    share = stored(share.groupBy("code").agg((F.sum("share") / SAMPLES).alias("share")), "parent-shares")
-    mean = F.col("summed") / SAMPLES
-    opened = stored(contexts.select("before", "total", F.col("singles").cast("double").alias("open"))
-                    .union(seats.select("before", F.lit(0).cast("long"), mean)).groupBy("before").agg(F.sum("total").alias("total"), F.sum("open").alias("open")), "open-tables")
-    every = seats.select("before", "code", "n", mean.alias("tables")).union(pairs.where("n <= 1").select("before", "code", "n", F.col("n").cast("double")))
-
-    def known(name: str, default: float = 0.0) -> Column:
-        return F.coalesce(name, F.lit(default))
-
-    p = (F.col("n") - d * F.col("tables") + (STRENGTH + d * known("open")) * known("share", unseen)) / (STRENGTH + known("total"))
-    return every.join(opened.hint(hint), "before", "left").join(share.hint(hint), "code", "left").select("before", "code", "n", p.alias("p"))
-
-
-def _transitions(s: Step) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every word and end of a text: the code before it, its own, and the number of its text."""
-    code = np.full(len(s.code) + len(s.counts), END, np.uint64)
-    code[np.arange(len(s.code)) + s.text_of_word] = s.code
-    return np.r_[np.array([END], np.uint64), code[:-1]], code, np.repeat(np.arange(len(s.counts)), s.counts + 1)
+            samples.append(replace(parent, after=after.tables))
+        parent = after
+    floors.unpersist()
+    return samples, d
+
+
+def _score(known, samples, d: float) -> Callable[[Iterator], Iterator[tuple[int, tuple]]]:
+    """Sums over the pairs of one task, for each pack of texts; and the texts."""
+    def run(rows: Iterator) -> Iterator[tuple[int, tuple]]:
+        v, packs, chunks = known.value, [], []
+        for r in rows:
+            x = pickle.loads(r["packed"])
+            if len(x) == 3:
+                yield r["pack"], x
+            else:
+                packs.append(r["pack"])
+                chunks.append(x)
+        if not chunks:
+            return
+        r, pair = opened(v, chunks)
+        value = np.log10(probabilities(v, r, samples.value, d))
+        base = np.where(r.code == END, 0, v.base(r.total))
+        seen = (r.code != END) & (r.total > 0)
+        at = 0
+        for pack, (*_, text, often) in zip(packs, chunks):
+            mine = pair[at:at + len(text)]
+            at += len(text)
+            text, context = text >> 1, r.of[mine]
+            yield pack, (np.bincount(text, often * seen[context]).astype(np.uint32), np.bincount(text, often * base[context]),
+                         np.bincount(text, often * value[mine]).astype(np.float32), None)
+    return run
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for s in steps(batches, fold=FOLD):
-        before, code, owner = _transitions(s)
-        trains = ~_columns(s.rows, "held_out")[0].astype(bool)
-        _, at, of = np.unique(pair_codes(before, code), return_index=True, return_inverse=True)
-        n = np.bincount(of, trains[owner], len(at)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(before[at].view(np.int64)), pa.array(code[at].view(np.int64)), pa.array(n)], ["before", "code", "n"])
-
-
-def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        before, code, n, p = _columns(batch, "before", "code", "n", "p")
-        pair = pair_codes(before.view(np.uint64), code.view(np.uint64)).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n), pa.array(np.log10(p))], ["code", "n", "value"])
-
-
-def _most_frequent(table: DataFrame, spread: np.ndarray, most: int, value: str) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted codes of at most ``most`` rows with the highest n, and their ``value``; spread: rows by n."""
-    fits = spread[np.cumsum(spread[::-1, 1])[::-1] <= most, 0]
-    rows = table.where(F.col("n") >= int(fits[0]) if len(fits) else F.lit(False)).select("code", value).toArrow()
-    code, values = (rows.column(c).to_numpy() for c in ("code", value))
-    order = np.argsort(code.view(np.uint64))
-    return code.view(np.uint64)[order], values[order]
-
-
-def _spread(table: DataFrame) -> np.ndarray:
-    """How many rows have each n: few rows, as counts that differ add up."""
-    return np.array(sorted((r["n"], r["rows"]) for r in table.groupBy("n").agg(F.count("*").alias("rows")).collect()), np.int64).reshape(-1, 2)
-
-
-def train(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of the texts of ``docs (text, held_out)`` that are not held out, and the table
-    ``(code, n, value)`` of its words with their counts and of all pairs in ``docs`` with their log10 probability."""
-    pairs = stored(docs.select("text", "held_out").mapInArrow(_count_pairs, "before long, code long, n long")
-                   .groupBy("before", "code").agg(F.sum("n").alias("n")), "pair-counts")
-    counted = [F.sum("n").alias("total"), F.count_if(F.col("n") == 1).alias("singles"), F.count_if(F.col("n") > 1).alias("repeated")]
-    contexts, words = (stored(pairs.where("n > 0").groupBy(c).agg(*counted), f"{c}-counts") for c in ("before", "code"))
-    scored = stored(pair_probabilities(pairs, contexts, words).mapInArrow(_coded, "code long, n long, value double"), "pair-scores")
-    counts = words.select("code", F.col("total").alias("n"))
-    spread = _spread(counts)
-    end = counts.where(F.col("code") == END).first()
-    model = Model(*_most_frequent(counts, spread, HELD, "n"), *_most_frequent(scored, _spread(scored), HELD_PAIRS, "value"),
-                  end["n"] if end else 0, int((spread[:, 0] * spread[:, 1]).sum()), int(spread[:, 1].sum()))
-    return model, counts.select("code", "n", F.lit(None).cast("double").alias("value")).union(scored.select("code", F.lit(None).cast("long"), "value"))
-
-
-def scores(docs: DataFrame, model: Model, table: DataFrame) -> DataFrame:
-    """``(row, held_out, n_tokens, n_known, base_score, score)`` of ``docs (row, text, held_out)``.
-
-    Words and pairs that the model does not hold are summed up after a join with ``table``.
-    """
-    held = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = held.value
-        for s in steps(batches, fold=FOLD):
-            texts, owner = len(s.counts), s.text_of_word
-            words, of = np.unique(s.code, return_inverse=True)
-            count = looked_up(m.held, m.counts, words, 0)
-            apart = (count == 0)[of]
-            base = np.bincount(owner, np.where(apart, 0, m.base(count)[of]), texts) + m.base(np.array(m.end))
-            known = np.bincount(owner[~apart], minlength=texts) + (m.end > 0)
-            before, after, text = _transitions(s)
-            pairs, of_pair = np.unique(pair_codes(before, after), return_inverse=True)
-            value = looked_up(m.pairs, m.log_pairs, pairs, np.nan)[of_pair]
-            missing = np.isnan(value)
-            total = np.bincount(text, np.where(missing, 0, value), texts)
-            # Words and pairs to look up: once for each text.
-            codes = np.r_[words, pairs]
-            key = np.sort(np.r_[owner[apart] * len(codes) + of[apart], text[missing] * len(codes) + len(words) + of_pair[missing]])
-            begin = np.flatnonzero(np.diff(key, prepend=-1))
-            often, key = np.diff(np.r_[begin, len(key)]), key[begin]
-            row, code = key // len(codes), codes[key % len(codes)]
-            place = mix(np.arange(texts, dtype=np.uint64) + s.code[:1].sum())
-            rows = np.r_[np.arange(texts), row]
-            zero = np.zeros(len(row))
-            yield pa.RecordBatch.from_arrays(
-                [s.rows.column(0).take(pa.array(rows)), s.rows.column(2).take(pa.array(rows)), pa.array(np.r_[place, code].view(np.int64)),
-                 pa.array(np.r_[np.zeros(texts, np.int64), often]), pa.array(np.r_[s.counts + 1, zero.astype(np.int64)]),
-                 pa.array(np.r_[known, zero.astype(np.int64)]), pa.array(np.r_[base, zero]), pa.array(np.r_[total, zero])],
-                ["row", "held_out", "code", "often", "n_tokens", "n_known", "base_score", "score"])
-
-    found = docs.select("row", "text", "held_out").mapInArrow(
-        score, "row long, held_out boolean, code long, often long, n_tokens long, n_known long, base_score double, score double")
-    seen = F.coalesce("n", F.lit(0))
-    # Every pair is in the table, so a row without a value stands for a word.
-    base = F.when(F.col("value").isNull(), F.log10((seen + 0.5) / (model.tokens + 0.5 * (model.words + 1)))).otherwise(0)
-    return found.join(table.hint("merge"), "code", "left").groupBy("row").agg(
-        F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(seen > 0, F.col("often")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base_score") + F.col("often") * base).alias("base_score"),
-        F.sum(F.col("score") + F.col("often") * F.coalesce("value", F.lit(0.0))).alias("score"))
+def _texts(v: Vocabulary) -> Callable[[tuple[int, Iterable[tuple]]], Iterator[tuple]]:
+    """Rows of a pack of texts from the sums of all tasks.  The end of a text is a word that no context stands for."""
+    def run(group: tuple[int, Iterable[tuple]]) -> Iterator[tuple]:
+        parts = sorted(group[1], key=len)
+        ids, held, tokens = parts[0]
+        known, base, score = (np.zeros(len(ids)) for _ in range(3))
+        # Sums of floating-point numbers depend on their order.
+        for part in sorted(parts[1:], key=lambda p: (len(p[1]), p[1].sum(), p[2].sum())):
+            for total, x in zip((known, base, score), part):
+                total[:len(x)] += x
+        known, base = known + (v.end > 0), base + v.base(np.array(v.end))
+        yield from zip(ids, held.tolist(), tokens.tolist(), known.astype(np.int64).tolist(), base.tolist(), score.tolist())
+    return run
 
 
 def score_documents(docs: DataFrame, folds: int = 5, held_out_fold: int = 1) -> DataFrame:
@@ -270,13 +373,21 @@ def score_documents(docs: DataFrame, folds: int = 5, held_out_fold: int = 1) ->
     A row is held out if the CRC-32 of its doc_id leaves ``held_out_fold`` when divided by
     ``folds``.  n_tokens counts the words and the end of the text; n_known those seen in training.
     base_score is the log10 probability under smoothed word frequencies, score that of the model.
-    Null texts count as empty.  Rows that repeat a doc_id are scored together.
+    Null texts count as empty.  Rows that repeat a doc_id have a score each.
     """
+    spark = docs.sparkSession
     fold = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds)) == held_out_fold, F.lit(False))
     rows = docs.select(F.col("doc_id").cast("long").alias("row"), "text", fold.alias("held_out"))
-    model, table = train(rows)
-    return scores(rows, model, table).select(
-        F.col("row").alias("doc_id"), "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    v = vocabulary(rows)
+    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+    tasks = max(1, round(v.tokens * folds / (folds - 1) / TASK_WORDS))
+    known = spark.sparkContext.broadcast(v)
+    # All jobs read the same shuffle, so texts are packed once.
+    items = rows.mapInArrow(_send(known, tasks), "task int, pack long, packed binary").repartitionById(tasks, "task").rdd
+    samples, d = train(v, known, items) if v.tokens else ([], 0.0)
+    sums = items.mapPartitions(_score(known, spark.sparkContext.broadcast(samples), d)).groupByKey(tasks)
+    scored = spark.createDataFrame(sums.flatMap(_texts(v)), schema, verifySchema=False)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(v.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
