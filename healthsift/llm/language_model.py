@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ LISTED = 500_000
 # A word with more than this share of all words has its restaurant spread over the tasks.
 LARGE_SHARE = 1 / 2000
 # Words that are packed together, and words of all texts that one task seats.
-PACKED_WORDS, TASK_WORDS = 2_000_000, 4_000_000
+PACKED_WORDS, TASK_WORDS = 1_000_000, 2_500_000
 MOST_TEXTS = 1 << 15
 BURN_IN, SAMPLES = 2, 3
 STRENGTH = 1.0
@@ -47,18 +47,18 @@ FOLD = np.where((_bytes >= 65) & (_bytes <= 90), _bytes + 32, _bytes).astype(np.
 @dataclass
 class Vocabulary:
     """listed, counts: sorted codes of the most frequent words, and their counts; end: training texts;
-    tokens, words: all and distinct training tokens."""
+    tokens, words: all and distinct training tokens; large: sorted codes of the contexts that are
+    spread over the tasks."""
 
     listed: np.ndarray
     counts: np.ndarray
     end: int
     tokens: int
     words: int
+    large: np.ndarray = field(init=False)
 
-    @property
-    def large(self) -> np.ndarray:
-        """Sorted codes of the contexts that are spread over the tasks."""
-        return np.union1d(np.array([END], np.uint64), self.listed[self.counts > LARGE_SHARE * self.tokens])
+    def __post_init__(self) -> None:
+        self.large = np.union1d(np.array([END], np.uint64), self.listed[self.counts > LARGE_SHARE * self.tokens])
 
     def base(self, count: np.ndarray) -> np.ndarray:
         return np.log10((count + 0.5) / (self.tokens + 0.5 * (self.words + 1)))
