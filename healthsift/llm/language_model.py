@@ -33,7 +33,9 @@ LISTED = 500_000
 # A word with more than this share of all words has its restaurant spread over the tasks.
 LARGE_SHARE = 1 / 2000
 # Words that are packed together, and words of all texts that one task seats.
-PACKED_WORDS, TASK_WORDS = 1_000_000, 2_500_000
+PACKED_WORDS, TASK_WORDS = 1_000_000, 1_600_000
+# Tasks' worth of restaurants whose customers for the parent are added up at once.
+TOGETHER = 4
 MOST_TEXTS = 1 << 15
 BURN_IN, SAMPLES = 2, 3
 STRENGTH = 1.0
@@ -216,10 +218,11 @@ def opened(v: Vocabulary, chunks: list[tuple[np.ndarray, ...]]) -> tuple[Restaur
     code, context = np.unique(before, return_inverse=True)
     word, names = word.astype(np.int64), np.unique(other)
     word[word == len(v.listed)] += np.searchsorted(names, other)
-    key, pair = np.unique((np.repeat(context, pairs) << 32) | word, return_inverse=True)
-    pair = np.repeat(pair, texts)
-    trains = text & 1 == 0
-    n = np.bincount(pair[trains], often[trains], len(key)).astype(np.int64)
+    word |= np.repeat(context, pairs) << 32
+    key, pair = np.unique(word, return_inverse=True)
+    del word
+    pair = np.repeat(pair.astype(np.int32), texts)
+    n = np.bincount(pair, np.where(text & 1, 0, often), len(key)).astype(np.int64)
     of, word = key >> 32, key & 0xFFFFFFFF
     total = np.bincount(of, n, len(code))
     # Large contexts have their other words in other tasks.
@@ -310,14 +313,19 @@ def train(v: Vocabulary, known, items: RDD) -> tuple[list[Parent], float]:
         if chunks:
             yield floor(known.value, opened(known.value, chunks)[0])
 
+    def total(sent: Callable[[Floor], np.ndarray]) -> np.ndarray:
+        nobody = np.zeros(len(v.listed) + 1 + large, np.int64)
+        parts = floors.coalesce(-(-items.getNumPartitions() // TOGETHER)).mapPartitions(lambda some: [sum(map(sent, some), nobody)])
+        return parts.treeReduce(np.add)
+
     floors = items.mapPartitions(open_).persist(StorageLevel.DISK_ONLY)
     ones, twos = (sum(x) for x in zip(*floors.map(lambda f: f.counts).collect()))
     d = discount(ones, twos)
-    parent = parent_after(v, floors.map(lambda f: _sent(f, np.ones(len(f.n)), large)).treeReduce(np.add), 0, d)
+    parent = parent_after(v, total(lambda f: _sent(f, np.ones(len(f.n)), large)), 0, d)
     samples = []
     for sweep in range(BURN_IN + SAMPLES):
         now = items.context.broadcast(parent)
-        after = parent_after(v, floors.map(lambda f, now=now: _sent(f, seat(f, now.value, d)[0], large)).treeReduce(np.add), sweep + 1, d)
+        after = parent_after(v, total(lambda f, now=now: _sent(f, seat(f, now.value, d)[0], large)), sweep + 1, d)
         if sweep >= BURN_IN:
             samples.append(replace(parent, after=after.tables))
         parent = after
