@@ -33,9 +33,9 @@ LISTED = 500_000
 # A word with more than this share of all words has its restaurant spread over the tasks.
 LARGE_SHARE = 1 / 2000
 # Words that are packed together, and words of all texts that one task seats.
-PACKED_WORDS, TASK_WORDS = 1_000_000, 1_600_000
+PACKED_WORDS, TASK_WORDS = 700_000, 1_000_000
 # Tasks' worth of restaurants whose customers for the parent are added up at once.
-TOGETHER = 4
+TOGETHER = 6
 MOST_TEXTS = 1 << 15
 BURN_IN, SAMPLES = 2, 3
 STRENGTH = 1.0
@@ -298,8 +298,8 @@ def probabilities(v: Vocabulary, r: Restaurants, parents: list[Parent], d: float
         seats, opened_ = seat(f, parent, d)
         tables = np.minimum(r.n, 1).astype(np.float64)
         tables[more] = seats
-        out += (r.n - d * tables + (STRENGTH + d * opened_[r.of]) * parent.share[r.word]) / (STRENGTH + r.total[r.of])
-    return out / len(parents)
+        out += r.n - d * tables + (STRENGTH + d * opened_)[r.of] * parent.share[r.word]
+    return out / (len(parents) * (STRENGTH + r.total)[r.of])
 
 
 # ------------------------------------------------------------------ scores
