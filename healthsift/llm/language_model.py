@@ -32,6 +32,8 @@ END = 0
 LISTED = 500_000
 # A word with more than this share of all words has its restaurant spread over the tasks.
 LARGE_SHARE = 1 / 2000
+# Bytes of text that are split into words at a time: memory that a task needs comes back to it only in part.
+STEP_BYTES = 1_000_000
 # Words that are packed together, and words of all texts that one task seats.
 PACKED_WORDS, TASK_WORDS = 700_000, 1_000_000
 # Tasks' worth of restaurants whose customers for the parent are added up at once.
@@ -136,7 +138,7 @@ def _transitions(s: Step) -> tuple[np.ndarray, np.ndarray]:
 def _packs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray]]:
     """Texts of a task, many at a time: their ids, whether each is held out, codes of their words and whose they are."""
     ids, held, codes, owners, words = [], [], [], [], 0
-    for s in steps(batches, fold=FOLD):
+    for s in steps(batches, fold=FOLD, step_bytes=STEP_BYTES):
         # A step of very many short texts is cut up.
         for at in range(0, len(s.counts), MOST_TEXTS // 2):
             rows = s.rows.slice(at, MOST_TEXTS // 2)

@@ -103,8 +103,8 @@ def window_starts(first: np.ndarray, width: int) -> np.ndarray:
 
 
 def steps(batches: Iterable[pa.RecordBatch], column: str = "text", breaks: np.ndarray = WHITE_SPACE,
-          fold: np.ndarray | None = None) -> Iterator[Step]:
-    """Split the texts of record batches into words, some megabytes at a time.
+          fold: np.ndarray | None = None, step_bytes: int = STEP_BYTES) -> Iterator[Step]:
+    """Split the texts of record batches into words, about ``step_bytes`` of text at a time.
 
     Null texts count as empty.  ``breaks`` marks the bytes between words; ``fold`` maps each byte
     to the one it counts as in the codes, for example its lower-case form.
@@ -119,7 +119,7 @@ def steps(batches: Iterable[pa.RecordBatch], column: str = "text", breaks: np.nd
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
         at = 0
         while at < len(texts):
-            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + STEP_BYTES, "right")) - 1)
+            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + step_bytes, "right")) - 1)
             yield split_words(batch.slice(at, to - at), data[offsets[at]:offsets[to]],
                               offsets[at:to + 1] - offsets[at], breaks, fold)
             at = to
