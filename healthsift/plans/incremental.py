@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthsift.sources import cells as cell_source
+from healthsift.sources.files import materialize
 
 DAY = dt.timedelta(days=1)
 
@@ -43,7 +44,7 @@ def completed_windows(spark: SparkSession, folder: str) -> set[dt.date]:
 
 
 def _mark(spark: SparkSession, folder: str, days: list[dt.date]) -> None:
-    spark.createDataFrame([(d,) for d in days], "window_start date").write.mode("append").parquet(
+    spark.createDataFrame([(d,) for d in days], "window_start date").coalesce(1).write.mode("append").parquet(
         f"{folder}/_windows")
 
 
@@ -86,28 +87,49 @@ def incremental_snapshot_export(cells: DataFrame, first_day: str, last_day: str,
         return spark.createDataFrame([], "window_start date, id string, val string")
 
 
+def _current_parts(spark: SparkSession, folder: str, done: set[dt.date]) -> dict[int, str]:
+    """The newest finished version of each part of a target table (as many rows as parts and merges)."""
+    try:
+        rows = spark.read.parquet(f"{folder}/_parts").collect()
+    except AnalysisException:
+        return {}
+    newest: dict[int, dt.date] = {}
+    for r in rows:
+        if r["version"] in done:
+            newest[r["part"]] = max(r["version"], newest.get(r["part"], r["version"]))
+    return {part: f"{folder}/target/version={version.isoformat()}/part={part}" for part, version in newest.items()}
+
+
 def latest_report_upsert(cells: DataFrame, first_day: str, last_day: str, folder: str,
-                         windows_per_merge: int = 1) -> DataFrame:
+                         windows_per_merge: int = 1, parts: int = 64) -> DataFrame:
     """Merge each day window's newest bodies into a target table keyed by id.
 
     A row is replaced only by a cell with a greater ``(ts, value)``, null
-    value lowest, so merging a window twice changes nothing.  Each merge
-    writes a new version of the target under ``folder/target``; the
-    window's marker makes it the current one.
+    value lowest, so merging a window twice changes nothing.  The target
+    under ``folder/target`` is divided by a hash of the id, and a merge
+    writes a new version of those parts only that its window has rows for;
+    the window's marker makes them current.
     """
     spark = cells.sparkSession
     done = completed_windows(spark, folder)
     pending = [d for d in _days(first_day, last_day) if d not in done]
-    current = f"{folder}/target/v={max(done).isoformat()}" if done else None
+    current = _current_parts(spark, folder, done)
+    schema = "id string, ts timestamp, val string"
+
+    def target(paths: list[str]) -> DataFrame:
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
     for chunk in _chunks(pending, windows_per_merge):
         lo = dt.datetime.combine(chunk[0], dt.time(), dt.timezone.utc)
         hi = dt.datetime.combine(chunk[-1] + DAY, dt.time(), dt.timezone.utc)
-        window = cell_source.newest_per_key(cell_source.cells_in_range(cells, lo, hi))
-        merged = window if current is None else spark.read.parquet(current).unionByName(window)
-        merged = merged.groupBy("id").agg(F.max(F.struct("ts", "val")).alias("n")).select(
-            "id", F.col("n.ts").alias("ts"), F.col("n.val").alias("val"))
-        current = f"{folder}/target/v={chunk[-1].isoformat()}"
-        merged.write.mode("overwrite").parquet(current)
+        version, part = chunk[-1], F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part")
+        window = materialize(cell_source.newest_per_key(cell_source.cells_in_range(cells, lo, hi)), f"{folder}/windows/{version.isoformat()}")
+        changed = [r["part"] for r in window.select(part).distinct().collect()]
+        if changed:
+            merged = target([current[p] for p in changed if p in current]).unionByName(window).groupBy("id").agg(
+                F.max(F.struct("ts", "val")).alias("n")).select("id", "n.ts", "n.val", part)
+            merged.write.mode("overwrite").partitionBy("part").parquet(f"{folder}/target/version={version.isoformat()}")
+            spark.createDataFrame([(p, version) for p in changed], "part int, version date").coalesce(1).write.mode("append").parquet(f"{folder}/_parts")
+            current |= {p: f"{folder}/target/version={version.isoformat()}/part={p}" for p in changed}
         _mark(spark, folder, chunk)
-    target = spark.read.parquet(current) if current else None
-    return target if target is not None else spark.createDataFrame([], "id string, ts timestamp, val string")
+    return target(list(current.values()))

@@ -20,6 +20,10 @@ CHAIN_COLUMNS = ["id", "valid", "version", "last", "this", *APP_COLUMNS, *BUILD_
 DAY_HASH_COLUMNS = ["id", "valid", "version", "lastping", "thisping", *APP_COLUMNS, *BUILD_COLUMNS,
                     "checksum", "ndays", "ndays_with_session_data", "country", *SESSION_COLUMNS]
 
+DAY_HASH_SCHEMA = T.StructType([
+    T.StructField(c, T.BooleanType() if c == "valid" else T.IntegerType() if c in {"version", "ndays", "ndays_with_session_data", *SESSION_COLUMNS}
+                  else T.StringType()) for c in DAY_HASH_COLUMNS])
+
 ORPHAN_COLUMNS = [c for c in DAY_HASH_COLUMNS if c != "checksum"]
 
 RAW_PAIR_SCHEMA = T.StructType([

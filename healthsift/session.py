@@ -50,6 +50,25 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Folders that this process has handed out and not yet removed.
+_handed_out: list[str] = []
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh output folder for one run of a job, below the shared folder."""
-    return f"{shared_dir(spark)}/healthsift-runs/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/healthsift-runs/{name}-{uuid.uuid4().hex[:12]}"
+    _handed_out.append(path)
+    return path
+
+
+def remove_run_folders(spark: SparkSession) -> int:
+    """Remove the folders of this process's runs; returns how many there were.
+
+    Results of the jobs read these folders until they are written elsewhere, so call this last.
+    """
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _handed_out:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_handed_out.pop())
+        removed += path.getFileSystem(hadoop).delete(path, True)
+    return removed

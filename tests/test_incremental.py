@@ -3,7 +3,9 @@
 import datetime as dt
 import tempfile
 
+from healthsift import session
 from healthsift.plans import incremental
+from healthsift.schemas import CELL_SCHEMA
 
 from . import model
 
@@ -44,3 +46,23 @@ def test_upsert_equals_one_shot_snapshot(spark, data_dir):
     got = {r["id"]: r["val"] for r in result.collect()}
     want = model.snapshot([r.asDict() for r in cells.collect()], dt.datetime(2014, 1, 1), dt.datetime(2014, 6, 1))
     assert got == want
+
+
+def test_upsert_rewrites_only_parts_that_changed(spark, tmp_path):
+    at = lambda day, hour=1: dt.datetime(2014, 1, day, hour, tzinfo=dt.timezone.utc)
+    cells = [(f"k{i}", "data:json", at(1), "old") for i in range(40)] + [("k7", "data:json", at(3), "new"), ("k7", "data:json", at(3, 0), "between")]
+    table = spark.createDataFrame(cells, CELL_SCHEMA)
+    result = incremental.latest_report_upsert(table, "2014-01-01", "2014-01-04", str(tmp_path), parts=8)
+    assert {r.id: r.val for r in result.collect()} == {f"k{i}": "new" if i == 7 else "old" for i in range(40)}
+    written = {p.name: len([x for x in p.iterdir() if x.name.startswith("part=")]) for p in (tmp_path / "target").iterdir()}
+    assert written == {"version=2014-01-01": 8, "version=2014-01-03": 1}
+
+
+def test_only_own_run_folders_are_removed(spark):
+    session.remove_run_folders(spark)
+    mine = session.run_dir(spark, "mine")
+    other = mine.replace("mine-", "other-")
+    for path in (mine, other):
+        spark.range(3).write.parquet(path)
+    assert session.remove_run_folders(spark) == 1 and spark.read.parquet(other).count() == 3
+    assert session.remove_run_folders(spark) == 0
