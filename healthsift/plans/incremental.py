@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthsift.sources import cells as cell_source
-from healthsift.sources.files import materialize
 
 DAY = dt.timedelta(days=1)
 
@@ -43,8 +42,10 @@ def completed_windows(spark: SparkSession, folder: str) -> set[dt.date]:
     return {r["window_start"] for r in rows}
 
 
-def _mark(spark: SparkSession, folder: str, days: list[dt.date]) -> None:
-    spark.createDataFrame([(d,) for d in days], "window_start date").coalesce(1).write.mode("append").parquet(
+def _mark(spark: SparkSession, folder: str, days: list[dt.date], parts: list[int] | None = None) -> None:
+    """Record finished windows; the last of them names the ``parts`` of a target that were rewritten."""
+    rows = [(d, None) for d in days[:-1]] + [(days[-1], parts)]
+    spark.createDataFrame(rows, "window_start date, parts array<int>").coalesce(1).write.mode("append").parquet(
         f"{folder}/_windows")
 
 
@@ -87,17 +88,17 @@ def incremental_snapshot_export(cells: DataFrame, first_day: str, last_day: str,
         return spark.createDataFrame([], "window_start date, id string, val string")
 
 
-def _current_parts(spark: SparkSession, folder: str, done: set[dt.date]) -> dict[int, str]:
-    """The newest finished version of each part of a target table (as many rows as parts and merges)."""
+def _current_parts(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The newest version of each part of a target table (one row per merge is read)."""
     try:
-        rows = spark.read.parquet(f"{folder}/_parts").collect()
+        rows = spark.read.parquet(f"{folder}/_windows").where("parts is not null").orderBy("window_start").collect()
     except AnalysisException:
         return {}
-    newest: dict[int, dt.date] = {}
-    for r in rows:
-        if r["version"] in done:
-            newest[r["part"]] = max(r["version"], newest.get(r["part"], r["version"]))
-    return {part: f"{folder}/target/version={version.isoformat()}/part={part}" for part, version in newest.items()}
+    return {part: _part_path(folder, r["window_start"], part) for r in rows for part in r["parts"]}
+
+
+def _part_path(folder: str, version: dt.date, part: int) -> str:
+    return f"{folder}/target/version={version.isoformat()}/part={part}"
 
 
 def latest_report_upsert(cells: DataFrame, first_day: str, last_day: str, folder: str,
@@ -113,7 +114,7 @@ def latest_report_upsert(cells: DataFrame, first_day: str, last_day: str, folder
     spark = cells.sparkSession
     done = completed_windows(spark, folder)
     pending = [d for d in _days(first_day, last_day) if d not in done]
-    current = _current_parts(spark, folder, done)
+    current = _current_parts(spark, folder)
     schema = "id string, ts timestamp, val string"
 
     def target(paths: list[str]) -> DataFrame:
@@ -123,13 +124,12 @@ def latest_report_upsert(cells: DataFrame, first_day: str, last_day: str, folder
         lo = dt.datetime.combine(chunk[0], dt.time(), dt.timezone.utc)
         hi = dt.datetime.combine(chunk[-1] + DAY, dt.time(), dt.timezone.utc)
         version, part = chunk[-1], F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part")
-        window = materialize(cell_source.newest_per_key(cell_source.cells_in_range(cells, lo, hi)), f"{folder}/windows/{version.isoformat()}")
+        window = cell_source.newest_per_key(cell_source.cells_in_range(cells, lo, hi))
         changed = [r["part"] for r in window.select(part).distinct().collect()]
         if changed:
             merged = target([current[p] for p in changed if p in current]).unionByName(window).groupBy("id").agg(
                 F.max(F.struct("ts", "val")).alias("n")).select("id", "n.ts", "n.val", part)
             merged.write.mode("overwrite").partitionBy("part").parquet(f"{folder}/target/version={version.isoformat()}")
-            spark.createDataFrame([(p, version) for p in changed], "part int, version date").coalesce(1).write.mode("append").parquet(f"{folder}/_parts")
-            current |= {p: f"{folder}/target/version={version.isoformat()}/part={p}" for p in changed}
-        _mark(spark, folder, chunk)
+            current |= {p: _part_path(folder, version, p) for p in changed}
+        _mark(spark, folder, chunk, changed)
     return target(list(current.values()))
