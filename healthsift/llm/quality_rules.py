@@ -5,7 +5,7 @@ fixed base rule rejects texts that are too short or repeat themselves.  Above th
 rejected when one of its rates lies above a cutoff for its language.
 
 A sample of labelled documents proposes the cutoffs, the most useful one first.  Good documents held
-out for the purpose then test them: one after another joins the rule as long as an exact binomial
+out for the purpose then test them: the cutoffs come down to their place as long as an exact binomial
 test shows that the rule as a whole rejects at most a set share of good documents.  The confidence
 holds for all languages together.  Where the labels cannot show that a rule is safe, only the base
 rule rejects.
@@ -157,12 +157,23 @@ def proposed_cutoffs(rates: np.ndarray, good: np.ndarray) -> list[tuple[int, flo
         left &= ~above[:, rate, at]
 
 
+def lowered(proposals: list[tuple[int, float]]) -> list[tuple[int, float]]:
+    """The way to the proposed cutoffs: all rates start from the highest cutoff and come down by turns.
+
+    Should a proposal go too far, the others are near their place by then.
+    """
+    ways = [[(rate, c) for c in reversed(CUTOFFS) if c >= cutoff] for rate, cutoff in proposals]
+    longest = max(map(len, ways), default=0)
+    return [way[i - longest + len(way)] for i in range(longest) for way in ways if i >= longest - len(way)]
+
+
 def controlled_cutoffs(statistics: DataFrame, sample: DataFrame, labels: DataFrame, max_false: float = 0.01, risk: float = 0.05) -> DataFrame:
     """``(stratum, rate, cutoff)``: cutoffs that together reject at most ``max_false`` of the good documents.
 
     ``sample`` proposes cutoffs for each stratum; the good ones of ``labels``, which must not be in the
-    sample, test them.  Each proposal is tested together with all before it, down to the first that
-    fails, so a stratum needs one share of the risk however many there are.
+    sample, test them.  Cutoffs are lowered step by step and each step is tested together with all
+    before it, down to the first that fails, so a stratum needs one share of the risk however many
+    steps there are.
     """
     statistics = statistics.where(~base_failed())
     tuned: dict = defaultdict(list)
@@ -171,7 +182,7 @@ def controlled_cutoffs(statistics: DataFrame, sample: DataFrame, labels: DataFra
     rows = []
     for stratum, known in tuned.items():
         known = np.array(known, float)
-        rows += [(stratum, i, RATES[rate], cutoff) for i, (rate, cutoff) in enumerate(proposed_cutoffs(known[:, 1:], known[:, 0] > 0))]
+        rows += [(stratum, i, RATES[rate], cutoff) for i, (rate, cutoff) in enumerate(lowered(proposed_cutoffs(known[:, 1:], known[:, 0] > 0)))]
     spark = statistics.sparkSession
     steps_ = spark.createDataFrame(rows, "stratum string, step int, rate string, cutoff double")
     proposals = steps_.groupBy(F.col("stratum").alias("of")).agg(F.sort_array(F.collect_list(F.struct("step", "rate", "cutoff"))).alias("steps"))
