@@ -1,14 +1,14 @@
-"""Line deduplication: repeated runs of lines, found by prefix doubling over line codes.
+"""Line deduplication: repeated runs of lines, found in a suffix array that prefix doubling builds.
 
-Every position of a document's sequence of lines starts a suffix.  Doubling names the first 1, 2,
-4, ... lines of each suffix: the name of 2n lines is made of the names of its halves.  From these
-names follows that of a run of any length.  Suffixes whose run has one name form an interval of the
-suffix array whose common prefix is at least that run.  Of each interval the first suffix keeps its
-lines; the others repeat it, and theirs go.  Overlapping intervals add up to the longest repeated
-runs.
+The array orders the suffixes of all documents' sequences of lines.  A line that occurs once ends
+every repeat, so only the others enter it.  Lines are ranked first; the ranks of two neighbouring
+blocks of 1, 2, 4, ... lines then rank the block of twice the length.  Each ranking is one
+distributed sort of the distinct pairs, and a pair that occurs once is not followed further.
 
-Names are content hashes, so they agree between executors without a global sort; suffixes are
-grouped by name instead of being put in lexicographic order.
+Suffixes that share their first lines stand together in the array: an interval with that common
+prefix.  The ranks of the two blocks that begin and end a run name its interval, at any length.  Of
+each interval the first suffix in document order keeps its lines; the others repeat it, and theirs
+go.  Overlapping intervals add up to the longest repeated runs.
 
 Short runs recur by chance, so they count only where many documents share them: such lines are
 boilerplate, whatever stands around them.
@@ -16,7 +16,9 @@ boilerplate, whatever stands around them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from healthsift.llm.tables import documents, stored
@@ -25,91 +27,104 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Runs of so many words count as repeated once so many documents hold them.
 SHORT_WORDS, SHORT_DOCUMENTS = 5, 10
 
+# A document is known by its doc_id and a code of its text.
+DOCUMENT = ["doc_id", "text_code"]
+
 
-def _doubled(level: Column, by: int) -> Column:
-    """Names of runs twice as long as those of ``level``, which have ``by`` lines; null where the text ends before."""
-    return F.zip_with(level, F.slice(level, F.lit(by + 1), F.greatest(F.size(level), F.lit(1))), lambda a, b: F.when(
-        a.isNotNull() & b.isNotNull(), F.struct(F.xxhash64(a["name"], b["name"]).alias("name"), (a["words"] + b["words"]).alias("words"))))
+def _in_document(order: str) -> WindowSpec:
+    return Window.partitionBy(*DOCUMENT).orderBy(order)
 
 
-def _shortest_runs(rows: DataFrame, lines: str, min_words: int, way: int, name: str) -> DataFrame:
-    """Adds to ``rows`` the array ``name``: from each of ``lines`` on, the shortest run of ``min_words`` words.
+def recurring_lines(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text_code, at, line, before, after, rank)``: the lines that occur more than once.
 
-    The longest run that is still too short is put together from ever shorter names; one more line
-    completes it.
+    line is the line number from 0; at counts only lines with a word.  before and after count the
+    words of the document's recurring lines up to this one, without and with it.
+    """
+    lines = F.transform(F.split("text", "\n", -1), lambda x, i: F.struct(
+        i.alias("line"), F.xxhash64(x).alias("a"), F.xxhash64(F.lit(1), x).alias("b"), F.regexp_count(x, F.lit(WORD)).alias("words")))
+    lines = stored(docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_code"),
+                               F.posexplode(F.filter(lines, lambda x: x["words"] > 0)).alias("at", "x")).select(*DOCUMENT, "at", "x.*"), "lines")
+    place = F.struct(*DOCUMENT, "at")
+    names = lines.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    ranks = stored(names.select("a", "b").orderBy("a", "b").withColumn("rank", F.monotonically_increasing_id()), "line-ranks")
+    found = lines.join(ranks, ["a", "b"]).drop("a", "b").repartition(*DOCUMENT).dropDuplicates([*DOCUMENT, "at"])
+    after = F.sum("words").over(_in_document("at"))
+    return stored(found.withColumn("after", after).withColumn("before", F.col("after") - F.col("words")).drop("words"), "recurring-lines")
+
+
+def suffix_ranks(lines: DataFrame, min_words: int) -> dict[int, DataFrame]:
+    """For 1, 2, 4, ... lines: ``(doc_id, text_code, at, rank)``, the rank of the block that begins at each line.
+
+    Blocks that recur have equal ranks where their lines are equal; others have none.  Blocks that
+    are longer than any shortest run of ``min_words`` words are left out.
     """
-    levels, by = [f"names{way}"], 1
-    rows = rows.withColumn(levels[0], F.transform(lines, lambda x: F.struct(x["name"].alias("name"), x["words"].alias("words"))))
-    while 2 * by < min_words:
-        levels.append(f"names{way}_{by}")
-        rows = rows.withColumn(levels[-1], _doubled(F.col(levels[-2]), by))
-        by *= 2
-    rows = rows.withColumn("levels", F.array(*levels)).drop(*levels)
-    nothing = F.struct(F.lit(0).alias("n"), F.lit(0).alias("words"), F.lit(way).cast("long").alias("name"))
-    sizes = F.array(*map(F.lit, reversed(range(len(levels)))))
-
-    def short(_, i: Column) -> Column:
-        def longer(run: Column, size: Column) -> Column:
-            more = F.get(F.get("levels", size), i + run["n"])
-            return F.when(run["words"] + more["words"] < min_words, F.struct(
-                (run["n"] + F.pow(F.lit(2), size).cast("int")).alias("n"), (run["words"] + more["words"]).alias("words"),
-                F.xxhash64(run["name"], more["name"]).alias("name"))).otherwise(run)
-        return F.reduce(sizes, nothing, longer)
-
-    def complete(run: Column, i: Column) -> Column:
-        a, b = F.get(lines, i), F.get(lines, i + run["n"])
-        return F.struct(F.least(a["line"], b["line"]).alias("line"), F.greatest(a["line"], b["line"]).alias("last"),
-                        (run["words"] + b["words"]).alias("words"),
-                        F.when(b.isNotNull(), F.xxhash64(run["name"], b["name"])).alias("name"))
-
-    rows = rows.withColumn("short", F.transform(lines, short)).drop("levels")
-    return rows.withColumn(name, F.transform("short", complete)).drop("short")
-
-
-def _both_ways(rows: DataFrame, min_words: int, name: str) -> DataFrame:
-    """Adds to ``rows`` the array ``name``: the shortest runs of ``min_words`` words that begin or end at each of its lines."""
-    rows = _shortest_runs(rows, "lines", min_words, 0, "runs0")
-    rows = _shortest_runs(rows, "upward", min_words, 1, "runs1")
-    # A single line is the same run in both ways.
-    runs = F.concat("runs0", F.filter("runs1", lambda r: r["line"] < r["last"]))
-    return rows.withColumn(name, F.filter(runs, lambda r: r["name"].isNotNull())).drop("runs0", "runs1")
+    # inner_start and inner_end enclose the words between a block's first and last line.
+    block = lines.select(*DOCUMENT, "at", "rank", F.col("after").alias("inner_start"), F.col("before").alias("inner_end"))
+    out, size = {1: block}, 1
+    while 2 * size <= min_words:
+        second = F.first(F.struct("rank", "inner_end")).over(_in_document("at").rangeBetween(size, size))
+        pairs = block.withColumn("second", second).where(F.col("second.inner_end") - F.col("inner_start") < min_words).select(
+            *DOCUMENT, "at", "inner_start", "second.inner_end", F.col("rank").alias("head"), F.col("second.rank").alias("tail"))
+        ranks = stored(pairs.groupBy("head", "tail").count().where("count > 1").select("head", "tail").orderBy("head", "tail")
+                       .withColumn("rank", F.monotonically_increasing_id()), "block-ranks")
+        if ranks.isEmpty():
+            break
+        size *= 2
+        block = out[size] = stored(pairs.join(ranks, ["head", "tail"]).drop("head", "tail"), "blocks")
+    return out
 
 
 def line_runs(docs: DataFrame, min_words: int) -> DataFrame:
-    """``(doc_id, line, last, name, short, fresh)``: the shortest runs of ``min_words`` words that begin or end at each line.
+    """``(doc_id, text_code, line, last, interval, short)``: the shortest runs of ``min_words`` words that begin or end at each line.
 
-    Lines without a word are passed over.  line and last are line numbers from 0.  Runs that begin
-    at a line and those that end there are named apart; together they cover a repeated passage from
-    its first line to its last.  short marks the runs of SHORT_WORDS words that have fewer than
-    ``min_words``, fresh the first of them with its name in a document.
+    line and last are line numbers; interval names the suffixes that begin with the same run.  short
+    marks the runs of SHORT_WORDS words that have fewer than ``min_words``.
     """
-    lines = F.transform(F.split("text", "\n", -1), lambda x, i: F.struct(
-        i.alias("line"), F.xxhash64(x).alias("name"), F.regexp_count(x, F.lit(WORD)).alias("words")))
-    rows = docs.select(F.col("doc_id").cast("long"), F.filter(lines, lambda x: x["words"] > 0).alias("lines")).where(F.size("lines") > 0)
-    rows = _both_ways(rows.withColumn("upward", F.reverse("lines")), min_words, "long")
-    rows = _both_ways(rows, SHORT_WORDS, "short")
-    rows = rows.select("doc_id", "long", F.sort_array(F.transform(F.filter("short", lambda r: r["words"] < min_words), lambda r: F.struct(
-        r["name"].alias("name"), r["line"].alias("line"), r["last"].alias("last")))).alias("short"))
-
-    def run(r: Column, short: bool, fresh: Column) -> Column:
-        return F.struct(r["line"].alias("line"), r["last"].alias("last"), r["name"].alias("name"), F.lit(short).alias("short"), fresh.alias("fresh"))
-
-    runs = F.concat(F.transform("long", lambda r: run(r, False, F.lit(False))), F.transform("short", lambda r, i: run(
-        r, True, (i == 0) | (F.get("short", i - 1)["name"] != r["name"]))))
-    return rows.select("doc_id", F.explode(runs).alias("run")).select("doc_id", "run.*")
+    lines = recurring_lines(docs)
+    blocks = suffix_ranks(lines, min_words)
+    sizes = sorted(blocks)
+    ranks = reduce(DataFrame.unionByName, (blocks[s].select(*DOCUMENT, "at", F.lit(s).alias("size"), "rank") for s in sizes))
+    joined = ranks.unionByName(lines.select(*DOCUMENT, "at", "line", "before", "after"), allowMissingColumns=True)
+    rows = joined.repartition(*DOCUMENT).groupBy(*DOCUMENT, "at").agg(
+        *(F.max(c).alias(c) for c in ("line", "before", "after")),
+        *(F.max(F.when(F.col("size") == s, F.col("rank"))).alias(f"begins{s}") for s in sizes))
+    in_order = _in_document("at")
+    rows = rows.select("*", *(F.first(f"begins{s}").over(in_order.rangeBetween(1 - s, 1 - s)).alias(f"ends{s}") for s in sizes))
+    rows = rows.withColumn("here", F.struct("at", "line", "before", "after", *(f"{end}{s}" for s in sizes for end in ("begins", "ends"))))
+
+    def run(a: Column, b: Column, least: int) -> Column:
+        n, words = b["at"] - a["at"] + 1, b["after"] - a["before"]
+        size = reduce(lambda other, s: F.when(n >= s, F.struct(a[f"begins{s}"].alias("head"), b[f"ends{s}"].alias("tail"))).otherwise(other),
+                      sizes[1:], F.struct(a["begins1"].alias("head"), b["ends1"].alias("tail")))
+        whole = (words >= least) & (n < 2 * sizes[-1]) & size["head"].isNotNull() & size["tail"].isNotNull()
+        return F.when(whole & ((words < min_words) if least < min_words else F.lit(True)), F.struct(
+            a["line"].alias("line"), b["line"].alias("last"), F.struct(n.alias("n"), size["head"].alias("head"), size["tail"].alias("tail")).alias("interval"),
+            F.lit(least < min_words).alias("short")))
+
+    runs = []
+    for least in sorted({min_words, min(SHORT_WORDS, min_words)}):
+        runs.append(run(F.col("here"), F.last("here").over(_in_document("before").rangeBetween(0, least - 1)), least))
+        runs.append(run(F.first("here").over(_in_document("after").rangeBetween(1 - least, 0)), F.col("here"), least))
+    rows = rows.select(*DOCUMENT, *(r.alias(f"run{i}") for i, r in enumerate(runs)))
+    found = F.array_distinct(F.array_compact(F.array(*(f"run{i}" for i in range(len(runs))))))
+    return rows.select(*DOCUMENT, F.explode(found).alias("run")).select(*DOCUMENT, "run.*")
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 25) -> DataFrame:
-    """``(doc_id, removed)``: numbers of the lines that repeat an earlier run, for documents with any.
+    """``(doc_id, text_code, removed)``: numbers of the lines that repeat an earlier run, for documents with any.
 
-    Earlier means in a document of smaller doc_id, or further up in the same one.
+    Earlier means in a document of smaller doc_id, or further up in the same one.  Lines without a
+    word go where they lie within one of ``line_runs``.
     """
     runs = stored(line_runs(docs, min_words), "line-runs")
-    place = F.struct("doc_id", "line")
-    names = runs.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.count_if("fresh").alias("documents"), F.max("short").alias("short"))
-    first = stored(names.where((F.col("n") > 1) & (~F.col("short") | (F.col("documents") >= SHORT_DOCUMENTS))).select("name", "first"), "first-runs")
-    later = runs.join(first, "name").where(place > F.col("first")).select("doc_id", "line", "last")
-    return later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("line", "last")))).alias("removed"))
+    place = F.struct(*DOCUMENT, "line")
+    in_document = runs.groupBy("interval", "short", *DOCUMENT).agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    intervals = in_document.groupBy("interval", "short").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("documents"))
+    first = stored(intervals.where((F.col("first") < F.col("last")) & (~F.col("short") | (F.col("documents") >= SHORT_DOCUMENTS)))
+                   .select("interval", "first"), "first-runs")
+    later = runs.join(first, "interval").where(place > F.col("first")).select(*DOCUMENT, "line", "last")
+    return later.groupBy(*DOCUMENT).agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("line", "last")))).alias("removed"))
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 25) -> DataFrame:
@@ -117,11 +132,13 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 25) -> DataFrame:
 
     Adds n_lines and n_removed.  All rows stay, even if no line is left; a null text stays null.
     Runs of fewer words than ``min_words`` stay, unless they have SHORT_WORDS words and stand in
-    SHORT_DOCUMENTS documents.  Rows that repeat a doc_id and text are one
-    document, and rows without a doc_id are left as they are.  Columns of the names added are replaced.
+    SHORT_DOCUMENTS documents.  Rows that repeat a doc_id and text are one document; those that
+    repeat a doc_id with another text are documents of their own.  Rows without a doc_id are left as
+    they are.  Columns of the names added are replaced.
     """
     removed = stored(repeated_lines(docs.where("doc_id is not null"), min_words), "repeated-lines")
-    joined = docs.select(F.struct("*").alias("doc")).join(removed.hint("merge"), F.col("doc.doc_id") == removed.doc_id, "left").select(
+    same = (F.col("doc.doc_id") == removed.doc_id) & (F.xxhash64("doc.text") == removed.text_code)
+    joined = docs.select(F.struct("*").alias("doc")).join(removed.hint("merge"), same, "left").select(
         "doc", F.split("doc.text", "\n", -1).alias("lines"), "removed")
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     text = F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(
