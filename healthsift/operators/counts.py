@@ -41,5 +41,10 @@ def duplicate_group_counts(meta: DataFrame, keys: list[str] | None = None) -> Da
 
 
 def order_by_count(df: DataFrame, column: str = "cnt", ascending: bool = True) -> DataFrame:
-    """Global sort on a count column (a range-partitioned sort in Spark)."""
-    return df.orderBy(F.col(column).asc() if ascending else F.col(column).desc())
+    """Global sort on a count column (a range-partitioned sort in Spark).
+
+    Most groups often have the same count.  A hash of the other columns orders
+    them among themselves, so that they need not all go to one task.
+    """
+    others = F.xxhash64(*[F.col(c) for c in df.columns if c != column])
+    return df.orderBy(F.col(column).asc() if ascending else F.col(column).desc(), others)

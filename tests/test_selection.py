@@ -1,12 +1,14 @@
 """Chain heads, orphans, snapshots and numbering against brute-force versions."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from healthsift.operators import filters, orphans, selection
+from healthsift.operators import counts, filters, orphans, selection
 from healthsift.operators.extract import chain_metadata, day_hashes
+from healthsift.plans import catalog
 from healthsift.schemas import CHAIN_COLUMNS, ORPHAN_COLUMNS
 from healthsift.sources.cells import snapshot_scan
 
@@ -99,3 +101,13 @@ def test_pick_one_keeps_one_member_per_group(spark):
     assert all((r["doc_id"], r["text"]) in members for r in got)
     again = selection.pick_one(df.repartition(3), ["text"], id_col="doc_id").collect()
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, again), key=repr)
+
+
+def test_equal_counts_are_sorted_by_many_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ordered = counts.order_by_count(spark.range(4000).selectExpr("cast(id as string) text", "if(id < 5, 2, 1) n"), "n", ascending=False)
+        rows = ordered.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [r.n for r in rows] == [2] * 5 + [1] * 3995 and max(Counter(r.task for r in rows).values()) < 2000
