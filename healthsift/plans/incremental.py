@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from healthsift.sources import cells as cell_source
 
 DAY = dt.timedelta(days=1)
+# A part of an upserted table is written whole again when it has this many times as many versions as the last time.
+FOLD = 8
 
 
 def utc_day(ts) -> "F.Column":
@@ -88,13 +90,25 @@ def incremental_snapshot_export(cells: DataFrame, first_day: str, last_day: str,
         return spark.createDataFrame([], "window_start date, id string, val string")
 
 
-def _current_parts(spark: SparkSession, folder: str) -> dict[int, str]:
-    """The newest version of each part of a target table (one row per merge is read)."""
+def _part_paths(spark: SparkSession, folder: str) -> dict[int, list[str]]:
+    """All versions of each part of a target table, oldest first (one row per merge is read)."""
     try:
         rows = spark.read.parquet(f"{folder}/_windows").where("parts is not null").orderBy("window_start").collect()
     except AnalysisException:
         return {}
-    return {part: _part_path(folder, r["window_start"], part) for r in rows for part in r["parts"]}
+    out: dict[int, list[str]] = {}
+    for r in rows:
+        for part in r["parts"]:
+            out.setdefault(part, []).append(_part_path(folder, r["window_start"], part))
+    return out
+
+
+def _last_whole(versions: int) -> int:
+    """Which of so many versions of a part was the last to be written whole: the first, and every power of FOLD."""
+    whole = 1
+    while whole * FOLD <= versions:
+        whole *= FOLD
+    return whole
 
 
 def _part_path(folder: str, version: dt.date, part: int) -> str:
@@ -109,27 +123,35 @@ def latest_report_upsert(cells: DataFrame, first_day: str, last_day: str, folder
     value lowest, so merging a window twice changes nothing.  The target
     under ``folder/target`` is divided by a hash of the id, and a merge
     writes a new version of those parts only that its window has rows for;
-    the window's marker makes them current.
+    the window's marker makes them current.  Most versions hold the rows of
+    their window alone and are read together with the last whole one, so that
+    a body is rewritten a few times, not once for every later window.
     """
     spark = cells.sparkSession
     done = completed_windows(spark, folder)
     pending = [d for d in _days(first_day, last_day) if d not in done]
-    current = _current_parts(spark, folder)
+    versions = _part_paths(spark, folder)
     schema = "id string, ts timestamp, val string"
 
-    def target(paths: list[str]) -> DataFrame:
+    def rows(parts: list[int]) -> DataFrame:
+        paths = [path for p in parts for path in versions[p][_last_whole(len(versions[p])) - 1:]]
         return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
+    def newest(df: DataFrame) -> DataFrame:
+        return df.groupBy("id").agg(F.max(F.struct("ts", "val")).alias("n")).select("id", "n.ts", "n.val")
+
     for chunk in _chunks(pending, windows_per_merge):
         lo = dt.datetime.combine(chunk[0], dt.time(), dt.timezone.utc)
         hi = dt.datetime.combine(chunk[-1] + DAY, dt.time(), dt.timezone.utc)
         version, part = chunk[-1], F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part")
-        window = cell_source.newest_per_key(cell_source.cells_in_range(cells, lo, hi))
+        window = cell_source.cells_in_range(cells, lo, hi).toDF("id", "ts", "val")
         changed = [r["part"] for r in window.select(part).distinct().collect()]
         if changed:
-            merged = target([current[p] for p in changed if p in current]).unionByName(window).groupBy("id").agg(
-                F.max(F.struct("ts", "val")).alias("n")).select("id", "n.ts", "n.val", part)
-            merged.write.mode("overwrite").partitionBy("part").parquet(f"{folder}/target/version={version.isoformat()}")
-            current |= {p: _part_path(folder, version, p) for p in changed}
+            folded = [p for p in changed if p in versions and _last_whole(len(versions[p]) + 1) == len(versions[p]) + 1]
+            merged = newest(rows(folded).unionByName(window) if folded else window).select("*", part)
+            (merged.write.mode("overwrite").option("compression", "zstd").partitionBy("part")
+             .parquet(f"{folder}/target/version={version.isoformat()}"))
+            for p in changed:
+                versions.setdefault(p, []).append(_part_path(folder, version, p))
         _mark(spark, folder, chunk, changed)
-    return target(list(current.values()))
+    return newest(rows(list(versions)))

@@ -58,6 +58,20 @@ def test_upsert_rewrites_only_parts_that_changed(spark, tmp_path):
     assert written == {"version=2014-01-01": 8, "version=2014-01-03": 1}
 
 
+def test_upsert_stores_a_body_a_few_times_at_most(spark, tmp_path, monkeypatch):
+    at = lambda day: dt.datetime(2014, 1, day, 1, tzinfo=dt.timezone.utc)
+    # One id gets a new body every day, the others come once.
+    table = spark.createDataFrame([(k, "data:json", at(d), f"body{d}") for d in range(1, 8) for k in ("same", f"k{d}")], CELL_SCHEMA)
+    want = {"same": "body7", **{f"k{d}": f"body{d}" for d in range(1, 8)}}
+    for fold, most in ((8, 14), (2, 28)):
+        monkeypatch.setattr(incremental, "FOLD", fold)
+        folder = f"{tmp_path}/{fold}"
+        incremental.latest_report_upsert(table, "2014-01-01", "2014-01-05", folder, parts=1)
+        result = incremental.latest_report_upsert(table, "2014-01-01", "2014-01-07", folder, parts=1)
+        assert sorted((r.id, r.val) for r in result.collect()) == sorted(want.items())
+        assert spark.read.parquet(f"{folder}/target").count() <= most
+
+
 def test_only_own_run_folders_are_removed(spark):
     session.remove_run_folders(spark)
     mine = session.run_dir(spark, "mine")
