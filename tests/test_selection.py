@@ -111,3 +111,8 @@ def test_equal_counts_are_sorted_by_many_tasks(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert [r.n for r in rows] == [2] * 5 + [1] * 3995 and max(Counter(r.task for r in rows).values()) < 2000
+
+
+def test_trial_export_sorts_ids_without_payloads(spark, data_dir):
+    plan = catalog.limit_rows(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Limit" not in plan
